@@ -12,6 +12,8 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 
+from plantflow.runtime import ship_package
+
 
 def _lloyd(x: np.ndarray, centers: np.ndarray, max_iter: int = 300):
     """Lloyd iterations until the assignment is stable; empty clusters are
@@ -75,6 +77,7 @@ def cluster_days(vectors: DataFrame, features: list[str], k: int = 4,
     ``vectors`` has ``by``, ``day`` and the ``features``; rows with a NULL
     feature get no label and no row.
     """
+    ship_package(vectors.sparkSession)
     complete = vectors.select(by, "day", *features).na.drop(subset=features)
 
     def fit(pdf: pd.DataFrame) -> pd.DataFrame:

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from plantflow.functions.measures import round_half_up
+from plantflow.runtime import ship_package
 from plantflow.sources.tables import small
 
 # Class labels of the water-quality regimes, in order.
@@ -228,6 +229,7 @@ def _range_labels(lo, hi, bins):
 def bin_edges(long: DataFrame, bins: int, by=("plant_id", "variable")) -> DataFrame:
     """Per group: lo, hi, width and the label of each of ``bins`` equal-width
     ranges.  One row per group with at least one value."""
+    ship_package(long.sparkSession)
     stats = (long.groupBy(*by)
              .agg(F.min("value").alias("lo"), F.max("value").alias("hi"))
              .filter(F.col("lo").isNotNull()))

@@ -315,3 +315,55 @@ JOIN (SELECT * FROM arch WHERE feed = 'PRES' AND day IS NOT NULL) r USING (stati
 UNION ALL
 SELECT station_id, day, precip_mm, temp_tenths, pres00, pres07, pres13, pres18, observed_at,
        received_at, 'live' FROM live_conv"""
+
+_COERCE = ("CASE WHEN regexp_full_match(regexp_replace(p.value, '^\\s+|\\s+$', '', 'g'), "
+           "'[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)([eE][+-]?[0-9]+)?') "
+           "THEN TRY_CAST(regexp_replace(p.value, '^\\s+|\\s+$', '', 'g') AS DOUBLE) END")
+
+AUDIT_MISSING_COLUMNS_SQL = f"""WITH {LAYOUT_CTES},
+files AS (SELECT DISTINCT file_id, plant_id FROM catalog),
+mp AS (SELECT m.section, m.source, m.target, s.map_sheet
+       FROM column_map m JOIN sections s USING (section) WHERE m.source IS NOT NULL)
+SELECT f.file_id, f.plant_id, mp.section, mp.source, mp.target
+FROM files f CROSS JOIN mp
+WHERE NOT EXISTS (SELECT 1 FROM catalog c WHERE c.file_id = f.file_id AND c.sheet = mp.map_sheet
+                  AND c.name = mp.source)"""
+
+AUDIT_ALL_NULL_SQL = f"""WITH {LAYOUT_CTES},
+files AS (SELECT DISTINCT file_id, plant_id FROM catalog),
+mp AS (SELECT m.section, m.source, m.target, s.map_sheet
+       FROM column_map m JOIN sections s USING (section) WHERE m.target <> 'day'),
+dated AS (
+    SELECT p.file_id, p.sheet, ct.name, ({_COERCE}) IS NOT NULL AS has
+    FROM pc p
+    JOIN prows r ON r.file_id = p.file_id AND r.sheet = p.sheet AND r.row_ord = p.row_ord
+    JOIN catalog ct ON ct.file_id = p.file_id AND ct.sheet = p.sheet AND ct.position = p.position
+    WHERE r.day IS NOT NULL AND p.position >= 1),
+filled AS (SELECT file_id, sheet, name, bool_or(has) AS has FROM dated GROUP BY ALL),
+judged AS (
+    SELECT f.file_id, f.plant_id, mp.section, mp.target,
+           CASE WHEN c.name IS NULL THEN 'missing'
+                WHEN coalesce(fl.has, false) = false THEN 'empty' END AS reason
+    FROM files f CROSS JOIN mp
+    LEFT JOIN catalog c ON c.file_id = f.file_id AND c.sheet = mp.map_sheet AND c.name = mp.source
+    LEFT JOIN filled fl ON fl.file_id = f.file_id AND fl.sheet = mp.map_sheet AND fl.name = mp.source)
+SELECT * FROM judged WHERE reason IS NOT NULL"""
+
+AUDIT_MIN_SPAN_SQL = f"""{_D0},
+s AS (SELECT plant_id, min(day) AS f, max(day) AS l FROM {_PERIOD2} x GROUP BY plant_id)
+SELECT plant_id, f AS first_day, l AS last_day,
+       CASE WHEN day(l) = day(f) OR (l = last_day(l) AND f = last_day(f))
+            THEN CAST(12 * (year(l) - year(f)) + month(l) - month(f) AS DOUBLE)
+            ELSE 12 * (year(l) - year(f)) + month(l) - month(f) + (day(l) - day(f)) / 31.0 END AS months,
+       CASE WHEN day(l) = day(f) OR (l = last_day(l) AND f = last_day(f))
+            THEN CAST(12 * (year(l) - year(f)) + month(l) - month(f) AS DOUBLE)
+            ELSE 12 * (year(l) - year(f)) + month(l) - month(f) + (day(l) - day(f)) / 31.0 END >= 8.5 AS enough
+FROM s"""
+
+REPORT_DATES_SQL = f"""{_D0},
+days AS (SELECT DISTINCT day FROM d0),
+t AS (SELECT day, CAST(month(day) AS VARCHAR) || '/' || CAST(day(day) AS VARCHAR) || '/' || strftime(day, '%y') AS s
+      FROM days)
+SELECT s AS text, day, strftime(day, '%d/%m/%Y') AS day_text, epoch_ms(CAST(day AS TIMESTAMP)) AS epoch_ms FROM t
+UNION ALL
+SELECT s || ' 12:00 AM', day, strftime(day, '%d/%m/%Y'), epoch_ms(CAST(day AS TIMESTAMP)) FROM t"""

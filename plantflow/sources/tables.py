@@ -62,6 +62,13 @@ def workspace(spark: SparkSession) -> str:
     return base.rstrip("/")
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once and cut its lineage with a reliable checkpoint in
+    the workspace, for inputs that several later steps read."""
+    workspace(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def fresh_path(spark: SparkSession, name: str) -> str:
     """A new, unused folder under the workspace for one run of job ``name``."""
     return f"{workspace(spark)}/plantflow/{name}/{uuid.uuid4().hex}"
