@@ -145,13 +145,19 @@ def enrich_weather(df: DataFrame, plants: DataFrame, weather: DataFrame) -> Data
 def plant_days(spark: SparkSession, root: str,
                as_of: datetime.date = defaults.AS_OF) -> DataFrame:
     """D0: the analysis table before its period step, one row per (plant_id, day)."""
-    cells = read_table(spark, root, "sheet_cells")
-    column_map = read_table(spark, root, "column_map")
+    return plant_days_from(read_table(spark, root, "sheet_cells"),
+                           read_table(spark, root, "column_map"),
+                           read_table(spark, root, "plants"),
+                           weather_table(read_table(spark, root, "weather_archive"),
+                                         read_table(spark, root, "weather_live"), as_of))
+
+
+def plant_days_from(cells: DataFrame, column_map: DataFrame, plants: DataFrame,
+                    weather: DataFrame) -> DataFrame:
+    """D0 from given workbook cells and weather (see :func:`plant_days`)."""
     values, targets = plant_day_values(cells, column_map)
     derived = derive_measures(values)
-    weather = weather_table(read_table(spark, root, "weather_archive"),
-                            read_table(spark, root, "weather_live"), as_of)
-    out = enrich_weather(derived, read_table(spark, root, "plants"), weather)
+    out = enrich_weather(derived, plants, weather)
     return out.select("plant_id", "day", *targets, *DERIVED, "station_id", *W.MEASURES)
 
 
