@@ -75,14 +75,19 @@ def sheet_row_values(cells: DataFrame, column_map: DataFrame,
         "map_sheet", F.col("source").alias("name"), "target"))
     mapped = named.join(mapping, (named["sheet"] == mapping["map_sheet"])
                         & (named["name"] == mapping["name"]), "left")
-    number = coerce_number(F.col("value"))
+    # Parse and coerce once per cell, before the aggregate, so every aggregate
+    # input is fixed-width and the aggregate stays hash-based.
+    cells_typed = mapped.select(
+        "file_id", "sheet", "row_ord", "plant_id", "uploaded_at", "target",
+        F.when(F.col("position") == 0, parse_day(F.col("value"))).alias("cell_day"),
+        F.when(F.col("target").isNotNull(), coerce_number(F.col("value"))).alias("number"))
     aggs = [F.first("plant_id").alias("plant_id"),
             F.first("uploaded_at").alias("uploaded_at"),
-            F.max(F.when(F.col("position") == 0, F.col("value"))).alias("date_text")]
+            F.max("cell_day").alias("day")]
     for _, t in targets:
-        aggs.append(F.max(F.when(F.col("target") == t, number)).alias(t))
-    rows = mapped.groupBy("file_id", "sheet", "row_ord").agg(*aggs)
-    return rows.withColumn("day", parse_day(F.col("date_text"))).filter(F.col("day").isNotNull())
+        aggs.append(F.max(F.when(F.col("target") == t, F.col("number"))).alias(t))
+    rows = cells_typed.groupBy("file_id", "sheet", "row_ord").agg(*aggs)
+    return rows.filter(F.col("day").isNotNull())
 
 
 def plant_day_values(cells: DataFrame, column_map: DataFrame) -> tuple[DataFrame, list[str]]:
