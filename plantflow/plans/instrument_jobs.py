@@ -46,12 +46,16 @@ def ingest(readings: DataFrame, plants: DataFrame, table_path: str,
     leaves both tables unchanged.
     """
     spark = readings.sparkSession
-    clean = I.clean_readings(readings, plants)
+    clean = I.clean_readings(readings, plants).withColumn(
+        "month", F.date_format("read_at", "yyyy-MM"))
     stored = _existing(spark, table_path)
     if stored is not None:
-        clean = clean.join(stored.select("reading_id"), "reading_id", "left_anti")
-    (clean.withColumn("month", F.date_format("read_at", "yyyy-MM"))
-     .write.mode("append").partitionBy("month").parquet(table_path))
+        # Only the stored months the batch touches can hold its reading_ids;
+        # the month list is bounded by the calendar and prunes partitions.
+        months = [r["month"] for r in clean.select("month").distinct().collect()]
+        seen = stored.filter(F.col("month").isin(*months)).select("reading_id", "month")
+        clean = clean.join(seen, ["reading_id", "month"], "left_anti")
+    clean.write.mode("append").partitionBy("month").parquet(table_path)
     rejected = I.rejected_rows(readings, plants)
     kept = _existing(spark, quarantine_path)
     if kept is not None:

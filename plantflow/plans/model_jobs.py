@@ -39,6 +39,7 @@ class ModelInputs:
                  as_of: datetime.date = defaults.AS_OF, targets=None,
                  bins: int = defaults.BINS, k: int = defaults.TOP_K):
         self.spark, self.root, self.bins, self.k = spark, root, bins, k
+        self._classes = None
         self.rows = materialize(D.period_rows(spark, root, period, as_of))
         columns = [c for c in self.rows.columns if c not in ("plant_id", "day", "station_id")]
         self.candidates = candidate_predictors(spark, root)
@@ -57,7 +58,10 @@ class ModelInputs:
         return self.rows.select("plant_id", "day", x.alias("x"))
 
     def classes(self) -> DataFrame:
-        return M.class_labels(self.rows, self.targets, self.bins)
+        """(plant_id, day, target, class) of every row, computed once."""
+        if self._classes is None:
+            self._classes = materialize(M.class_labels(self.rows, self.targets, self.bins))
+        return self._classes
 
     def binned(self) -> DataFrame:
         long = PR.to_long(self.rows, self.variables)
