@@ -35,5 +35,10 @@ def rescale(c: Column, lo: float, hi: float) -> Column:
 
 
 def round_half_up(c: Column, places: int) -> Column:
-    """Round half away from zero to ``places`` decimals."""
-    return F.round(c, places)
+    """Round half away from zero to ``places`` decimals.
+
+    The value is first rounded to 10 decimals, so a mean that lands a hair
+    below or above a tie depending on summation order rounds the same way
+    whatever the order of the partial sums.
+    """
+    return F.round(F.round(c, 10), places)

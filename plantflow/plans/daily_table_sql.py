@@ -367,3 +367,22 @@ t AS (SELECT day, CAST(month(day) AS VARCHAR) || '/' || CAST(day(day) AS VARCHAR
 SELECT s AS text, day, strftime(day, '%d/%m/%Y') AS day_text, epoch_ms(CAST(day AS TIMESTAMP)) AS epoch_ms FROM t
 UNION ALL
 SELECT s || ' 12:00 AM', day, strftime(day, '%d/%m/%Y'), epoch_ms(CAST(day AS TIMESTAMP)) FROM t"""
+
+WEATHER_LIVE_STREAM_SQL = f"""WITH {WEATHER_CTES},
+v AS (
+    SELECT c.*, m.last_day,
+           (precip_mm IS NOT NULL AND temp_tenths IS NOT NULL AND pres00 IS NOT NULL
+            AND pres07 IS NOT NULL AND pres13 IS NOT NULL AND pres18 IS NOT NULL
+            AND c.day < DATE '{AS_OF}') AS valid
+    FROM live_conv c LEFT JOIN marks m USING (station_id)),
+w AS (
+    SELECT *, max(CASE WHEN valid THEN day END) OVER (
+               PARTITION BY station_id ORDER BY received_at, observed_at
+               ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS seen
+    FROM v)
+SELECT station_id, day, precip_mm, temp_tenths, pres00, pres07, pres13, pres18, 'archive' AS source
+FROM history
+UNION ALL
+SELECT station_id, day, CAST(precip_mm AS DOUBLE), CAST(temp_tenths AS DOUBLE), CAST(pres00 AS DOUBLE),
+       CAST(pres07 AS DOUBLE), CAST(pres13 AS DOUBLE), CAST(pres18 AS DOUBLE), 'live'
+FROM w WHERE valid AND (greatest(last_day, seen) IS NULL OR day > greatest(last_day, seen))"""

@@ -62,3 +62,9 @@ SELECT d0.plant_id, d0.day,
        (SELECT mean_value FROM tag_days x WHERE x.plant_id = d0.plant_id AND x.day = d0.day AND x.tag = 'r1_do_z1') AS r1_do_z1_mean,
        (SELECT mean_value FROM tag_days x WHERE x.plant_id = d0.plant_id AND x.day = d0.day AND x.tag = 'blower1_air') AS blower1_air_mean
 FROM d0"""
+
+INSTRUMENT_DAILY_STREAM_SQL = f"""WITH {_ONCE}
+SELECT plant_id, day, tag, count(value) AS n, avg(value) AS mean_value, min(value) AS min_value,
+       max(value) AS max_value
+FROM clean WHERE received_at < CAST(day + INTERVAL 3 DAY AS TIMESTAMP)
+GROUP BY ALL"""

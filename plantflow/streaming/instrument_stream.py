@@ -54,9 +54,12 @@ def on_time(read_at, received_at):
 def run_instrument_stream(spark: SparkSession, source: str, plants: DataFrame, base: str,
                           checkpoint: str | None = None,
                           files_per_batch: int = 1) -> tuple[DataFrame, DataFrame]:
-    """Process every reading file under ``source``; returns
-    ``(daily, late)``: emitted plant-day tag statistics and the number of
-    late readings dropped per plant."""
+    """Process every reading file under ``source``; returns ``(daily, late)``.
+
+    ``daily`` holds the emitted (closed) plant-day tag statistics plus the
+    days still open at the end of the input (see :func:`open_days`);
+    ``late`` is the number of late readings dropped per plant.
+    """
     checkpoint = checkpoint or f"{base}/_checkpoint"
     known = F.broadcast(plants.select("plant_id").distinct())
     stream = (spark.readStream.schema(READING_SCHEMA).option("maxFilesPerTrigger", files_per_batch)
@@ -92,10 +95,31 @@ def run_instrument_stream(spark: SparkSession, source: str, plants: DataFrame, b
           .trigger(availableNow=True).start())
     q1.awaitTermination()
     q2.awaitTermination()
-    out = _read(spark, f"{base}/daily")
+    closed = _read(spark, f"{base}/daily")
     late_rows = _read(spark, f"{base}/late")
-    empty = spark.createDataFrame([], "plant_id bigint, day date, tag string, n bigint, "
-                                      "mean_value double, min_value double, max_value double")
     if late_rows is not None:
         late_rows = late_rows.groupBy("plant_id").agg(F.sum("late").alias("late"))
-    return (out.select(*OUTPUT_COLUMNS) if out is not None else empty), late_rows
+    still_open = open_days(spark, source, plants)
+    if closed is None:
+        return still_open, late_rows
+    closed = closed.select(*OUTPUT_COLUMNS)
+    keys = ["plant_id", "day", "tag"]
+    return closed.unionByName(still_open.join(closed.select(*keys), keys, "left_anti")), late_rows
+
+
+def open_days(spark: SparkSession, source: str, plants: DataFrame) -> DataFrame:
+    """Statistics of the days the stream has not closed yet, computed in batch
+    from the files read so far with the same rules (clean, on time, each
+    reading once).  Closed days computed this way equal the emitted ones."""
+    known = F.broadcast(plants.select("plant_id").distinct())
+    rows = (spark.read.schema(READING_SCHEMA).parquet(source)
+            .withColumn("tag", normal_tag(F.col("tag")))
+            .join(known, "plant_id", "left_semi")
+            .filter(F.col("value").isNotNull() & (F.col("value") != F.lit(SENTINEL))
+                    & (F.coalesce(F.col("quality"), F.lit("")) != "bad"))
+            .filter(on_time(F.col("read_at"), F.col("received_at")))
+            .dropDuplicates(["reading_id"]))
+    return (rows.groupBy("plant_id", F.to_date("read_at").alias("day"), "tag")
+            .agg(F.count("value").alias("n"), F.avg("value").alias("mean_value"),
+                 F.min("value").alias("min_value"), F.max("value").alias("max_value"))
+            .select(*OUTPUT_COLUMNS))

@@ -136,3 +136,47 @@ def test_weather_stream_sequential_and_restartable(spark):
     stored = spark.read.parquet(os.path.join(base, "out", "history"))
     assert stored.count() == 4
     assert W.MEASURES[0] in stored.columns
+
+
+ARROW_READINGS = pa.schema([("reading_id", pa.int64()), ("plant_id", pa.int64()),
+                            ("tag", pa.string()), ("read_at", pa.timestamp("us")),
+                            ("value", pa.float64()), ("unit", pa.string()),
+                            ("quality", pa.string()), ("received_at", pa.timestamp("us"))])
+
+
+def _reading_files(folder, batches, start=0):
+    os.makedirs(folder, exist_ok=True)
+    names = ARROW_READINGS.names
+    for i, rows in enumerate(batches, start):
+        path = os.path.join(folder, f"part-{i:03d}.parquet")
+        pq.write_table(pa.Table.from_pylist([dict(zip(names, r)) for r in rows],
+                                            schema=ARROW_READINGS), path)
+        os.utime(path, (1_600_000_000 + i, 1_600_000_000 + i))
+
+
+def _reading(rid, day, hour, value, received_day, tag="inf_flow", plant=1):
+    return (rid, plant, tag, datetime.datetime(2024, 5, day, hour), value, "m3/h", "good",
+            datetime.datetime(2024, 5, received_day, hour))
+
+
+def test_instrument_stream_closes_days_and_drops_late(spark):
+    from plantflow.streaming.instrument_stream import run_instrument_stream
+
+    plants = spark.createDataFrame([(1,)], "plant_id bigint")
+    first = [[_reading(1, 1, 8, 1.0, 1), _reading(2, 1, 9, 3.0, 1), _reading(2, 1, 9, 3.0, 1)],
+             [_reading(3, 1, 10, 5.0, 3), _reading(4, 2, 8, 7.0, 3)]]
+    second = [[_reading(5, 1, 11, 100.0, 4), _reading(6, 6, 8, 2.0, 6)],
+              [_reading(7, 7, 8, 4.0, 7, tag=" INF_FLOW")]]
+    base = _scratch()
+    source = os.path.join(base, "in")
+    _reading_files(source, first)
+    run_instrument_stream(spark, source, plants, os.path.join(base, "out"))
+    _reading_files(source, second, start=len(first))
+    daily, late = run_instrument_stream(spark, source, plants, os.path.join(base, "out"))
+    got = {(r["day"].day, r["tag"]): (r["n"], r["mean_value"]) for r in daily.collect()}
+    # Reading 5 arrives three days after its day and is late; reading 2 came twice.
+    assert got == {(1, "inf_flow"): (3, 3.0), (2, "inf_flow"): (1, 7.0),
+                   (6, "inf_flow"): (1, 2.0), (7, "inf_flow"): (1, 4.0)}
+    assert late.first()["late"] == 1
+    closed = spark.read.parquet(os.path.join(base, "out", "daily"))
+    assert sorted(r["day"].day for r in closed.collect()) == [1, 2]
