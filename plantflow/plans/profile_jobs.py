@@ -19,7 +19,7 @@ from plantflow.functions.measures import rescale
 from plantflow.operators import clustering as C
 from plantflow.operators import profile as PR
 from plantflow.plans import daily_table as D
-from plantflow.sources.tables import read_table
+from plantflow.sources.tables import materialize, read_table
 
 # Measures binned by default by the range jobs.
 BIN_VARIABLES = ("eff_bod5_conc", "eff_cod_conc", "bio_ctl_do_mean_z1",
@@ -30,10 +30,22 @@ def _limits(spark, root):
     return read_table(spark, root, "discharge_limits")
 
 
+def period_rows(spark: SparkSession, root: str, period: str = defaults.PERIOD,
+                as_of: datetime.date = defaults.AS_OF) -> DataFrame:
+    """Analysis rows of a period, computed once and checkpointed.
+
+    The profile jobs read these rows several times (values, per-plant
+    statistics, month grids); the checkpoint holds one row per plant and
+    day, small next to the raw cells it is built from, and spares
+    rebuilding the table from the cells for every branch of the plan.
+    """
+    return materialize(D.period_rows(spark, root, period, as_of))
+
+
 def labelled_rows(spark: SparkSession, root: str, period: str = defaults.PERIOD,
                   as_of: datetime.date = defaults.AS_OF) -> DataFrame:
     """Period rows with the COD regime label; unlabelled days dropped."""
-    return PR.labelled(D.period_rows(spark, root, period, as_of))
+    return PR.labelled(period_rows(spark, root, period, as_of))
 
 
 def normalize_indicators(spark: SparkSession, root: str, period: str = defaults.PERIOD,
@@ -43,7 +55,7 @@ def normalize_indicators(spark: SparkSession, root: str, period: str = defaults.
     """The set's five indicators per plant day on one scale."""
     limits = _limits(spark, root)
     names = [v for v, _, _ in PR.set_variables(limits, variable_set)]
-    long = PR.to_long(D.period_rows(spark, root, period, as_of), names)
+    long = PR.to_long(period_rows(spark, root, period, as_of), names)
     return (PR.normalize(long, limits, variable_set, method)
             .select("plant_id", "day", "variable", "value", "normalized"))
 
@@ -56,7 +68,7 @@ def cluster_days(spark: SparkSession, root: str, period: str = defaults.PERIOD,
     on the indicators over their limits; days without all five get none)."""
     limits = _limits(spark, root)
     variables = PR.set_variables(limits, variable_set)
-    rows = D.period_rows(spark, root, period, as_of)
+    rows = period_rows(spark, root, period, as_of)
     vectors = rows.select("plant_id", "day",
                           *[(F.col(v) / F.lit(lim)).alias(v) for v, lim, _ in variables])
     return C.cluster_days(vectors, [v for v, _, _ in variables], k)
@@ -113,7 +125,7 @@ def binned(spark: SparkSession, root: str, period: str = defaults.PERIOD,
            as_of: datetime.date = defaults.AS_OF, variables=BIN_VARIABLES,
            bins: int = defaults.BINS) -> DataFrame:
     """Long period rows of ``variables`` with their equal-width range."""
-    long = PR.to_long(D.period_rows(spark, root, period, as_of), list(variables))
+    long = PR.to_long(period_rows(spark, root, period, as_of), list(variables))
     return PR.discretize(long, bins)
 
 
@@ -129,7 +141,7 @@ def range_table(spark: SparkSession, root: str, period: str = defaults.PERIOD,
                 as_of: datetime.date = defaults.AS_OF, variables=BIN_VARIABLES,
                 bins: int = defaults.BINS) -> DataFrame:
     """Ordered range labels per plant and variable, joined by ', '."""
-    long = PR.to_long(D.period_rows(spark, root, period, as_of), list(variables))
+    long = PR.to_long(period_rows(spark, root, period, as_of), list(variables))
     return PR.range_table(long, bins)
 
 
