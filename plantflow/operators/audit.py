@@ -46,7 +46,7 @@ def _mapping_per_file(files: DataFrame, column_map: DataFrame,
     only with the number of files.
     """
     mapping = S.mapping_by_sheet(column_map) if not include_day else (
-        column_map.withColumn("map_sheet", S.section_sheet(F.col("section")))
+        column_map.withColumn("map_sheet", S.section_sheet("section"))
         .filter(F.col("map_sheet").isNotNull()))
     rows = mapping.select("section", "source", "target", "map_sheet").distinct().collect()
     pairs = F.array(*[F.struct(F.lit(r["section"]).alias("section"),

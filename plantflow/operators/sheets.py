@@ -51,32 +51,29 @@ SECTION_SHEETS = {
 SHEETS = tuple(LAYOUTS)
 
 
-def layout_value(sheet: Column, field: str) -> Column:
-    """Per-row layout number of ``sheet`` (NULL for an unknown sheet)."""
-    expr = None
-    for name, layout in LAYOUTS.items():
-        v = F.lit(getattr(layout, field))
-        expr = F.when(sheet == name, v) if expr is None else expr.when(sheet == name, v)
-    return expr
+def layout_value(sheet: str, field: str) -> Column:
+    """Per-row layout number of the sheet named in column ``sheet`` (NULL for
+    an unknown sheet)."""
+    cases = " ".join(f"WHEN '{name}' THEN {getattr(layout, field)}"
+                     for name, layout in LAYOUTS.items())
+    return F.expr(f"CASE `{sheet}` {cases} END")
 
 
-def section_sheet(section: Column) -> Column:
-    expr = None
-    for name, sheet in SECTION_SHEETS.items():
-        expr = (F.when(section == name, F.lit(sheet)) if expr is None
-                else expr.when(section == name, F.lit(sheet)))
-    return expr
+def section_sheet(section: str) -> Column:
+    """Sheet read by the mapping section named in column ``section``."""
+    cases = " ".join(f"WHEN '{name}' THEN '{sheet}'" for name, sheet in SECTION_SHEETS.items())
+    return F.expr(f"CASE `{section}` {cases} END")
 
 
 def positioned(cells: DataFrame) -> DataFrame:
     """Cells of known sheets with ``position`` = col_ord minus leading columns."""
-    sheet = F.col("sheet")
     return (cells
-            .filter(sheet.isin(*SHEETS))
-            .withColumn("position", F.col("col_ord") - layout_value(sheet, "leading"))
-            .withColumn("is_header", F.col("row_ord") == layout_value(sheet, "header"))
-            .withColumn("is_units", F.col("row_ord") == layout_value(sheet, "units"))
-            .withColumn("is_data", F.col("row_ord") >= layout_value(sheet, "first_data")))
+            .filter(F.col("sheet").isin(*SHEETS))
+            .select("*",
+                    (F.col("col_ord") - layout_value("sheet", "leading")).alias("position"),
+                    (F.col("row_ord") == layout_value("sheet", "header")).alias("is_header"),
+                    (F.col("row_ord") == layout_value("sheet", "units")).alias("is_units"),
+                    (F.col("row_ord") >= layout_value("sheet", "first_data")).alias("is_data")))
 
 
 def sheet_rows(cells: DataFrame) -> DataFrame:
@@ -165,7 +162,7 @@ def column_catalog(cells: DataFrame) -> DataFrame:
                .groupBy("file_id", "sheet", "position")
                .agg(F.max("value").alias("raw")))
     cols = (extent.join(headers, ["file_id", "sheet", "position"], "left")
-            .withColumn("col_ord", F.col("position") + layout_value(F.col("sheet"), "leading")))
+            .withColumn("col_ord", F.col("position") + layout_value("sheet", "leading")))
     return (_unique_names(cols)
             .select("file_id", "plant_id", "sheet", "position", "name"))
 
@@ -189,7 +186,7 @@ def mapping_by_sheet(column_map: DataFrame) -> DataFrame:
     left out."""
     return (column_map
             .filter(F.col("target") != "day")
-            .withColumn("map_sheet", section_sheet(F.col("section")))
+            .withColumn("map_sheet", section_sheet("section"))
             .filter(F.col("map_sheet").isNotNull()))
 
 

@@ -84,8 +84,10 @@ def sheet_row_values(cells: DataFrame, column_map: DataFrame,
     aggs = [F.first("plant_id").alias("plant_id"),
             F.first("uploaded_at").alias("uploaded_at"),
             F.max("cell_day").alias("day")]
-    for _, t in targets:
-        aggs.append(F.max(F.when(F.col("target") == t, F.col("number"))).alias(t))
+    # One SQL expression per target: a few dozen targets as Column trees
+    # would cost thousands of calls into the JVM just to build the plan.
+    aggs += [F.expr(f"max(CASE WHEN target = {_lit(t)} THEN number END) AS {_name(t)}")
+             for _, t in targets]
     rows = cells_typed.groupBy("file_id", "sheet", "row_ord").agg(*aggs)
     return rows.filter(F.col("day").isNotNull())
 
@@ -100,15 +102,25 @@ def plant_day_values(cells: DataFrame, column_map: DataFrame) -> tuple[DataFrame
     rows = sheet_row_values(cells, column_map, targets)
     aggs = []
     for s in S.SHEETS:
-        mine = [t for sh, t in targets if sh == s]
-        payload = F.struct(F.col("file_id"), *[F.col(t) for t in mine])
-        order = F.when(F.col("sheet") == s, S.choice_order())
-        aggs.append(F.max_by(F.when(F.col("sheet") == s, payload), order).alias(s))
-    per_day = rows.groupBy("plant_id", "day").agg(*aggs)
-    for s in S.SHEETS:
-        per_day = per_day.filter(F.col(s).isNotNull())
-    cols = [F.col(f"{sh}.{t}").alias(t) for sh, t in targets]
-    return per_day.select("plant_id", "day", *cols), [t for _, t in targets]
+        mine = ", ".join(["file_id", *[_name(t) for sh, t in targets if sh == s]])
+        aggs.append(F.expr(
+            f"max_by(CASE WHEN sheet = {_lit(s)} THEN struct({mine}) END, "
+            f"CASE WHEN sheet = {_lit(s)} THEN struct(uploaded_at, file_id, -row_ord) END) "
+            f"AS {_name(s)}"))
+    per_day = (rows.groupBy("plant_id", "day").agg(*aggs)
+               .filter(" AND ".join(f"{_name(s)} IS NOT NULL" for s in S.SHEETS)))
+    cols = [f"{_name(sh)}.{_name(t)} AS {_name(t)}" for sh, t in targets]
+    return per_day.selectExpr("plant_id", "day", *cols), [t for _, t in targets]
+
+
+def _name(identifier: str) -> str:
+    """A column name quoted for a SQL expression."""
+    return "`" + identifier.replace("`", "``") + "`"
+
+
+def _lit(text: str) -> str:
+    """A string literal for a SQL expression."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
 def _col(df: DataFrame, name: str):

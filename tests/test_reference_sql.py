@@ -64,3 +64,18 @@ def test_job_matches_reference_sql(spark, root_small, job, sql):
     columns = df.columns if job is not DJ.daily_plant_table else [
         "plant_id", "day", "period", "eff_bod5_conc", "inf_flow", "precip_mm"]
     assert_same(df, root_small, sql, columns)
+
+
+def test_refresh_equals_full_build(spark, root_small, tmp_path):
+    import datetime
+
+    from plantflow.plans import refresh_jobs
+
+    store = str(tmp_path / "table")
+    since = datetime.datetime(2024, 6, 30)
+    first = refresh_jobs.daily_plant_table_refresh(spark, root_small, since=since, store=None)
+    full = DJ.daily_plant_table(spark, root_small).select(*first.columns)
+    assert first.exceptAll(full).count() == 0 and full.exceptAll(first).count() == 0
+    refresh_jobs.refresh(spark, root_small, store, since)
+    again = refresh_jobs.refresh(spark, root_small, store, since).drop("month")
+    assert again.count() == full.count()
