@@ -153,3 +153,35 @@ def test_rule_graph_nodes(spark):
     assert by_depth == {0: 1, 1: 2, 2: 2}
     conds = M.rule_conditions(rules).filter(F.col("leaf_id") == 0).orderBy("depth").collect()
     assert [(c["attribute"], c["test"]) for c in conds] == [("x", "<= 1.0"), ("y", "<= 2.0")]
+
+
+def test_predictor_bounds_widen_by_a_tenth(spark):
+    from plantflow.plans.model_jobs import bounds_of
+
+    long = spark.createDataFrame(
+        [(1, datetime.date(2020, 1, d), "x", v) for d, v in [(1, 1.0), (2, 21.0), (3, None)]]
+        + [(1, datetime.date(2020, 1, 1), "empty", None)],
+        "plant_id bigint, day date, variable string, value double")
+    got = {r["variable"]: r for r in bounds_of(long).collect()}
+    assert (got["x"]["lo"], got["x"]["hi"], got["x"]["mean_value"]) == (0.0, 23.0, 11.0)
+    assert got["empty"]["lo"] is None and got["empty"]["hi"] is None
+
+
+def test_daily_error_distance(spark):
+    scores = spark.createDataFrame(
+        [("t", 1, datetime.date(2020, 1, 1), "range4 [6.00 - 8.00]", "range1 [0.00 - 2.00]"),
+         ("t", 1, datetime.date(2020, 1, 2), None, "range1 [0.00 - 2.00]")],
+        "target string, plant_id bigint, day date, actual string, predicted string")
+    got = {r["day"].day: r["error"] for r in M.daily_error(scores).collect()}
+    assert got == {1: 3, 2: None}
+
+
+def test_confusion_matrix_zero_filled(spark):
+    scored = spark.createDataFrame([(1, "cluster_0", "cluster_0"), (1, "cluster_1", "cluster_0")],
+                                   "plant_id bigint, actual string, predicted string")
+    matrix = M.confusion_matrix(scored)
+    rows = {r["predicted"]: r for r in matrix.collect()}
+    assert len(rows) == 4
+    assert rows["pred cluster_0"]["true_cluster_0"] == 1 and rows["pred cluster_0"]["true_cluster_1"] == 1
+    cells = M.confusion_long(matrix).collect()
+    assert len(cells) == 16 and sum(c["n"] for c in cells) == 2

@@ -79,3 +79,19 @@ def test_refresh_equals_full_build(spark, root_small, tmp_path):
     refresh_jobs.refresh(spark, root_small, store, since)
     again = refresh_jobs.refresh(spark, root_small, store, since).drop("month")
     assert again.count() == full.count()
+
+
+def test_train_targets_skips_stored_targets(spark, root_small, tmp_path):
+    from plantflow.plans import report_jobs
+
+    store = str(tmp_path / "models")
+    first = report_jobs.train_targets(spark, root_small, store=store)
+    n = first.count()
+    assert n > 0
+    second = report_jobs.train_targets(spark, root_small, store=store)
+    assert second.count() == n
+    rules = spark.read.parquet(f"{store}/rules")
+    totals = rules.selectExpr("plant_id", "target", "n_train",
+                              "aggregate(counts, 0L, (a, c) -> a + c.n) AS n")
+    per_model = totals.groupBy("plant_id", "target", "n_train").sum("n").collect()
+    assert all(r["n_train"] == r["sum(n)"] for r in per_model)
