@@ -25,9 +25,3 @@ def label_ordinal(c: Column) -> Column:
     return (F.when(cluster != "", cluster.try_cast("int"))
             .when(rng != "", rng.try_cast("int")))
 
-
-def bin_label(n: Column, lo: Column, width: Column) -> Column:
-    """``rangeN [a - c]`` with a and c the bin's bounds printed with two decimals."""
-    a = lo + (n - 1) * width
-    c = lo + n * width
-    return F.format_string("range%d [%.2f - %.2f]", n, a, c)

@@ -94,31 +94,37 @@ def information_gain(classes: DataFrame, binned: DataFrame, pairs: DataFrame) ->
 
     ``classes`` (plant_id, day, target, class), ``binned`` (plant_id, day,
     variable, bin) and ``pairs`` (target, candidate).  Over rows where class
-    and bin are both known: H(class) - H(class | bin).
+    and bin are both known, H(class) - H(class | bin), computed as the mutual
+    information sum over the (bin, class) counts n:
+    sum n/N * log2(n * N / (n_bin * n_class)).  The counts table holds at most
+    bins x classes rows per (plant, target, candidate), so the marginals are
+    windows over it and one aggregate finishes the sum.
     """
     c = classes.filter(F.col("class").isNotNull()).join(F.broadcast(pairs), "target")
     b = binned.filter(F.col("bin").isNotNull()).withColumnRenamed("variable", "candidate")
+    key = ["plant_id", "target", "candidate"]
     cells = (c.join(b, ["plant_id", "day", "candidate"])
-             .groupBy("plant_id", "target", "candidate", "bin", "class")
+             .groupBy(*key, "bin", "class")
              .agg(F.count(F.lit(1)).cast("double").alias("n")))
-    key = ["plant_id", "target", "candidate"]
-    per_bin = cells.groupBy(*key, "bin").agg(F.sum("n").alias("nb"))
-    per_class = cells.groupBy(*key, "class").agg(F.sum("n").alias("nc"))
-    total = cells.groupBy(*key).agg(F.sum("n").alias("n_all"))
-    h_class = (per_class.join(total, key)
-               .groupBy(*key)
-               .agg(F.sum(-(F.col("nc") / F.col("n_all")) * F.log2(F.col("nc") / F.col("n_all")))
-                    .alias("h")))
-    h_cond = (cells.join(per_bin, [*key, "bin"]).join(total, key)
-              .groupBy(*key)
-              .agg(F.sum(-(F.col("n") / F.col("n_all")) * F.log2(F.col("n") / F.col("nb")))
-                   .alias("hc")))
-    return h_class.join(h_cond, key).select(*key, (F.col("h") - F.col("hc")).alias("gain"))
+    group = Window.partitionBy(*key)
+    n_all = F.sum("n").over(group)
+    n_bin = F.sum("n").over(Window.partitionBy(*key, "bin"))
+    n_class = F.sum("n").over(Window.partitionBy(*key, "class"))
+    term = F.col("n") / F.col("n_all") * F.log2(
+        F.col("n") * F.col("n_all") / (F.col("n_bin") * F.col("n_class")))
+    return (cells.select(*key, "n", n_all.alias("n_all"), n_bin.alias("n_bin"),
+                         n_class.alias("n_class"))
+            .groupBy(*key).agg(F.sum(term).alias("gain")))
 
 
 def top_predictors(gains: DataFrame, k: int) -> DataFrame:
-    """The k largest gains per plant and target, ties by name."""
-    w = Window.partitionBy("plant_id", "target").orderBy(F.desc("gain"), F.asc("candidate"))
+    """The k largest gains per plant and target, ties by name.
+
+    Gains are compared at 12 decimals so that equal gains reached through
+    different floating-point paths count as ties.
+    """
+    w = Window.partitionBy("plant_id", "target").orderBy(F.desc(F.round("gain", 12)),
+                                                         F.asc("candidate"))
     return (gains.withColumn("rank", F.row_number().over(w))
             .filter(F.col("rank") <= k)
             .select("plant_id", "target", F.col("candidate").alias("predictor"),
@@ -129,8 +135,8 @@ def confusion_matrix(scored: DataFrame, classes=PR.CLUSTERS,
                      by=("plant_id",)) -> DataFrame:
     """Rows per predicted class (``pred <class>``) with a ``true_<class>``
     count column per actual class, zero-filled; every class has a row."""
-    counts = (scored.groupBy(*by, "predicted").pivot("actual", list(classes))
-              .agg(F.count(F.lit(1))))
+    counts = (scored.groupBy(*by, "predicted")
+              .agg(*[F.count_if(F.col("actual") == c).alias(c) for c in classes]))
     grid = (scored.select(*by).distinct()
             .select(*by, F.explode(F.array(*[F.lit(c) for c in classes])).alias("predicted")))
     out = grid.join(counts, [*by, "predicted"], "left")

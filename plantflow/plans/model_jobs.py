@@ -132,7 +132,7 @@ def tree_rules(spark: SparkSession, root: str, period: str = defaults.PERIOD,
         "plant_id", "target", "leaf_id", "condition", "prediction", "counts")
 
 
-def _scores(leaves: DataFrame, inputs: ModelInputs) -> DataFrame:
+def score_rows(leaves: DataFrame, inputs: ModelInputs) -> DataFrame:
     """Actual and predicted class of every period row under its model;
     NULL features take the model's training means."""
     models = leaves.select("plant_id", "target", "predictors", "means").distinct()
@@ -154,7 +154,7 @@ def score_history(spark: SparkSession, root: str, period: str = defaults.PERIOD,
                   model_path: str | None = None) -> DataFrame:
     """Actual and predicted class of each plant day under its stored model."""
     path, inputs = fit_models(spark, root, period, as_of, targets, model_path)
-    return _scores(load_leaves(spark, path), inputs)
+    return score_rows(load_leaves(spark, path), inputs)
 
 
 def daily_error(spark: SparkSession, root: str, period: str = defaults.PERIOD,

@@ -101,7 +101,7 @@ def train_targets(spark: SparkSession, root: str, period: str = defaults.PERIOD,
         run = fresh_path(spark, "model_runs")
         path, inputs = MJ.fit_models(spark, root, period, as_of, missing, run)
         leaves = MJ.load_leaves(spark, path)
-        scores = MJ._scores(leaves, inputs)
+        scores = MJ.score_rows(leaves, inputs)
         scored = scores.filter(F.col("actual").isNotNull())
         confusion = (scored.groupBy("plant_id", "target", "predicted", "actual")
                      .agg(F.count(F.lit(1)).alias("n")))
