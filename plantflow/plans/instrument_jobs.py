@@ -116,7 +116,9 @@ def plant_day_instruments(spark: SparkSession, root: str, tags=DAY_TAGS,
     """Analysis rows widened with the day's mean of chosen tags."""
     wanted = [t.strip().lower() for t in tags]
     daily = (instrument_daily_values(spark, root).filter(F.col("tag").isin(*wanted))
-             .groupBy("plant_id", "day").pivot("tag", wanted).agg(F.first("mean_value")))
+             .groupBy("plant_id", "day")
+             .agg(*[F.max(F.when(F.col("tag") == t, F.col("mean_value"))).alias(t)
+                    for t in wanted]))
     d0 = D.plant_days(spark, root, as_of).select("plant_id", "day")
     out = d0.join(daily, ["plant_id", "day"], "left")
     return out.select("plant_id", "day", *[F.col(t).alias(f"{t}_mean") for t in wanted])
