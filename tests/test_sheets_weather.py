@@ -133,3 +133,33 @@ def test_ingest_merges_redeliveries_and_quarantines(spark, tmp_path):
     assert counts == {"duplicate": 1, "sentinel": 1, "unknown_plant": 1, "null_value": 1,
                       "bad_quality": 1}
     assert sum(counts.values()) + 2 == len(rows)
+
+
+def test_quantile_edges_exact_and_approximate(spark):
+    import random
+
+    from plantflow.operators import instruments as I
+
+    rnd = random.Random(11)
+    t = datetime.datetime(2024, 1, 1)
+    # A hot tag with many readings and a tag with a single value.
+    values = [round(rnd.gauss(50, 15), 3) for _ in range(5000)]
+    rows = [(i, 1, "hot", t, v, "u", None, t) for i, v in enumerate(values)]
+    rows.append((99999, 1, "one", t, 7.0, "u", None, t))
+    clean = I.clean_readings(spark.createDataFrame(rows, READINGS),
+                             spark.createDataFrame([(1,)], "plant_id bigint"))
+    exact = {r["tag"]: r for r in I.equal_frequency_edges(clean).collect()}
+    ordered = sorted(values)
+    n = len(ordered)
+    want = [ordered[-(-q * n // 5) - 1] for q in range(1, 5)]
+    assert exact["hot"]["n"] == n and exact["hot"]["edges"] == want
+    assert exact["one"]["edges"] == [7.0] * 4
+    approx = {r["tag"]: r for r in I.equal_frequency_edges_approx(clean).collect()}
+    assert approx["hot"]["n"] == n
+    edges = approx["hot"]["edges"]
+    assert edges == sorted(edges)
+    for q, e in enumerate(edges, 1):
+        lo = sum(1 for v in ordered if v < e) + 1
+        hi = sum(1 for v in ordered if v <= e)
+        target = q * n / 5
+        assert lo - 0.01 * n <= target <= hi + 0.01 * n
