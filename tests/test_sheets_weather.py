@@ -163,3 +163,35 @@ def test_quantile_edges_exact_and_approximate(spark):
         hi = sum(1 for v in ordered if v <= e)
         target = q * n / 5
         assert lo - 0.01 * n <= target <= hi + 0.01 * n
+
+
+def test_named_period_excludes_start_custom_range_includes_it(spark):
+    from plantflow.operators import periods as P
+
+    days = spark.createDataFrame([(1, datetime.date(2020, 1, d)) for d in (1, 2, 31)],
+                                 "plant_id bigint, day date")
+    periods = spark.createDataFrame([("p", datetime.date(2020, 1, 1), None)],
+                                    "period string, start_excl date, end_incl date")
+    named = P.filter_period(days, periods, "p", datetime.date(2020, 2, 1))
+    assert sorted(r["day"].day for r in named.collect()) == [2, 31]
+    assert P.filter_period(days, periods, "p", datetime.date(2020, 1, 31)).count() == 1
+    custom = P.slice_range(days, "01/01/2020", "02/01/2020")
+    assert sorted(r["day"].day for r in custom.collect()) == [1, 2]
+    tagged = P.tag_periods(days, periods, datetime.date(2020, 2, 1))
+    assert tagged.count() == 2
+    with pytest.raises(ValueError):
+        P.slice_range(days, "2020-01-01", "02/01/2020")
+
+
+def test_absent_mapped_column_is_reported_by_both_audits(spark):
+    cells = _cells(spark, [
+        (1, "ops", 3, 0, "Date", T0), (1, "ops", 3, 1, "FLOW IN", T0),
+        (1, "ops", 6, 0, "2020-01-05", T0), (1, "ops", 6, 1, "n/a", T0)])
+    column_map = spark.createDataFrame(
+        [("influent", 0, "Date", "day"), ("influent", 1, "FLOW IN", "inf_flow"),
+         ("influent", 2, "pH", "inf_ph"), ("influent", 3, None, "inf_spare")],
+        "section string, ord int, source string, target string")
+    missing = A.audit_missing_columns(S.column_catalog(cells), column_map).collect()
+    assert sorted(r["source"] for r in missing) == ["pH"]
+    empty = {r["target"]: r["reason"] for r in A.audit_all_null(cells, column_map).collect()}
+    assert empty == {"inf_flow": "empty", "inf_ph": "missing", "inf_spare": "missing"}
