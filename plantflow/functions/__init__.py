@@ -1,0 +1 @@
+"""Column expressions: parsing, numeric coercion, measures and class labels."""
