@@ -77,7 +77,7 @@ def sheet_row_values(cells: DataFrame, column_map: DataFrame,
                         & (named["name"] == mapping["name"]), "left")
     # Parse and coerce once per cell, before the aggregate, so every aggregate
     # input is fixed-width and the aggregate stays hash-based.
-    cells_typed = mapped.select(
+    cells_typed = mapped.filter((F.col("position") == 0) | F.col("target").isNotNull()).select(
         "file_id", "sheet", "row_ord", "plant_id", "uploaded_at", "target",
         F.when(F.col("position") == 0, parse_day(F.col("value"))).alias("cell_day"),
         F.when(F.col("target").isNotNull(), coerce_number(F.col("value"))).alias("number"))
