@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from plantflow.sources.tables import materialize
+
 # Logger value meaning "no reading".
 SENTINEL = -9999.0
 
@@ -115,26 +117,38 @@ def filter_members(readings: DataFrame, tags: list[str]) -> DataFrame:
     return readings.filter(normal_tag(F.col("tag")).isin(*wanted))
 
 
-def equal_frequency_edges(clean: DataFrame, bins: int = 5) -> DataFrame:
+def equal_frequency_edges(clean: DataFrame, bins: int = 5,
+                          by=("plant_id", "tag")) -> DataFrame:
     """Exact equal-frequency edges per (plant_id, tag).
 
     Edge q is the smallest value with at least q*n/bins values at or below
-    it.  Values are first counted per distinct value (map-side combined), and
-    the running count runs over distinct values only.
+    it.  Values are counted per distinct value (map-side combined), then
+    range-partitioned on (group, value), so a tag holding a large share of
+    the readings is spread over many partitions in value order.  A running
+    count inside each partition plus the counts of the group's earlier
+    partitions (a prefix sum over a table of one row per group and
+    partition) gives every distinct value its exact rank.
     """
-    per_value = clean.groupBy("plant_id", "tag", "value").agg(F.count(F.lit(1)).alias("c"))
-    upto = Window.partitionBy("plant_id", "tag").orderBy("value").rowsBetween(
+    keys = list(by)
+    per_value = clean.groupBy(*keys, "value").agg(F.count(F.lit(1)).alias("c"))
+    ranged = materialize(per_value.repartitionByRange(*keys, "value")
+                         .withColumn("pid", F.spark_partition_id()))
+    parts = ranged.groupBy(*keys, "pid").agg(F.sum("c").alias("pc"))
+    earlier = Window.partitionBy(*keys).orderBy("pid").rowsBetween(
+        Window.unboundedPreceding, -1)
+    offsets = parts.select(*keys, "pid",
+                           F.coalesce(F.sum("pc").over(earlier), F.lit(0)).alias("offset"),
+                           F.sum("pc").over(Window.partitionBy(*keys)).alias("n"))
+    upto = Window.partitionBy(*keys, "pid").orderBy("value").rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
-    totals = per_value.groupBy("plant_id", "tag").agg(F.sum("c").alias("n"))
-    ranked = (per_value.withColumn("cum", F.sum("c").over(upto))
-              .join(totals, ["plant_id", "tag"]))
+    ranked = (ranged.join(offsets, [*keys, "pid"])
+              .withColumn("cum", F.col("offset") + F.sum("c").over(upto)))
     edges = []
     for q in range(1, bins):
         k = F.floor((F.col("n") * q + (bins - 1)) / bins)
         edges.append(F.min(F.when(F.col("cum") >= k, F.col("value"))).alias(f"e{q}"))
-    return (ranked.groupBy("plant_id", "tag").agg(F.first("n").alias("n"), *edges)
-            .select("plant_id", "tag", "n", F.array(*[f"e{q}" for q in range(1, bins)])
-                    .alias("edges")))
+    return (ranked.groupBy(*keys).agg(F.first("n").alias("n"), *edges)
+            .select(*keys, "n", F.array(*[f"e{q}" for q in range(1, bins)]).alias("edges")))
 
 
 def equal_frequency_edges_approx(clean: DataFrame, bins: int = 5,
