@@ -185,3 +185,27 @@ def test_confusion_matrix_zero_filled(spark):
     assert rows["pred cluster_0"]["true_cluster_0"] == 1 and rows["pred cluster_0"]["true_cluster_1"] == 1
     cells = M.confusion_long(matrix).collect()
     assert len(cells) == 16 and sum(c["n"] for c in cells) == 2
+
+
+def test_score_scenarios_settings_rules(spark):
+    leaves = spark.createDataFrame([
+        (1, "t", [{"feature": 0, "attribute": "x", "op": "<=", "threshold": 5.0}], "lo",
+         [{"label": "hi", "n": 1}, {"label": "lo", "n": 3}], ["x"]),
+        (1, "t", [{"feature": 0, "attribute": "x", "op": ">", "threshold": 5.0}], "hi",
+         [{"label": "hi", "n": 4}, {"label": "lo", "n": 0}], ["x"])],
+        "plant_id bigint, target string, "
+        "conds array<struct<feature:int,attribute:string,op:string,threshold:double>>, "
+        "prediction string, counts array<struct<label:string,n:bigint>>, predictors array<string>")
+    bounds = spark.createDataFrame([(1, "x", 7.0)], "plant_id bigint, variable string, "
+                                                     "mean_value double")
+    requests = spark.createDataFrame([
+        (1, 1, "simulate", "t", [(" X ", 9.0), ("x", 5.004)]),   # last entry wins, rounds to 5.0
+        (2, 1, "simulate", "t", [("x", None)]),                  # NULL takes the mean (7.0)
+        (3, 1, "simulate", "t", [("other", 1.0)]),               # unknown names are ignored
+        (4, 2, "simulate", "t", [("x", 1.0)]),                   # no model for the plant
+        (5, 1, "optimise", "t", [])],
+        "request_id bigint, plant_id bigint, kind string, target string, "
+        "settings array<struct<name:string,value:double>>")
+    got = {r["request_id"]: (r["prediction"], r["confidence"])
+           for r in SC.score_scenarios(requests, leaves, bounds).collect()}
+    assert got == {1: ("lo", 0.75), 2: ("hi", 1.0), 3: ("hi", 1.0), 4: (None, None)}
