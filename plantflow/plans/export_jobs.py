@@ -55,7 +55,14 @@ def period_csv_read(spark: SparkSession, root: str, path: str | None = None,
     return rows
 
 
-def period_csv_units(spark: SparkSession, root: str, path: str) -> DataFrame:
-    """The units lines of exported folders, as (variable, unit)."""
+def period_csv_units(spark: SparkSession, root: str, path: str | None = None,
+                     as_of: datetime.date = defaults.AS_OF) -> DataFrame:
+    """The units lines of exported folders, as (variable, unit).
+
+    Without ``path``, exports the fleet's table to a fresh folder first.
+    """
+    if path is None:
+        path = fresh_path(spark, "period_csv")
+        period_csv_export(spark, root, path, as_of)
     _, units = read_period_csv(spark, path)
     return units
