@@ -95,3 +95,30 @@ def test_train_targets_skips_stored_targets(spark, root_small, tmp_path):
                               "aggregate(counts, 0L, (a, c) -> a + c.n) AS n")
     per_model = totals.groupBy("plant_id", "target", "n_train").sum("n").collect()
     assert all(r["n_train"] == r["sum(n)"] for r in per_model)
+
+
+def test_quality_report_writes_every_part(spark, root_small, tmp_path):
+    from plantflow.plans import report_jobs
+
+    listing = report_jobs.quality_report(spark, root_small, path=str(tmp_path / "report"))
+    parts = {r["part"] for r in listing.collect()}
+    assert parts == {"labels", "profile", "weights", "monthly", "forecast", "outliers"}
+    labels = spark.read.parquet(str(tmp_path / "report" / "labels"))
+    scores = spark.read.parquet(str(tmp_path / "report" / "outliers"))
+    assert scores.filter("score < 0 OR score > 1").count() == 0
+    assert labels.count() == scores.count()
+
+
+def test_result_documents_round_trip(spark, root_small, tmp_path):
+    from plantflow.plans import report_jobs
+
+    path, _ = MJ.fit_models(spark, root_small, model_path=str(tmp_path / "models"))
+    leaves = MJ.load_leaves(spark, path)
+    selected = spark.read.parquet(f"{path}/predictors")
+    parts = report_jobs.flatten_results(report_jobs.result_documents(leaves, selected))
+    rules = leaves.select("plant_id", "target", "leaf_id", "condition", "prediction")
+    assert parts["rules"].exceptAll(rules).count() == 0
+    assert rules.exceptAll(parts["rules"]).count() == 0
+    weights = selected.selectExpr("plant_id", "target", "predictor AS Attribute", "weight AS Weight")
+    assert parts["weights"].exceptAll(weights).count() == 0
+    assert weights.exceptAll(parts["weights"]).count() == 0
