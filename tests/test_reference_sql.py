@@ -12,6 +12,7 @@ from plantflow.plans import profile_jobs as PJ
 from plantflow.plans import profile_sql as PS
 from plantflow.plans import sheet_jobs as SJ
 from plantflow.plans import weather_jobs as WJ
+from plantflow.operators import trees as TR
 
 from oracle import assert_same
 
@@ -122,3 +123,20 @@ def test_result_documents_round_trip(spark, root_small, tmp_path):
     weights = selected.selectExpr("plant_id", "target", "predictor AS Attribute", "weight AS Weight")
     assert parts["weights"].exceptAll(weights).count() == 0
     assert weights.exceptAll(parts["weights"]).count() == 0
+
+
+def test_rule_table_scores_like_the_stored_model(spark, root_small, tmp_path):
+    from pyspark.sql import functions as F
+
+    path, inputs = MJ.fit_models(spark, root_small, model_path=str(tmp_path / "models"))
+    leaves = MJ.load_leaves(spark, path)
+    history = MJ.score_rows(leaves, inputs)
+    rules = MJ.rule_table_scores(
+        inputs.rows, leaves.select("plant_id", "target", "condition", "prediction", "counts"))
+    joined = history.join(rules, ["plant_id", "target", "day"])
+    assert joined.count() == history.count()
+    complete = joined.filter(F.forall("predictors", lambda v: v.isNotNull()))
+    assert complete.filter(F.col("predicted") != F.col("prediction")).count() == 0
+    summary = {(r["plant_id"], r["target"]): r for r in TR.tree_summary(leaves).collect()}
+    for r in summary.values():
+        assert 0 < r["train_accuracy"] <= 1 and r["depth"] <= 4
