@@ -33,6 +33,7 @@ def _byte_values() -> np.ndarray:
 
 
 _BYTE_VALUES = _byte_values()
+_RAW_VALUES = random_words(14, 256)
 _SPACE = np.zeros(256, dtype=bool)
 _SPACE[[0x20, *range(0x09, 0x0E)]] = True
 _PLACE_FACTORS = random_words(12, SHINGLE_WORDS) | np.uint64(1)
@@ -82,6 +83,18 @@ def text_slices(texts: pa.Array, most_bytes: int = SLICE_BYTES) -> Iterator[Text
         first = last
 
 
+class BytePrefixes:
+    """Hashes of any byte strings of a slice, as they are, from running sums."""
+
+    def __init__(self, data: np.ndarray) -> None:
+        self._sums = np.zeros(len(data) + 1, dtype=np.uint64)
+        np.cumsum(_RAW_VALUES[data] * _powers_of(_BASE, len(data)), out=self._sums[1:])
+        self._inverse = _powers_of(_BASE_INVERSE, len(data) + 1)
+
+    def hashes(self, starts: np.ndarray, lengths: np.ndarray | int) -> np.ndarray:
+        return mix((self._sums[starts + lengths] - self._sums[starts]) * self._inverse[starts])
+
+
 class Words(NamedTuple):
     """Words of a slice in order; row ``i`` owns words ``rows[i]`` to ``rows[i + 1]``."""
 
