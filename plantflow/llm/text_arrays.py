@@ -34,8 +34,10 @@ def _byte_values() -> np.ndarray:
 
 _BYTE_VALUES = _byte_values()
 _RAW_VALUES = random_words(14, 256)
-_SPACE = np.zeros(256, dtype=bool)
-_SPACE[[0x20, *range(0x09, 0x0E)]] = True
+WHITE_SPACE = np.zeros(256, dtype=bool)
+WHITE_SPACE[[0x20, *range(0x09, 0x0E)]] = True
+# ASCII characters other than letters and digits.
+PUNCTUATION = np.array([b < 128 and not chr(b).isalnum() for b in range(256)])
 _PLACE_FACTORS = random_words(12, SHINGLE_WORDS) | np.uint64(1)
 _SHORT_SALTS = random_words(13, SHINGLE_WORDS)
 _powers: dict[int, np.ndarray] = {}
@@ -110,12 +112,13 @@ class Words(NamedTuple):
         return mix((self.sums[ends] - self.sums[self.starts]) * inverse[self.starts])
 
 
-def words_of(part: TextSlice) -> Words:
+def words_of(part: TextSlice, gaps: np.ndarray = WHITE_SPACE) -> Words:
+    """Words of a slice; ``gaps`` marks the bytes that separate them."""
     size = len(part.data)
     edge = np.zeros(size + 1, dtype=bool)
     edge[part.limits] = True
     space = np.ones(size + 2, dtype=bool)
-    space[1:-1] = _SPACE[part.data]
+    space[1:-1] = gaps[part.data]
     inside = ~space[1:-1]
     starts = np.flatnonzero(inside & (space[:-2] | edge[:-1]))
     ends = np.flatnonzero(inside & (space[2:] | edge[1:])) + 1
