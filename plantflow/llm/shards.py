@@ -44,7 +44,9 @@ def shuffled_shards(docs: DataFrame, shards: int = 8, seed: int = 1, bucket_byte
     ordered = stored(gathered.select("bucket", F.posexplode(F.shuffle("rows", seed)).alias("place", "row"))
                      .select("bucket", "place", "row.record"), "shuffled")
     position = F.col("before") + F.col("place")
-    return (ordered.join(_rows_before(ordered), "bucket")
+    # Stored, its size is known, and the documents need not move for the join.
+    before = stored(_rows_before(ordered), "bucket_rows")
+    return (ordered.join(before, "bucket")
             .select("record.*", (position % shards).cast("int").alias("shard"),
                     F.floor(position / shards).alias("slot")))
 
