@@ -10,8 +10,9 @@ offsets:
    neighbouring windows mostly share one, so a *run* of windows is one member.
 2. Buckets of one run are done: their windows are unique.  Equal runs in a
    bucket repeat each other whole.
-3. Only buckets that hold different runs are refined, one window at a time and
-   with one copy of each run.
+3. Only buckets that hold different runs are refined: one copy of each run is
+   cut into shorter runs at fixed offsets from the anchor.  What the windows of
+   a shorter run have in common is its bucket, and so on down to single windows.
 """
 
 from __future__ import annotations
@@ -37,7 +38,9 @@ _PLACE_BITS = 28
 
 _CUT = pa.schema([("text_key", pa.binary()), ("n_bytes", pa.int64()), ("n_removed", pa.int64()),
                   ("n_spans", pa.int64()), ("kept_text", pa.binary()), ("kept_sha256", pa.string())])
-_RUN = "array<struct<start:long,windows:long,anchor:long,run:long>>"
+_RUN = "start int, windows int, lead int, bucket long, content long"
+# Windows of the runs at each refinement.
+WIDTHS = (16, 1)
 
 
 def _smallest_ahead(values: np.ndarray, width: int) -> np.ndarray:
@@ -52,12 +55,13 @@ def _smallest_ahead(values: np.ndarray, width: int) -> np.ndarray:
 
 
 def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The runs of every text: first window, number of windows, anchor and content."""
+    """The runs of every text: first window, number of windows, the anchor's
+    distance from the first window, and hashes of anchor and content."""
     for batch in batches:
         for part in text_slices(batch["text"]):
             rows = part.last - part.first
-            starts = anchors = contents = lengths = np.zeros(0, np.int64)
-            limits = np.zeros(rows + 1, np.int32)
+            starts = leads = buckets = contents = lengths = np.zeros(0, np.int64)
+            limits = np.zeros(rows + 1, np.int64)
             if len(part.data) >= PASSAGE_BYTES:
                 prefixes = BytePrefixes(part.data)
                 grams = prefixes.hashes(np.arange(len(part.data) - ANCHOR_BYTES + 1), ANCHOR_BYTES)
@@ -74,36 +78,47 @@ def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 whole = prefixes.hashes(begin, lengths + PASSAGE_BYTES - 1)
                 shape = ((anchor - begin) * 1024 + lengths).astype(np.uint64)
                 contents = mix(whole ^ mix(shape)).view(np.int64)
-                anchors = grams[anchor].view(np.int64)
+                buckets = grams[anchor].view(np.int64)
+                leads = anchor - begin
                 starts = begin - part.limits[row]
-                limits = np.searchsorted(row, np.arange(rows + 1)).astype(np.int32)
-            runs = pa.StructArray.from_arrays([pa.array(x) for x in (starts, lengths, anchors, contents)],
-                                              ["start", "windows", "anchor", "run"])
-            yield pa.RecordBatch.from_arrays(
-                [batch["text_key"].slice(part.first, rows), pa.ListArray.from_arrays(pa.array(limits), runs)],
-                ["text_key", "runs"])
+                limits = np.searchsorted(row, np.arange(rows + 1))
+            names = batch["text_key"].slice(part.first, rows).take(pa.array(np.repeat(np.arange(rows), np.diff(limits))))
+            yield _run_rows(names, starts, lengths, leads, buckets, contents)
 
 
-def _windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Hash and place of every window of the runs asked for."""
-    for batch in batches:
-        for part in text_slices(batch["text"]):
-            prefixes = BytePrefixes(part.data)
-            asked = batch["runs"].slice(part.first, part.last - part.first)
-            runs = asked.flatten()
-            rows = np.repeat(np.arange(len(asked)), np.diff(asked.offsets.to_numpy()))
-            starts, counts = runs.field("start").to_numpy(), runs.field("windows").to_numpy()
-            each = np.repeat(np.arange(len(runs)), counts)
-            within = np.arange(len(each)) - np.repeat(np.cumsum(counts) - counts, counts)
-            start = starts[each] + within
-            hashes = prefixes.hashes(start + part.limits[rows[each]], PASSAGE_BYTES)
-            open_ = runs.field("open").to_numpy(zero_copy_only=False)[each]
-            for i in range(0, len(each), 1 << 18):
-                piece = slice(i, i + (1 << 18))
-                yield pa.RecordBatch.from_arrays([
-                    pa.array(hashes[piece].view(np.int64)), pa.array(start[piece]), pa.array(open_[piece]),
-                    batch["text_key"].take(pa.array(rows[each[piece]] + part.first)),
-                ], ["passage", "start", "open", "text_key"])
+def _run_rows(names: pa.Array, starts, lengths, leads, buckets, contents) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays(
+        [names, *(pa.array(x, pa.int32()) for x in (starts, lengths, leads)), pa.array(buckets), pa.array(contents)],
+        ["text_key", "start", "windows", "lead", "bucket", "content"])
+
+
+def _shorter_runs(width: int):
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Cut the runs asked for into runs of ``width`` windows, counted from the anchor."""
+        for batch in batches:
+            for part in text_slices(batch["text"]):
+                prefixes = BytePrefixes(part.data)
+                asked = batch["runs"].slice(part.first, part.last - part.first)
+                runs = asked.flatten()
+                rows = np.repeat(np.arange(len(asked)), np.diff(asked.offsets.to_numpy()))
+                start, count, lead = (runs.field(c).to_numpy() for c in ("start", "windows", "lead"))
+                # Offsets from the anchor run from -PASSAGE_BYTES to 0.
+                first = (PASSAGE_BYTES - lead) // width
+                pieces = (PASSAGE_BYTES - lead + count - 1) // width - first + 1
+                each = np.repeat(np.arange(len(runs)), pieces)
+                number = first[each] + np.arange(len(each)) - np.repeat(np.cumsum(pieces) - pieces, pieces)
+                anchor = (start + lead)[each]
+                begin = np.maximum(start[each], anchor - PASSAGE_BYTES + number * width)
+                end = np.minimum((start + count)[each], anchor - PASSAGE_BYTES + (number + 1) * width)
+                content = prefixes.hashes(begin + part.limits[rows[each]], end - begin + PASSAGE_BYTES - 1)
+                content = mix(content ^ mix(((anchor - begin) * 1024 + end - begin).astype(np.uint64)))
+                # The bytes that all windows at these offsets have in common are the new bucket.
+                shared = anchor - PASSAGE_BYTES + (number + 1) * width - 1
+                inner = prefixes.hashes(shared + part.limits[rows[each]], PASSAGE_BYTES - width + 1)
+                names = batch["text_key"].take(pa.array(rows[each] + part.first))
+                found = _run_rows(names, begin, end - begin, anchor - begin, inner.view(np.int64), content.view(np.int64))
+                yield found.append_column("open", runs.field("open").take(pa.array(each)))
+    return cut
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -162,31 +177,43 @@ def without_repeated_passages(docs: DataFrame, keep_text: bool = True) -> DataFr
     keyed = docs.select(F.struct(*others).alias("record"), text.alias("text"),
                         F.unhex(F.md5(text)).alias("text_key"))
     texts = _texts_by_key(keyed.select("text_key", "text"), fresh_path(spark, "texts"))
-    runs = stored(texts.select("text_key", "text").mapInArrow(_runs, f"text_key binary, runs {_RUN}"), "runs")
-    members = runs.select("text_key", F.inline("runs"))
-    kinds = stored(members.groupBy("anchor", "run").agg(
-        F.count("*").alias("times"), F.min(F.struct("text_key", "start", "windows")).alias("one")), "run_kinds")
-    whole = members.join(kinds.where("times > 1").select("anchor", "run"), ["anchor", "run"]).select(
-        "text_key", "start", "windows")
-    single = _repeated_windows(texts, kinds)
-    spans = whole.union(single).groupBy("text_key").agg(F.collect_list(F.struct("start", "windows")).alias("spans"))
+    runs = stored(texts.select("text_key", "text").mapInArrow(_runs, f"text_key binary, {_RUN}")
+                  .withColumn("open", F.lit(True)), "runs")
+    kinds = _kinds(runs)
+    spans = _repeated(runs, kinds)
+    for width in WIDTHS:
+        runs = _refined(texts, kinds, width)
+        kinds = _kinds(runs)
+        spans = spans.union(_repeated(runs, kinds))
+    spans = spans.groupBy("text_key").agg(F.collect_list(F.struct("start", "windows")).alias("spans"))
     cut = texts.join(spans, "text_key", "left").mapInArrow(
         _cut, "text_key binary, n_bytes long, n_removed long, n_spans long, kept_text binary, kept_sha256 string")
     return (keyed.select("record", "text_key").join(cut.select("text_key", *results), "text_key")
             .select("record.*", *results))
 
 
-def _repeated_windows(texts: DataFrame, kinds: DataFrame) -> DataFrame:
-    """Windows ``(text_key, start, windows = 1)`` of runs that occur once but share
-    the window with another run of their bucket."""
-    refined = (kinds.groupBy("anchor").agg(F.count("*").alias("kinds"), F.min("times").alias("least"))
-               .where("kinds > 1 AND least = 1").select("anchor"))
-    asked = (kinds.join(refined, "anchor").groupBy("one.text_key").agg(F.collect_list(
-        F.struct("one.start", "one.windows", (F.col("times") == 1).alias("open"))).alias("runs")))
-    windows = stored(texts.select("text_key", "text").join(asked, "text_key").mapInArrow(
-        _windows, "passage long, start long, open boolean, text_key binary"), "windows")
-    repeated = windows.groupBy("passage").agg(F.count("*").alias("times")).where("times > 1").select("passage")
-    return windows.where("open").join(repeated, "passage").select("text_key", "start", F.lit(1).cast("long"))
+def _kinds(runs: DataFrame) -> DataFrame:
+    """The different runs of every bucket, how often each occurs, and one place of it."""
+    return stored(runs.groupBy("bucket", "content").agg(
+        F.count("*").alias("times"), F.min(F.struct("text_key", "start", "windows", "lead", "open")).alias("one")), "kinds")
+
+
+def _repeated(runs: DataFrame, kinds: DataFrame) -> DataFrame:
+    """Places of the runs that occur more than once and were not settled before."""
+    return runs.where("open").join(kinds.where("times > 1").select("bucket", "content"), ["bucket", "content"]).select(
+        "text_key", "start", "windows")
+
+
+def _refined(texts: DataFrame, kinds: DataFrame, width: int) -> DataFrame:
+    """Shorter runs of the buckets in which different runs meet and one is still
+    open: it occurs once as a whole, but parts of it may be in the others."""
+    unsettled = F.col("one.open") & (F.col("times") == 1)
+    buckets = (kinds.groupBy("bucket").agg(F.count("*").alias("kinds"), F.bool_or(unsettled).alias("unsettled"))
+               .where("kinds > 1 AND unsettled").select("bucket"))
+    asked = (kinds.join(buckets, "bucket").groupBy("one.text_key").agg(F.collect_list(
+        F.struct("one.start", "one.windows", "one.lead", unsettled.alias("open"))).alias("runs")))
+    return stored(texts.select("text_key", "text").join(asked, "text_key").mapInArrow(
+        _shorter_runs(width), f"text_key binary, {_RUN}, open boolean"), "runs")
 
 
 def document_passages(spark: SparkSession, root: str) -> DataFrame:
