@@ -101,10 +101,11 @@ def mixed_documents(docs: DataFrame, **options) -> DataFrame:
     the columns of ``docs``.  A copy taken in part holds the text's first words.
     Documents without words cost nothing and stay once."""
     mixed = mixture(docs, **options)
+    part = F.col("taken") % F.greatest("size", F.lit(1))
     pieces = F.slice(F.regexp_extract_all("text", F.lit(r"[\x20\x09-\x0D]*" + WORD), F.lit(0)),
-                     F.lit(1), (F.col("taken") % F.col("size")).cast("int"))
+                     F.lit(1), part.cast("int"))
     copies = F.when(F.col("size") == 0, 1).otherwise(F.ceil(F.col("taken") / F.col("size"))).cast("int")
-    cut = (F.col("copy") == copies) & (F.col("taken") % F.col("size") > 0)
+    cut = (F.col("copy") == copies) & (part > 0)
     repeated = mixed.where(copies > 0).withColumn("copy", F.explode(F.sequence(F.lit(1), copies)))
     text = F.when(cut, F.array_join(pieces, "")).otherwise(F.col("text"))
     return repeated.withColumn("text", text).select(*docs.columns)
