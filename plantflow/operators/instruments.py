@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from plantflow.functions.parsing import strip_blanks
 from plantflow.sources.tables import materialize
 
 # Logger value meaning "no reading".
@@ -24,8 +25,8 @@ READING_COLUMNS = ("reading_id", "plant_id", "tag", "read_at", "value", "unit",
 
 
 def normal_tag(c: Column) -> Column:
-    """Tag without surrounding blanks, lower-cased."""
-    return F.lower(F.trim(c))
+    """Tag without surrounding white space, lower-cased."""
+    return F.lower(strip_blanks(c))
 
 
 def first_copies(readings: DataFrame) -> DataFrame:

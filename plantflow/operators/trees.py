@@ -16,6 +16,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from plantflow.functions.labels import clean_label
+
 from plantflow.runtime import ship_package
 
 LEAF_SCHEMA = (
@@ -156,10 +158,11 @@ def parse_conditions(rules: DataFrame) -> DataFrame:
 
 
 def leaf_confidence(counts, label) -> F.Column:
-    """Share of ``label`` among a leaf's class counts."""
+    """Share of ``label`` among a leaf's class counts; ``range2`` and
+    ``range2 [1.00 - 2.00]`` are the same class."""
     total = F.aggregate(counts, F.lit(0).cast("long"), lambda a, c: a + c["n"])
     hit = F.aggregate(counts, F.lit(0).cast("long"),
-                      lambda a, c: a + F.when(c["label"] == label, c["n"]).otherwise(0))
+                      lambda a, c: a + F.when(clean_label(c["label"]) == clean_label(label), c["n"]).otherwise(0))
     return F.try_divide(hit.cast("double"), total.cast("double"))
 
 

@@ -11,13 +11,13 @@ def write_history(rows: DataFrame, path: str, mode: str = "refresh") -> None:
 
     ``rebuild`` replaces the whole table; ``refresh`` replaces only the years
     present in ``rows`` (dynamic partition overwrite) and keeps the others.
-    Rows are clustered by year before the write so each year is written by
-    few tasks, as few files.
+    Rows are dealt out by range of year and station before the write, so a year
+    has few files and a large one is written by several tasks.
     """
     if mode not in ("rebuild", "refresh"):
         raise ValueError(f"unknown mode {mode!r}")
     spark = rows.sparkSession
-    out = rows.withColumn("year", F.year("day")).repartition("year")
+    out = rows.withColumn("year", F.year("day")).repartitionByRange("year", "station_id")
     overwrite = "static" if mode == "rebuild" else "dynamic"
     previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", overwrite)

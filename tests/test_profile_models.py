@@ -127,6 +127,22 @@ def test_best_settings_all_pinned(spark):
     assert got[11]["bins"] == [1] and got[11]["predicted"] == "lo" and got[11]["confidence"] == 75.0
 
 
+def test_best_settings_find_a_range_by_its_bare_name(spark):
+    leaves = spark.createDataFrame([
+        (1, "t", [{"feature": 0, "attribute": "x", "op": op, "threshold": 5.0}], label,
+         [{"label": label, "n": 4}], ["x"])
+        for op, label in (("<=", "range1 [0.00 - 5.00]"), (">", "range2 [5.00 - 10.00]"))],
+        "plant_id bigint, target string, "
+        "conds array<struct<feature:int,attribute:string,op:string,threshold:double>>, "
+        "prediction string, counts array<struct<label:string,n:bigint>>, predictors array<string>")
+    edges = spark.createDataFrame([(1, "x", 0.0, 2.0)], "plant_id bigint, variable string, lo double, width double")
+    requests = spark.createDataFrame(
+        [(1, 1, "optimise", "t", "range2", None)], "request_id bigint, plant_id bigint, kind string, "
+        "target string, wanted_class string, pinned array<struct<name:string,bin:string>>")
+    best = SC.best_settings(requests, leaves, edges, 5).first()
+    assert best["bins"] == [4] and best["predicted"] == "range2 [5.00 - 10.00]"
+
+
 def test_information_gain_prefers_informative_bin(spark):
     classes = spark.createDataFrame(
         [(1, datetime.date(2020, 1, d), "t", "a" if d % 2 else "b") for d in range(1, 21)],
