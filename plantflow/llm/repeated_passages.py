@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plantflow.llm.storage import stored
+from plantflow.llm.storage import CODEC, stored
 from plantflow.llm.text_arrays import BytePrefixes, mix, text_slices
 from plantflow.runtime import ship_package
 from plantflow.sources.tables import fresh_path, read_table
@@ -155,7 +155,8 @@ def _texts_by_key(keyed: DataFrame, path: str) -> DataFrame:
     table = "texts_" + path.rsplit("/", 1)[-1]
     (keyed.repartition(TEXT_BUCKETS, "text_key").groupBy("text_key")
      .agg(F.first("text").alias("text"), F.count("*").alias("copies"))
-     .write.bucketBy(TEXT_BUCKETS, "text_key").sortBy("text_key").option("path", path).saveAsTable(table))
+     .write.bucketBy(TEXT_BUCKETS, "text_key").sortBy("text_key").option("path", path)
+     .option("compression", CODEC).saveAsTable(table))
     return spark.table(table)
 
 

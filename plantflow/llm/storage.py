@@ -6,11 +6,14 @@ from pyspark.sql import DataFrame
 
 from plantflow.sources.tables import fresh_path
 
+# Intermediate tables hold mostly text and hashes; zstd stores text in about half of snappy's space.
+CODEC = "zstd"
+
 
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` as Parquet into a new folder of the shared workspace and
     read it back: it is computed once, its lineage ends there, and a lost
     executor takes nothing with it."""
     path = fresh_path(df.sparkSession, name)
-    df.write.parquet(path)
+    df.write.parquet(path, compression=CODEC)
     return df.sparkSession.read.schema(df.schema).parquet(path)
