@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plantflow.llm.storage import CODEC, stored
+from plantflow.llm.storage import CODEC, shuffles_dropped, stored
 from plantflow.llm.text_arrays import BytePrefixes, mix, text_slices
 from plantflow.runtime import ship_package
 from plantflow.sources.tables import fresh_path, read_table
@@ -153,10 +153,11 @@ def _texts_by_key(keyed: DataFrame, path: str) -> DataFrame:
     ``text_key`` so that later joins leave them where they are."""
     spark = keyed.sparkSession
     table = "texts_" + path.rsplit("/", 1)[-1]
-    (keyed.repartition(TEXT_BUCKETS, "text_key").groupBy("text_key")
-     .agg(F.first("text").alias("text"), F.count("*").alias("copies"))
-     .write.bucketBy(TEXT_BUCKETS, "text_key").sortBy("text_key").option("path", path)
-     .option("compression", CODEC).saveAsTable(table))
+    with shuffles_dropped(spark):
+        (keyed.repartition(TEXT_BUCKETS, "text_key").groupBy("text_key")
+         .agg(F.first("text").alias("text"), F.count("*").alias("copies"))
+         .write.bucketBy(TEXT_BUCKETS, "text_key").sortBy("text_key").option("path", path)
+         .option("compression", CODEC).saveAsTable(table))
     return spark.table(table)
 
 
@@ -181,11 +182,11 @@ def without_repeated_passages(docs: DataFrame, keep_text: bool = True) -> DataFr
     runs = stored(texts.select("text_key", "text").mapInArrow(_runs, f"text_key binary, {_RUN}")
                   .withColumn("open", F.lit(True)), "runs")
     kinds = _kinds(runs)
-    spans = _repeated(runs, kinds)
+    spans = stored(_repeated(runs, kinds), "spans")
     for width in WIDTHS:
         runs = _refined(texts, kinds, width)
         kinds = _kinds(runs)
-        spans = spans.union(_repeated(runs, kinds))
+        spans = spans.union(stored(_repeated(runs, kinds), "spans"))
     spans = spans.groupBy("text_key").agg(F.collect_list(F.struct("start", "windows")).alias("spans"))
     cut = texts.join(spans, "text_key", "left").mapInArrow(
         _cut, "text_key binary, n_bytes long, n_removed long, n_spans long, kept_text binary, kept_sha256 string")

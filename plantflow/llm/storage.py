@@ -2,12 +2,29 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, SparkSession
 
 from plantflow.sources.tables import fresh_path
 
 # Intermediate tables hold mostly text and hashes; zstd stores text in about half of snappy's space.
 CODEC = "zstd"
+_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
+@contextmanager
+def shuffles_dropped(spark: SparkSession) -> Iterator[None]:
+    """Within this block, Spark deletes a query's shuffle files when the query
+    ends.  A written table no longer needs them, and several steps' worth would
+    take more disk than the documents."""
+    before = spark.conf.get(_CLEANUP, "false")
+    spark.conf.set(_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_CLEANUP, before)
 
 
 def stored(df: DataFrame, name: str) -> DataFrame:
@@ -15,5 +32,6 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     read it back: it is computed once, its lineage ends there, and a lost
     executor takes nothing with it."""
     path = fresh_path(df.sparkSession, name)
-    df.write.parquet(path, compression=CODEC)
+    with shuffles_dropped(df.sparkSession):
+        df.write.parquet(path, compression=CODEC)
     return df.sparkSession.read.schema(df.schema).parquet(path)
