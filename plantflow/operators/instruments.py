@@ -73,15 +73,24 @@ def quarantine_counts(readings: DataFrame, plants: DataFrame) -> DataFrame:
             .agg(F.sum("k").alias("n")))
 
 
-def rejected_rows(readings: DataFrame, plants: DataFrame) -> DataFrame:
-    """Every rejected input row with its reason, for the quarantine table."""
-    once = _known(first_copies(readings), plants)
-    first = (once.withColumn("reason", _reason(F.col("known")))
-             .filter(F.col("reason").isNotNull())
-             .select(*READING_COLUMNS, "reason"))
-    extra = (once.filter(F.col("copies") > 1)
+def rejected_rows(readings: DataFrame, plants: DataFrame,
+                  seen: DataFrame | None = None) -> DataFrame:
+    """Every rejected input row with its reason, for the quarantine table.
+
+    ``seen`` holds each ``reading_id`` that an earlier delivery brought, once;
+    all copies of those are duplicates.
+    """
+    once = _known(first_copies(readings), plants).withColumn("reason", _reason(F.col("known")))
+    if seen is None:
+        once = once.withColumn("again", F.lit(0))
+    else:
+        once = (once.join(seen.select("reading_id", F.lit(1).alias("seen")), "reading_id", "left")
+                .withColumn("again", F.coalesce("seen", F.lit(0))))
+    first = once.filter("reason IS NOT NULL AND again = 0").select(*READING_COLUMNS, "reason")
+    extra = (once.filter(F.col("copies") + F.col("again") > 1)
              .select(*READING_COLUMNS,
-                     F.explode(F.array_repeat(F.lit("duplicate"), (F.col("copies") - 1).cast("int")))
+                     F.explode(F.array_repeat(F.lit("duplicate"),
+                                              (F.col("copies") + F.col("again") - 1).cast("int")))
                      .alias("reason")))
     return first.unionByName(extra)
 

@@ -4,6 +4,7 @@ daily statistics per tag and value ranges."""
 from __future__ import annotations
 
 import datetime
+from urllib.parse import quote
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 from plantflow import defaults
 from plantflow.operators import instruments as I
 from plantflow.plans import daily_table as D
-from plantflow.sources.tables import fresh_path, read_table
+from plantflow.sources.tables import fresh_path, materialize, read_table
 
 CLEAN_COLUMNS = ("reading_id", "plant_id", "tag", "day", "read_at", "value", "unit",
                  "quality", "received_at")
@@ -37,39 +38,45 @@ def _existing(spark: SparkSession, path: str) -> DataFrame | None:
 
 
 def ingest(readings: DataFrame, plants: DataFrame, table_path: str,
-           quarantine_path: str) -> DataFrame:
-    """Merge a batch of readings into the clean table at ``table_path``.
-
-    Only reading_ids not yet stored are appended (re-deliveries never add
-    rows), partitioned by month of read_at; rejected rows go with their
-    reason to the quarantine table.  Running it again on the same input
-    leaves both tables unchanged.
+           quarantine_path: str, batch: str) -> DataFrame:
+    """Merge the readings of delivery ``batch`` into the clean table at ``table_path``.
+
+    Only reading_ids not yet stored are appended, partitioned by month of
+    read_at.  Every other row goes to the quarantine table with its reason; a
+    copy of a reading from another batch is a ``duplicate``.  So clean and
+    quarantined rows add up to the input however it is split into batches, and
+    running a batch again under its name leaves both tables unchanged.
     """
     spark = readings.sparkSession
     clean = I.clean_readings(readings, plants).withColumn(
         "month", F.date_format("read_at", "yyyy-MM"))
-    stored = _existing(spark, table_path)
+    stored, kept = _existing(spark, table_path), _existing(spark, quarantine_path)
+    seen = None
     if stored is not None:
-        # Only the stored months the batch touches can hold its reading_ids;
-        # the month list is bounded by the calendar and prunes partitions.
-        months = [r["month"] for r in clean.select("month").distinct().collect()]
-        seen = stored.filter(F.col("month").isin(*months)).select("reading_id", "month")
-        clean = clean.join(seen, ["reading_id", "month"], "left_anti")
-    clean.write.mode("append").partitionBy("month").parquet(table_path)
-    rejected = I.rejected_rows(readings, plants)
-    kept = _existing(spark, quarantine_path)
+        # Only the months that the batch spans can hold its readings.
+        span = readings.agg(*[F.date_format(f("read_at"), "yyyy-MM") for f in (F.min, F.max)]).first()
+        stored = stored.filter(F.col("month").between(*[F.lit(m) for m in span])).select("reading_id", "batch")
+        seen = stored.filter(F.col("batch") != batch).select("reading_id")
     if kept is not None:
-        rejected = rejected.join(kept.select("reading_id").distinct(), "reading_id", "left_anti")
-    rejected.write.mode("append").parquet(quarantine_path)
+        earlier = kept.filter((F.col("batch") != batch) & (F.col("reason") != "duplicate")).select("reading_id")
+        seen = earlier if seen is None else seen.unionByName(earlier)
+        clean = clean.join(earlier, "reading_id", "left_anti")
+    # Computed before the tables change, as it depends on them.
+    rejected = materialize(I.rejected_rows(readings, plants, seen).withColumn("batch", F.lit(batch)))
+    if stored is not None:
+        clean = clean.join(stored.select("reading_id"), "reading_id", "left_anti")
+    (clean.withColumn("batch", F.lit(batch)).repartitionByRange("month", "reading_id")
+     .write.mode("append").partitionBy("month").parquet(table_path))
+    rejected.write.mode("overwrite").parquet(f"{quarantine_path}/delivery={quote(batch, safe='')}")
     return spark.read.parquet(table_path).select(*CLEAN_COLUMNS)
 
 
 def instrument_ingest(spark: SparkSession, root: str, table_path: str | None = None,
-                      quarantine_path: str | None = None) -> DataFrame:
+                      quarantine_path: str | None = None, batch: str = "feed") -> DataFrame:
     """The clean readings table after landing the feed."""
     base = fresh_path(spark, "instruments")
     return ingest(_readings(spark, root), _plants(spark, root),
-                  table_path or f"{base}/clean", quarantine_path or f"{base}/quarantine")
+                  table_path or f"{base}/clean", quarantine_path or f"{base}/quarantine", batch)
 
 
 def instrument_quarantine(spark: SparkSession, root: str) -> DataFrame:

@@ -63,6 +63,10 @@ class ModelInputs:
             self._classes = materialize(M.class_labels(self.rows, self.targets, self.bins))
         return self._classes
 
+    def leave_out(self, trained: DataFrame) -> None:
+        """Forget the (plant_id, target) pairs in ``trained``: they have a model."""
+        self._classes = materialize(self.classes().join(trained, ["plant_id", "target"], "left_anti"))
+
     def binned(self) -> DataFrame:
         long = PR.to_long(self.rows, self.variables)
         return PR.discretize(long, self.bins)
@@ -97,10 +101,11 @@ def select_predictors(spark: SparkSession, root: str, period: str = defaults.PER
 def fit_models(spark: SparkSession, root: str, period: str = defaults.PERIOD,
                as_of: datetime.date = defaults.AS_OF, targets=None,
                model_path: str | None = None,
-               max_depth: int = defaults.TREE_DEPTH) -> tuple[str, ModelInputs]:
+               max_depth: int = defaults.TREE_DEPTH,
+               inputs: ModelInputs | None = None) -> tuple[str, ModelInputs]:
     """Trains every (plant, target) tree and stores its leaf table at
     ``model_path`` (a fresh workspace folder when not given)."""
-    inputs = ModelInputs(spark, root, period, as_of, targets)
+    inputs = inputs or ModelInputs(spark, root, period, as_of, targets)
     path = model_path or fresh_path(spark, "models")
     selected = inputs.selected()
     selected.write.mode("overwrite").parquet(f"{path}/predictors")

@@ -1,11 +1,11 @@
 """Incremental nightly refresh of the stored analysis table.
 
 The stored table is partitioned by plant and month.  A refresh finds the
-(plant, month) pairs touched by uploads newer than the last run, plus those
-whose stored weather no longer matches the weather table (live days appended
-since), recomputes only those plant-months from all uploads and replaces
-their partitions (dynamic partition overwrite).  Rerunning with the same
-``since`` recomputes the same months to the same rows, so it changes nothing.
+(plant, month) pairs touched by uploads newer than the last run, those whose
+stored weather no longer matches the weather table (live days appended since)
+and those with days that the moved run date lets into an open period.  It
+recomputes only these plant-months, from the files that hold them, and replaces
+their partitions.  Rerunning with the same ``since`` changes nothing.
 """
 
 from __future__ import annotations
@@ -17,12 +17,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plantflow import defaults
+from plantflow.functions.parsing import parse_day
 from plantflow.operators import audit as A
 from plantflow.operators import periods as P
 from plantflow.operators import sheets as S
 from plantflow.operators import weather as W
 from plantflow.plans import daily_table as D
-from plantflow.sources.tables import fresh_path, read_table
+from plantflow.sources.tables import fresh_path, materialize, read_table
 
 PARTITIONS = ("plant_id", "month")
 
@@ -34,16 +35,45 @@ def _stored(spark: SparkSession, path: str) -> DataFrame | None:
         return None
 
 
-def _write(df: DataFrame, path: str) -> None:
-    spark = df.sparkSession
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        (df.withColumn("month", F.date_format("day", "yyyy-MM"))
-         .repartition(*PARTITIONS)
-         .write.mode("overwrite").partitionBy(*PARTITIONS).parquet(path))
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+def _write(df: DataFrame, path: str, whole: bool = False) -> None:
+    """Replace the plant-months in ``df``, or with ``whole`` the whole table."""
+    (df.withColumn("month", F.date_format("day", "yyyy-MM"))
+     .repartition(*PARTITIONS)
+     .write.mode("overwrite").option("partitionOverwriteMode", "static" if whole else "dynamic")
+     .partitionBy(*PARTITIONS).parquet(path))
+
+
+def _days_of_files(cells: DataFrame) -> DataFrame:
+    """(file_id, plant_id, uploaded_at, day, month) of every dated row, from the date cells alone."""
+    return (S.positioned(cells).filter(F.col("is_data") & (F.col("position") == 0))
+            .select("file_id", "plant_id", "uploaded_at", parse_day(F.col("value")).alias("day"))
+            .filter(F.col("day").isNotNull())
+            .withColumn("month", F.date_format("day", "yyyy-MM")))
+
+
+def _write_audits(cells: DataFrame, column_map: DataFrame, since: datetime.datetime | None, path: str) -> None:
+    """Findings on uploads, one partition per audit and month of upload.  All
+    months from that of ``since`` on are written anew, so none is added twice."""
+    if since is not None:
+        cells = cells.filter(F.col("uploaded_at") >= F.lit(since.replace(
+            day=1, hour=0, minute=0, second=0, microsecond=0)))
+    files = cells.groupBy("file_id").agg(F.date_format(F.first("uploaded_at"), "yyyy-MM").alias("uploaded"))
+    missing = A.audit_missing_columns(S.column_catalog(cells), column_map).select(
+        "file_id", "plant_id", "section", "target", F.lit("missing_column").alias("audit"), F.col("source").alias("detail"))
+    empty = A.audit_all_null(cells, column_map).select(
+        "file_id", "plant_id", "section", "target", F.lit("all_null").alias("audit"), F.col("reason").alias("detail"))
+    (missing.unionByName(empty).join(files, "file_id")
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("audit", "uploaded").parquet(path))
+
+
+def _write_repeats(cells: DataFrame, path: str, touched: DataFrame | None = None) -> None:
+    """Sheet days that occur on several rows, by plant and month (those ``touched`` only)."""
+    repeats = A.audit_duplicate_keys(S.data_rows(cells)).withColumn("month", F.date_format("day", "yyyy-MM"))
+    if touched is not None:
+        repeats = repeats.join(touched, [*PARTITIONS], "left_semi")
+    (repeats.repartition(*PARTITIONS).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(*PARTITIONS).parquet(path))
 
 
 def build_table(cells: DataFrame, spark: SparkSession, root: str,
@@ -57,19 +87,35 @@ def build_table(cells: DataFrame, spark: SparkSession, root: str,
     return tagged.select("plant_id", "day", "period", *D.measure_columns(d0))
 
 
+def store_whole(cells: DataFrame, spark: SparkSession, root: str, store: str, as_of: datetime.date) -> None:
+    """Store the table and audits of all ``cells``, and the run date they hold for."""
+    _write(build_table(cells, spark, root, as_of), store, whole=True)
+    _write_audits(cells, read_table(spark, root, "column_map"), None, f"{store}_audits")
+    _write_repeats(cells, f"{store}_repeated_days")
+    _write_run_date(spark, store, as_of)
+
+
+def _write_run_date(spark: SparkSession, store: str, as_of: datetime.date) -> None:
+    spark.range(1).select(F.lit(as_of).alias("as_of")).write.mode("overwrite").parquet(f"{store}_run")
+
+
 def refresh(spark: SparkSession, root: str, store: str, since: datetime.datetime,
             as_of: datetime.date = defaults.AS_OF) -> DataFrame:
-    """Apply uploads newer than ``since`` (and weather changes) to the table
-    stored at ``store``; audits of the touched files go to ``store_audits``."""
+    """Bring the table stored at ``store`` to the run date ``as_of``.
+
+    Findings on uploads go to ``<store>_audits``, repeated sheet days to
+    ``<store>_repeated_days``.  A missing table, one without a stored run date
+    and an earlier ``as_of`` than the last lead to a full build.
+    """
     cells = read_table(spark, root, "sheet_cells")
-    stored = _stored(spark, store)
-    if stored is None:
-        _write(build_table(cells, spark, root, as_of), store)
+    stored, last_run = _stored(spark, store), _stored(spark, f"{store}_run")
+    last = last_run.first()["as_of"] if last_run is not None else None
+    if stored is None or last is None or as_of < last:
+        store_whole(cells, spark, root, store, as_of)
         return spark.read.parquet(store)
-    new_files = cells.filter(F.col("uploaded_at") > F.lit(since)).select("file_id").distinct()
-    new_rows = (S.data_rows(cells.join(new_files, "file_id", "left_semi"))
-                .filter(F.col("day").isNotNull())
-                .select("plant_id", F.date_format("day", "yyyy-MM").alias("month")))
+    days = _days_of_files(cells)
+    entered = F.col("day").between(F.lit(last - datetime.timedelta(days=1)), F.lit(as_of)) & F.lit(as_of > last)
+    new_rows = days.filter((F.col("uploaded_at") > F.lit(since)) | entered).select("plant_id", "month")
     weather = D.weather_table(read_table(spark, root, "weather_archive"),
                               read_table(spark, root, "weather_live"), as_of)
     stations = read_table(spark, root, "plants").select("plant_id", "station_id")
@@ -82,16 +128,17 @@ def refresh(spark: SparkSession, root: str, store: str, since: datetime.datetime
     for m in W.MEASURES:
         changed = changed | ~F.col(m).eqNullSafe(F.col(f"w_{m}"))
     weather_months = current.filter(changed).select("plant_id", "month")
-    touched = new_rows.unionByName(weather_months).distinct()
-    plant_months = cells.join(touched.select("plant_id").distinct(), "plant_id", "left_semi")
-    fresh = (build_table(plant_months, spark, root, as_of)
+    touched = materialize(new_rows.unionByName(weather_months).distinct())
+    files = days.join(touched, ["plant_id", "month"], "left_semi").select("file_id").distinct()
+    held = cells.join(files, "file_id", "left_semi")
+    fresh = (build_table(held, spark, root, as_of)
              .withColumn("month", F.date_format("day", "yyyy-MM"))
              .join(touched, ["plant_id", "month"], "left_semi")
              .drop("month"))
     _write(fresh, store)
-    audits = A.audit_all_null(cells.join(new_files, "file_id", "left_semi"),
-                              read_table(spark, root, "column_map"))
-    audits.write.mode("append").parquet(f"{store}_audits")
+    _write_audits(cells, read_table(spark, root, "column_map"), since, f"{store}_audits")
+    _write_repeats(held, f"{store}_repeated_days", touched)
+    _write_run_date(spark, store, as_of)
     return spark.read.parquet(store)
 
 
@@ -107,7 +154,7 @@ def daily_plant_table_refresh(spark: SparkSession, root: str,
     if store is None:
         store = fresh_path(spark, "daily_table")
         older = read_table(spark, root, "sheet_cells").filter(F.col("uploaded_at") <= F.lit(since))
-        _write(build_table(older, spark, root, as_of), store)
+        store_whole(older, spark, root, store, as_of)
     out = refresh(spark, root, store, since, as_of)
     return out.select("plant_id", "day", "period",
                       *[c for c in out.columns if c not in ("plant_id", "day", "period", "month")])

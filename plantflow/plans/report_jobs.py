@@ -8,6 +8,7 @@ wrote, so a dashboard (or a person) can read the parts it needs.
 from __future__ import annotations
 
 import datetime
+import warnings
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -37,6 +38,51 @@ def _listing(spark: SparkSession, parts: dict[str, str]) -> DataFrame:
     return out
 
 
+def labelled_days(spark: SparkSession, root: str, period: str = defaults.PERIOD,
+                  as_of: datetime.date = defaults.AS_OF, variable_set: str = defaults.VARIABLE_SET,
+                  k: int = defaults.N_CLUSTERS) -> DataFrame:
+    """The period's days with all indicators of the set, each with its regime
+    from k-means on the indicators over their limits."""
+    variables = PR.set_variables(read_table(spark, root, "discharge_limits"), variable_set)
+    rows = materialize(D.period_rows(spark, root, period, as_of))
+    vectors = rows.select("plant_id", "day",
+                          *[(F.col(v) / F.lit(lim)).alias(v) for v, lim, _ in variables])
+    labels = C.cluster_days(vectors, [v for v, _, _ in variables], k)
+    return materialize(rows.join(labels, ["plant_id", "day"]))
+
+
+def quality_report_profile(spark: SparkSession, root: str,
+                           variable_set: str = defaults.VARIABLE_SET) -> DataFrame:
+    """Size and mean indicators of each regime, with each indicator's weight."""
+    limits = read_table(spark, root, "discharge_limits")
+    days = labelled_days(spark, root, variable_set=variable_set)
+    sizes = days.groupBy("plant_id", "cluster").agg(F.count("*").alias("n_days"))
+    return (PR.cluster_profile(days, limits, variable_set).join(sizes, ["plant_id", "cluster"])
+            .join(PR.indicator_weights(days, limits, variable_set), ["plant_id", "indicator"])
+            .select("plant_id", "cluster", "indicator", "n_days", "raw", "value", "weight"))
+
+
+def quality_report_outliers(spark: SparkSession, root: str,
+                            variable_set: str = defaults.VARIABLE_SET) -> DataFrame:
+    """Each day's regime and outlier score, and how its indicators depart from the regime's usual range."""
+    limits = read_table(spark, root, "discharge_limits")
+    days = labelled_days(spark, root, variable_set=variable_set)
+    scores = PR.outlier_scores(days, limits, variable_set).select("plant_id", "day", "score")
+    return (PR.mode_anomalies(days, limits, variable_set, defaults.BINS).join(scores, ["plant_id", "day"])
+            .select("plant_id", "day", "indicator", "cluster", "value", "score", "bin", "mode_bin", "anomaly"))
+
+
+def quality_report_forecast(spark: SparkSession, root: str,
+                            variable_set: str = defaults.VARIABLE_SET,
+                            horizon: int = defaults.HORIZON) -> DataFrame:
+    """Days per month spent in each regime, continued ``horizon`` months past the last observed one."""
+    monthly = materialize(PR.monthly_cluster_days(labelled_days(spark, root, variable_set=variable_set)))
+    ahead = PR.forecast_clusters(monthly, horizon)
+    return monthly.select("plant_id", "cluster", "month", F.lit(True).alias("observed"),
+                          F.col("n_days").cast("double").alias("days")).unionByName(
+        ahead.select("plant_id", "cluster", "month", F.lit(False).alias("observed"), F.col("predicted").alias("days")))
+
+
 def quality_report(spark: SparkSession, root: str, period: str = defaults.PERIOD,
                    as_of: datetime.date = defaults.AS_OF,
                    variable_set: str = defaults.VARIABLE_SET,
@@ -50,12 +96,8 @@ def quality_report(spark: SparkSession, root: str, period: str = defaults.PERIOD
     forecast and per-day outlier scores.  Returns (part, plant_id, n_rows).
     """
     limits = read_table(spark, root, "discharge_limits")
-    variables = PR.set_variables(limits, variable_set)
-    rows = materialize(D.period_rows(spark, root, period, as_of))
-    vectors = rows.select("plant_id", "day",
-                          *[(F.col(v) / F.lit(lim)).alias(v) for v, lim, _ in variables])
-    labels = C.cluster_days(vectors, [v for v, _, _ in variables], k)
-    labelled = materialize(rows.join(labels, ["plant_id", "day"]))
+    labelled = labelled_days(spark, root, period, as_of, variable_set, k)
+    labels = labelled.select("plant_id", "day", "cluster")
     base = path or fresh_path(spark, "quality_report")
     profile = PR.cluster_profile(labelled, limits, variable_set)
     monthly = PR.monthly_cluster_days(labelled)
@@ -81,44 +123,88 @@ def _stored(spark: SparkSession, path: str) -> DataFrame | None:
         return None
 
 
+MODEL_PARTS = ("rules", "weights", "scores", "confusion", "ranges")
+
+
+def stored_models(spark: SparkSession, store: str, part: str = "catalogue") -> DataFrame | None:
+    """A part of the model store without dropped models; None while there is no store."""
+    rows, dropped = _stored(spark, f"{store}/{part}"), _stored(spark, f"{store}/dropped")
+    if rows is None or dropped is None:
+        return rows
+    return rows.join(dropped, ["plant_id", "target", "run"], "left_anti").select(*rows.columns)
+
+
 def train_targets(spark: SparkSession, root: str, period: str = defaults.PERIOD,
-                  as_of: datetime.date = defaults.AS_OF, store: str | None = None) -> DataFrame:
-    """Train and store a model for every registered target that has none.
+                  as_of: datetime.date = defaults.AS_OF, store: str | None = None,
+                  targets=None) -> DataFrame:
+    """Train and store a model for every plant and registered target that has none.
 
     The store keeps a catalogue of models and, per model, its rules,
-    selected predictors (weights), daily scores, confusion matrix and
-    ranges.  Targets already in the catalogue are skipped, so a second run
-    trains nothing.  Returns the catalogue.
+    selected predictors (weights), daily scores, confusion matrix and the
+    predictors' ranges.  A second run trains nothing; a plant added later gets
+    its own models.  Returns the catalogue.
     """
     store = store or fresh_path(spark, "model_store")
-    catalogue = _stored(spark, f"{store}/catalogue")
-    inputs = MJ.ModelInputs(spark, root, period, as_of)
-    done = set()
+    inputs = MJ.ModelInputs(spark, root, period, as_of, targets)
+    catalogue = stored_models(spark, store)
     if catalogue is not None:
-        done = {r["target"] for r in catalogue.select("target").distinct().collect()}
-    missing = [t for t in inputs.targets if t not in done]
-    if missing:
+        inputs.leave_out(catalogue.select("plant_id", "target"))
+    if not inputs.classes().filter(F.col("class").isNotNull()).isEmpty():
         run = fresh_path(spark, "model_runs")
-        path, inputs = MJ.fit_models(spark, root, period, as_of, missing, run)
+        path, inputs = MJ.fit_models(spark, root, period, as_of, model_path=run, inputs=inputs)
         leaves = MJ.load_leaves(spark, path)
-        scores = MJ.score_rows(leaves, inputs)
-        scored = scores.filter(F.col("actual").isNotNull())
-        confusion = (scored.groupBy("plant_id", "target", "predicted", "actual")
+        weights = spark.read.parquet(f"{path}/predictors")
+        scores = materialize(MJ.score_rows(leaves, inputs))
+        confusion = (scores.filter(F.col("actual").isNotNull())
+                     .groupBy("plant_id", "target", "predicted", "actual")
                      .agg(F.count(F.lit(1)).alias("n")))
         ranges = PR.range_table(PR.to_long(inputs.rows, inputs.variables), inputs.bins)
         parts = {
             "rules": leaves,
-            "weights": spark.read.parquet(f"{path}/predictors"),
+            "weights": weights,
             "scores": scores,
             "confusion": confusion,
-            "ranges": ranges.withColumn("targets", F.lit(",".join(missing))),
+            "ranges": weights.select("plant_id", "target", F.col("predictor").alias("variable"))
+                             .join(ranges, ["plant_id", "variable"]),
+            # Last: a model counts as stored once all its parts are.
+            "catalogue": TR.tree_summary(leaves).withColumn("trained_for", F.lit(as_of)),
         }
         for name, df in parts.items():
-            df.write.mode("append").parquet(f"{store}/{name}")
-        summary = (TR.tree_summary(leaves)
-                   .withColumn("trained_for", F.lit(as_of)))
-        summary.write.mode("append").parquet(f"{store}/catalogue")
-    return spark.read.parquet(f"{store}/catalogue")
+            df.withColumn("run", F.lit(run.rsplit("/", 1)[-1])).write.mode("append").parquet(f"{store}/{name}")
+    return stored_models(spark, store).drop("run")
+
+
+def drop_models(spark: SparkSession, store: str, targets: list[str]) -> list[str]:
+    """Drop the models of ``targets`` for all plants; returns the names that the
+    store does not hold.  Dropped models are marked, so other models' files stay
+    as they are, and the next training makes new ones."""
+    models = stored_models(spark, store).filter(F.col("target").isin(*targets)).select("plant_id", "target", "run")
+    known = {r["target"] for r in models.select("target").distinct().collect()}
+    if known:
+        materialize(models).write.mode("append").parquet(f"{store}/dropped")
+    return sorted(set(targets) - known)
+
+
+def model_store_drop(spark: SparkSession, root: str, period: str = defaults.PERIOD,
+                     as_of: datetime.date = defaults.AS_OF,
+                     targets=("quality_cluster", "eff_bod5_conc", "power_kwh"),
+                     drop=("eff_bod5_conc", "no_such_target")) -> DataFrame:
+    """Fill a new model store, drop some targets, and list every trained model
+    with the rows that the store still holds for it."""
+    store = fresh_path(spark, "model_store")
+    trained = materialize(train_targets(spark, root, period, as_of, store, list(targets)).select("plant_id", "target"))
+    unknown = drop_models(spark, store, list(drop))
+    if unknown:
+        warnings.warn(f"no stored model of {', '.join(unknown)}", stacklevel=2)
+    kept = None
+    for part in MODEL_PARTS:
+        rows = stored_models(spark, store, part).select("plant_id", "target")
+        kept = rows if kept is None else kept.unionByName(rows)
+    left = kept.groupBy("plant_id", "target").agg(F.count("*").alias("n"))
+    models = stored_models(spark, store).select("plant_id", "target", F.lit(False).alias("gone"))
+    return (trained.join(models, ["plant_id", "target"], "left").join(left, ["plant_id", "target"], "left")
+            .select("plant_id", "target", F.coalesce("gone", F.lit(True)).alias("dropped"),
+                    F.coalesce("n", F.lit(0)).cast("long").alias("rows_left")))
 
 
 # Schema of the records of each position of a model-result document.

@@ -79,6 +79,9 @@ def run_weather_stream(spark: SparkSession, source: str, history: DataFrame, bas
     """
     history = materialize(history)
     checkpoint = checkpoint or f"{base}/_checkpoint"
+    if _read(spark, f"{base}/history") is None:
+        # Batches replace only the years they touch, so the others must be there.
+        write_history(history, f"{base}/history", mode="rebuild")
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{base}/landing/batch={batch_id}")

@@ -126,15 +126,31 @@ def test_ingest_merges_redeliveries_and_quarantines(spark, tmp_path):
     readings = spark.createDataFrame(rows, READINGS)
     plants = spark.createDataFrame([(10,)], "plant_id bigint")
     table, quarantine = str(tmp_path / "clean"), str(tmp_path / "quarantine")
-    first = sorted(r["reading_id"] for r in ingest(readings, plants, table, quarantine).collect())
+    first = sorted(r["reading_id"] for r in ingest(readings, plants, table, quarantine, "a").collect())
     assert first == [1, 6]
-    assert ingest(readings, plants, table, quarantine).count() == 2
+    assert ingest(readings, plants, table, quarantine, "a").count() == 2
+    assert spark.read.parquet(quarantine).count() == 5
     counts = {r["reason"]: r["n"] for r in I.quarantine_counts(readings, plants).collect()}
     assert counts == {"duplicate": 1, "sentinel": 1, "unknown_plant": 1, "null_value": 1,
                       "bad_quality": 1}
     assert sum(counts.values()) + 2 == len(rows)
 
 
+def test_ingest_is_whole_under_any_split(spark, tmp_path):
+    from plantflow.plans.instrument_jobs import ingest
+
+    t = datetime.datetime(2024, 1, 1, 8)
+    good, bad = (1, 10, "a", t, 5.0, "m3/h", None, t), (2, 10, "a", t, None, "m3/h", None, t)
+    plants = spark.createDataFrame([(10,)], "plant_id bigint")
+    table, quarantine = str(tmp_path / "clean"), str(tmp_path / "quarantine")
+    batches = {"1": [good, bad], "2": [good, good, bad], "3": [bad, (3, 10, "a", t, 1.0, None, None, t)]}
+    for name in ("1", "2", "3", "1", "2"):  # the last two are replays
+        out = ingest(spark.createDataFrame(batches[name], READINGS), plants, table, quarantine, name)
+    assert sorted(r["reading_id"] for r in out.collect()) == [1, 3]
+    reasons = sorted(r["reason"] for r in spark.read.parquet(quarantine).collect())
+    assert reasons == ["duplicate"] * 4 + ["null_value"]
+
+
 def test_quantile_edges_exact_and_approximate(spark):
     import random
 
