@@ -39,8 +39,8 @@ _PLACE_BITS = 28
 _CUT = pa.schema([("text_key", pa.binary()), ("n_bytes", pa.int64()), ("n_removed", pa.int64()),
                   ("n_spans", pa.int64()), ("kept_text", pa.binary()), ("kept_sha256", pa.string())])
 _RUN = "start int, windows int, lead int, bucket long, content long"
-# Windows of the runs at each refinement.
-WIDTHS = (16, 1)
+# Windows of the runs at each refinement; few runs need the next one, so small steps make fewer rows.
+WIDTHS = (64, 16, 4, 1)
 
 
 def _smallest_ahead(values: np.ndarray, width: int) -> np.ndarray:
