@@ -15,8 +15,6 @@ from pyspark.sql import functions as F
 from plantflow.llm.storage import stored
 from plantflow.sources.tables import fresh_path, read_table
 
-INDEX_BUCKETS = 64
-
 
 def text_digest(text: Column) -> Column:
     """SHA-256 of a text with A-Z in lower case, as 32 bytes; null counts as empty."""
@@ -24,15 +22,17 @@ def text_digest(text: Column) -> Column:
     return F.unhex(F.sha2(folded, 256))
 
 
-def open_index(spark: SparkSession, table: str, path: str, buckets: int = INDEX_BUCKETS) -> DataFrame:
+def open_index(spark: SparkSession, table: str, path: str, buckets: int) -> DataFrame:
     """The digest index stored at ``path``, registered as ``table``; a new
-    folder gives an empty index.  ``buckets`` must stay what it was at first."""
+    folder gives an empty index.  ``buckets`` must stay what it was at first.
+    Joins leave the index where it is if it has as many buckets as the session
+    has shuffle partitions."""
     spark.sql(f"CREATE TABLE IF NOT EXISTS {table} (digest BINARY, keep_id BIGINT) USING parquet "
               f"CLUSTERED BY (digest) SORTED BY (digest) INTO {buckets} BUCKETS LOCATION '{path}'")
     return spark.table(table)
 
 
-def add_delivery(spark: SparkSession, table: str, digests: DataFrame, buckets: int = INDEX_BUCKETS) -> None:
+def add_delivery(spark: SparkSession, table: str, digests: DataFrame, buckets: int) -> None:
     """Append to the index the digests of a delivery ``(doc_id, digest)`` that it
     lacks, each with the delivery's largest doc_id.  Repeating a delivery adds
     nothing."""
@@ -58,7 +58,8 @@ def exact_duplicates(docs: DataFrame, deliveries: int = 2) -> DataFrame:
                      "digests")
     path = fresh_path(spark, "digest_index")
     table = "digest_index_" + path.rsplit("/", 1)[-1]
-    open_index(spark, table, path)
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    open_index(spark, table, path, buckets)
     shares = [part / deliveries for part in range(1, deliveries)]
     cuts = digests.agg(F.percentile_approx("doc_id", F.array(*map(F.lit, shares)))).first()[0] or []
     upper = None
@@ -66,7 +67,7 @@ def exact_duplicates(docs: DataFrame, deliveries: int = 2) -> DataFrame:
         part = digests if cut is None else digests.where(F.col("doc_id") > cut)
         if upper is not None:
             part = part.where(F.col("doc_id").isNull() | (F.col("doc_id") <= upper))
-        add_delivery(spark, table, part)
+        add_delivery(spark, table, part, buckets)
         upper = cut
     sizes = digests.groupBy("digest").agg(F.count("*").alias("group_size"))
     groups = stored(spark.table(table).join(sizes, "digest"), "digest_groups")

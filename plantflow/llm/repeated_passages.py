@@ -32,7 +32,6 @@ from plantflow.sources.tables import fresh_path, read_table
 
 PASSAGE_BYTES = 200
 ANCHOR_BYTES = 40
-TEXT_BUCKETS = 48
 # Low bits of an anchor's rank hold its place in the slice, so that ties go to the first.
 _PLACE_BITS = 28
 
@@ -150,13 +149,15 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _texts_by_key(keyed: DataFrame, path: str) -> DataFrame:
     """The distinct texts with their number of copies, stored in buckets of
-    ``text_key`` so that later joins leave them where they are."""
+    ``text_key`` so that later joins leave them where they are: they do if there
+    are as many buckets as shuffle partitions."""
     spark = keyed.sparkSession
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
     table = "texts_" + path.rsplit("/", 1)[-1]
     with shuffles_dropped(spark):
-        (keyed.repartition(TEXT_BUCKETS, "text_key").groupBy("text_key")
+        (keyed.repartition(buckets, "text_key").groupBy("text_key")
          .agg(F.first("text").alias("text"), F.count("*").alias("copies"))
-         .write.bucketBy(TEXT_BUCKETS, "text_key").sortBy("text_key").option("path", path)
+         .write.bucketBy(buckets, "text_key").sortBy("text_key").option("path", path)
          .option("compression", CODEC).saveAsTable(table))
     return spark.table(table)
 
