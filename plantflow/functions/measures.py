@@ -34,11 +34,10 @@ def rescale(c: Column, lo: float, hi: float) -> Column:
     return F.try_divide(c - F.lit(float(lo)), F.lit(float(hi) - float(lo)))
 
 
-def round_half_up(c: Column, places: int) -> Column:
-    """Round half away from zero to ``places`` decimals.
+def round_half_even(c: Column, places: int) -> Column:
+    """Round to ``places`` decimals, halves to the even last digit.
 
-    The value is first rounded to 10 decimals, so a mean that lands a hair
-    below or above a tie depending on summation order rounds the same way
-    whatever the order of the partial sums.
+    The last bits of a mean depend on the order of its sum; rounding them away
+    first makes a half look the same in every run.
     """
-    return F.round(F.round(c, 10), places)
+    return F.bround(F.round(c, 10), places)

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from plantflow.functions.measures import round_half_up
+from plantflow.functions.measures import round_half_even
 from plantflow.runtime import ship_package
 from plantflow.sources.tables import small
 
@@ -318,7 +318,7 @@ def indicator_shares(profile: DataFrame) -> DataFrame:
 def format_profile(profile: DataFrame, limits: DataFrame) -> DataFrame:
     """Raw profile for display: efficiencies x100 with unit ``%``, other
     indicators with their limit's unit (matched by name), rounded to 4
-    places half away from zero."""
+    places, halves to the even digit."""
     eff = small(limits.filter(F.col("variable_set") == "efficiency")
                 .select(F.col("variable").alias("indicator"), F.lit(True).alias("is_eff"))
                 .distinct())
@@ -328,5 +328,5 @@ def format_profile(profile: DataFrame, limits: DataFrame) -> DataFrame:
     is_eff = F.coalesce("is_eff", F.lit(False))
     shown = F.when(is_eff, F.col("raw") * 100).otherwise(F.col("raw"))
     return j.select("plant_id", "cluster", "indicator",
-                    round_half_up(shown, 4).alias("display"),
+                    round_half_even(shown, 4).alias("display"),
                     F.when(is_eff, F.lit("%")).otherwise(F.col("u")).alias("unit"))

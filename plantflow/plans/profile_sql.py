@@ -149,7 +149,7 @@ SELECT ind.plant_id, ind.indicator, cl.cluster, indicator_share, indicator_rank,
 FROM ind JOIN cl USING (plant_id, indicator)"""
 
 FORMAT_PROFILE_SQL = f"""{_BASE}, {_PROFILE}
-SELECT p.plant_id, p.cluster, p.indicator, CAST(round(CAST(p.raw AS DECIMAL(38, 10)), 4) AS DOUBLE) AS display, l.unit
+SELECT p.plant_id, p.cluster, p.indicator, round_even(CAST(CAST(p.raw AS DECIMAL(38, 10)) AS DOUBLE), 4) AS display, l.unit
 FROM profile p LEFT JOIN lim l ON l.variable = p.indicator"""
 
 RESCALE_PROFILE_SQL = f"""{_BASE}, {_PROFILE}

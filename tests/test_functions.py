@@ -3,7 +3,7 @@ import datetime
 from pyspark.sql import functions as F
 
 from plantflow.functions.labels import clean_label, label_ordinal
-from plantflow.functions.measures import mass_load, safe_ratio, strict_mean, truncate_scaled
+from plantflow.functions.measures import mass_load, round_half_even, safe_ratio, strict_mean, truncate_scaled
 from plantflow.functions.parsing import coerce_number, day_from_parts, parse_day, report_day
 
 
@@ -66,3 +66,9 @@ def test_labels(spark):
     assert cleaned[:4] == ["eff_bod5_conc", "range2", "cluster_2", "range3"]
     ords = _one(spark, label_ordinal(F.col("t")), rows, "t string")
     assert ords == [None, None, 2, 3, None, None]
+
+
+def test_halves_round_to_the_even_digit(spark):
+    got = spark.createDataFrame([(0.00005,), (0.00015,), (-0.00025,), (6.22425,), (None,)], "v double").select(
+        round_half_even(F.col("v"), 4)).collect()
+    assert [r[0] for r in got] == [0.0, 0.0002, -0.0002, 6.2242, None]

@@ -6,6 +6,7 @@ import zipfile
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from plantflow.operators import weather as W
@@ -62,14 +63,21 @@ def test_history_rebuild_and_refresh(spark):
     assert got == [(datetime.date(2022, 1, 1), 2022), (datetime.date(2023, 6, 1), 2023)]
 
 
-def _xlsx(cells):
+def _xlsx(cells, from_1904=0):
     # A minimal workbook made up for the test: one sheet with shared and inline strings.
     buf = io.BytesIO()
     with zipfile.ZipFile(buf, "w") as z:
         z.writestr("xl/workbook.xml",
                    '<workbook xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main" '
                    'xmlns:r="http://schemas.openxmlformats.org/officeDocument/2006/relationships">'
+                   f'<workbookPr date1904="{from_1904}"/>'
                    '<sheets><sheet name="ops" sheetId="1" r:id="rId1"/></sheets></workbook>')
+        z.writestr("xl/styles.xml",
+                   '<styleSheet xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main">'
+                   '<numFmts><numFmt numFmtId="164" formatCode="dd/mm/yyyy"/>'
+                   '<numFmt numFmtId="165" formatCode="[Red]0.0&quot; days&quot;"/></numFmts><cellXfs>'
+                   '<xf numFmtId="0"/><xf numFmtId="14"/><xf numFmtId="164"/><xf numFmtId="165"/>'
+                   '</cellXfs></styleSheet>')
         z.writestr("xl/_rels/workbook.xml.rels",
                    '<Relationships xmlns="http://schemas.openxmlformats.org/package/2006/relationships">'
                    '<Relationship Id="rId1" Type="x" Target="worksheets/sheet1.xml"/></Relationships>')
@@ -88,8 +96,8 @@ def test_workbook_cells(spark):
                  '<c r="B7"><v>12.5</v></c><c r="C7" t="e"><v>#DIV/0!</v></c>'
                  '<c r="AA7"/></row>')
     got = sorted(decode_workbook(data))
-    assert got == [("ops", 3, 0, "Date"), ("ops", 3, 1, "BOD5 in"), ("ops", 6, 0, "2019-01-05"),
-                   ("ops", 6, 1, "12.5"), ("ops", 6, 2, "#DIV/0!")]
+    assert got == [("ops", 3, 0, "Date", False), ("ops", 3, 1, "BOD5 in", False), ("ops", 6, 0, "2019-01-05", False),
+                   ("ops", 6, 1, "12.5", True), ("ops", 6, 2, "#DIV/0!", False)]
     folder = _scratch()
     with open(os.path.join(folder, "a.xlsx"), "wb") as fh:
         fh.write(data)
@@ -98,6 +106,14 @@ def test_workbook_cells(spark):
     assert cells.filter(F.col("col_ord") == 2).first()["value"] == "#DIV/0!"
 
 
+@pytest.mark.parametrize("from_1904, serial", [(0, 43470), (1, 42008)])
+def test_workbook_dates_in_both_date_systems(from_1904, serial):
+    data = _xlsx(f'<row r="7"><c r="A7" s="1"><v>{serial}</v></c><c r="B7" s="2"><v>{serial}.75</v></c>'
+                 f'<c r="C7" s="3"><v>{serial}</v></c><c r="D7"><v>{serial}</v></c></row>', from_1904)
+    assert [cell[3:] for cell in decode_workbook(data)] == [
+        ("2019-01-05 00:00:00", False), ("2019-01-05 18:00:00", False), (str(serial), True), (str(serial), True)]
+
+
 def _live_files(folder, batches):
     os.makedirs(folder, exist_ok=True)
     names = [f.name for f in LIVE_SCHEMA.fields]
