@@ -7,8 +7,6 @@ import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from plantflow.sources.tables import small
-
 
 def period_bounds(period_defs: DataFrame, as_of: datetime.date) -> DataFrame:
     """Periods with ``end_day``: the stored end, or ``as_of - 1`` when open."""
@@ -52,6 +50,7 @@ def tag_periods(df: DataFrame, period_defs: DataFrame, as_of: datetime.date,
                 day: str = "day") -> DataFrame:
     """One row per row and named period containing its day (range join
     against the broadcast period table)."""
-    bounds = small(period_bounds(period_defs, as_of))
+    # One row for each named period, which analysts define by hand.
+    bounds = F.broadcast(period_bounds(period_defs, as_of))
     return (df.join(bounds, (F.col(day) > bounds["start_excl"]) & (F.col(day) <= bounds["end_day"]))
             .drop("start_excl", "end_day"))

@@ -17,7 +17,6 @@ from pyspark.sql import types as T
 
 from plantflow.functions.measures import round_half_even
 from plantflow.runtime import ship_package
-from plantflow.sources.tables import small
 
 # Class labels of the water-quality regimes, in order.
 CLUSTERS = ("cluster_0", "cluster_1", "cluster_2", "cluster_3")
@@ -48,7 +47,7 @@ def attach_limits(df: DataFrame, limits: DataFrame, variable_set: str) -> DataFr
     chosen = limits.filter(F.col("variable_set") == variable_set)
     names = [v for v, _, _ in set_variables(limits, variable_set)]
     long = to_long(df, names)
-    return (long.join(small(chosen.select("variable", "limit_value", "unit")), "variable")
+    return (long.join(chosen.select("variable", "limit_value", "unit"), "variable")
             .select("plant_id", "day", "variable", "value", "limit_value", "unit"))
 
 
@@ -94,7 +93,7 @@ def normalize(long: DataFrame, limits: DataFrame, variable_set: str,
     values of the variable; NULL with fewer than two values or no spread.
     """
     if method == "limit":
-        lim = small(limits.filter(F.col("variable_set") == variable_set)
+        lim = (limits.filter(F.col("variable_set") == variable_set)
                     .select("variable", "limit_value"))
         return (long.join(lim, "variable")
                 .withColumn("normalized", F.try_divide(F.col("value"), F.col("limit_value")))
@@ -119,7 +118,7 @@ def cluster_profile(rows: DataFrame, limits: DataFrame, variable_set: str) -> Da
     variables = set_variables(limits, variable_set)
     long = to_long(rows, [v for v, _, _ in variables], keys=("plant_id", "day"),
                    extra=("cluster",))
-    lim = small(limits.filter(F.col("variable_set") == variable_set)
+    lim = (limits.filter(F.col("variable_set") == variable_set)
                 .select("variable", "limit_value"))
     return (long.join(lim, "variable")
             .groupBy("plant_id", "cluster", F.col("variable").alias("indicator"))
@@ -319,10 +318,10 @@ def format_profile(profile: DataFrame, limits: DataFrame) -> DataFrame:
     """Raw profile for display: efficiencies x100 with unit ``%``, other
     indicators with their limit's unit (matched by name), rounded to 4
     places, halves to the even digit."""
-    eff = small(limits.filter(F.col("variable_set") == "efficiency")
+    eff = (limits.filter(F.col("variable_set") == "efficiency")
                 .select(F.col("variable").alias("indicator"), F.lit(True).alias("is_eff"))
                 .distinct())
-    units = small(limits.filter(F.col("variable_set") != "efficiency")
+    units = (limits.filter(F.col("variable_set") != "efficiency")
                   .groupBy(F.col("variable").alias("indicator")).agg(F.min("unit").alias("u")))
     j = profile.join(eff, "indicator", "left").join(units, "indicator", "left")
     is_eff = F.coalesce("is_eff", F.lit(False))

@@ -14,7 +14,7 @@ from plantflow.operators import audit as A
 from plantflow.operators import periods as P
 from plantflow.operators import profile as PR
 from plantflow.plans import daily_table as D
-from plantflow.sources.tables import read_table, small
+from plantflow.sources.tables import read_table
 
 
 def filter_period(spark: SparkSession, root: str, period: str = defaults.PERIOD,
@@ -127,4 +127,4 @@ def report_dates(spark: SparkSession, root: str,
 def period_limits(spark: SparkSession, root: str, variable_set: str) -> DataFrame:
     """The discharge limits of one variable set, broadcast when small."""
     limits = read_table(spark, root, "discharge_limits")
-    return small(limits.filter(F.col("variable_set") == variable_set))
+    return limits.filter(F.col("variable_set") == variable_set)

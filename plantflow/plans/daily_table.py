@@ -26,7 +26,7 @@ from plantflow.functions.parsing import coerce_number, parse_day
 from plantflow.operators import periods as P
 from plantflow.operators import sheets as S
 from plantflow.operators import weather as W
-from plantflow.sources.tables import read_table, small
+from plantflow.sources.tables import read_table
 
 # Columns derived from mapped measures, in table order.
 DERIVED = ("inf_so4", "inf_po4p", "inf_ratio_bod5_cod", "bio_in_ratio_bod5_cod",
@@ -71,7 +71,7 @@ def sheet_row_values(cells: DataFrame, column_map: DataFrame,
     """One row per sheet data row: plant, file, upload time, day and the
     coerced number of every mapped target of that sheet."""
     named = S.named_data_cells(cells)
-    mapping = small(S.mapping_by_sheet(column_map).select(
+    mapping = (S.mapping_by_sheet(column_map).select(
         "map_sheet", F.col("source").alias("name"), "target"))
     mapped = named.join(mapping, (named["sheet"] == mapping["map_sheet"])
                         & (named["name"] == mapping["name"]), "left")
@@ -153,7 +153,7 @@ def weather_table(archive: DataFrame, live: DataFrame, as_of: datetime.date) ->
 
 def enrich_weather(df: DataFrame, plants: DataFrame, weather: DataFrame) -> DataFrame:
     """Left join of the serving station's weather; days without weather stay."""
-    stations = small(plants.select("plant_id", "station_id"))
+    stations = plants.select("plant_id", "station_id")
     w = weather.select("station_id", "day", *W.MEASURES)
     return (df.join(stations, "plant_id", "left")
             .join(w, ["station_id", "day"], "left"))

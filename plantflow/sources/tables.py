@@ -7,7 +7,6 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 # Names of the input tables a fleet folder holds, one parquet dataset each.
 TABLES = (
@@ -23,28 +22,12 @@ TABLES = (
     "scenario_requests",
 )
 
-# Configuration tables are edited by hand and stay small whatever the data
-# volume; the size check below still guards every broadcast of them.
-BROADCAST_ROW_LIMIT = 100_000
-
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read table ``name`` stored as ``<root>/<name>.parquet``."""
     return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
 
 
-def small(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Broadcast ``df`` when it has at most ``limit`` rows, else return it as is.
-
-    Used for configuration tables (limits, periods, column maps).  The count
-    runs on the small side only; a table past the limit falls back to a
-    shuffle join chosen by the planner and AQE.
-    """
-    if df.limit(limit + 1).count() <= limit:
-        return F.broadcast(df)
-    return df
-
-
 def workspace(spark: SparkSession) -> str:
     """Shared folder for tables and checkpoints the jobs write.
 
