@@ -93,8 +93,10 @@ def _links(group: pa.Table) -> pa.Table:
     signatures = np.stack([np.frombuffer(s.as_py(), dtype=np.uint16) for s in group["signature"]])
     joined = np.arange(len(ids))
     found = []
-    for i in range(len(ids) - 1):
-        rest = np.arange(i + 1, len(ids))
+    # Rows that repeat a document take part once.
+    rows = np.sort(list({(name, _set_key(s)): row for row, (name, s) in enumerate(zip(ids.tolist(), sets))}.values()))
+    for place, i in enumerate(rows[:-1], 1):
+        rest = rows[place:]
         # Both sides differ in a pair of blocks; a block against itself has side 0 only.
         rest = rest[(sides[rest] != sides[i]) | (sides.max() == 0)]
         rest = rest[joined[rest] != joined[i]]
@@ -127,6 +129,8 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     usable = sketches.where("doc_id IS NOT NULL AND n_shingles > 0")
     sets = stored(usable.groupBy("set_key").agg(F.min("doc_id").alias("first_id")), "shingle_sets")
     slots = (usable.join(sets.withColumnRenamed("first_id", "doc_id"), ["set_key", "doc_id"])
+             # A document that met itself in a bucket would cancel itself in the XOR below.
+             .dropDuplicates(["set_key", "doc_id"])
              .select("doc_id", "set_key", F.posexplode("bands").alias("band", "value"))
              .select("doc_id", "set_key", F.xxhash64("band", "value").alias("bucket")))
     buckets = (slots.groupBy("bucket")

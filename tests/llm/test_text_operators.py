@@ -69,6 +69,16 @@ def test_near_duplicates_match_all_pairs(odd_docs):
     assert all(r.kept == (r.component_id == i) for i, r in rows.items())
 
 
+def test_near_duplicates_of_repeated_rows(spark):
+    rng = random.Random(8)
+    rows = []
+    for group in range(20):
+        base = [f"g{group}w{rng.randrange(900)}" for _ in range(150)]
+        rows += [(2 * group, " ".join(base)), (2 * group + 1, " ".join([*base[:-1], "other"]))]
+    docs = spark.createDataFrame(rows + rows, "doc_id long, text string")
+    assert all(r.component_id == r.doc_id // 2 * 2 for r in near_duplicates(docs).collect())
+
+
 def test_exact_duplicates(spark, odd_docs):
     groups = {}
     for row in odd_docs.collect():
