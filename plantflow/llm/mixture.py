@@ -43,10 +43,11 @@ def _thresholds(sizes: DataFrame, targets: DataFrame) -> DataFrame:
     """Per source: whole copies of every document, the hash ``edge`` below which
     one more copy is taken, and the words left for the hashes from ``edge`` to
     ``edge_end``, which together hold ``edge_size`` words."""
-    whole = F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(0)
+    budget = F.round("target").cast("long")
+    whole = F.when(F.col("source_size") > 0, F.floor(budget / F.col("source_size"))).otherwise(0)
     state = targets.withColumn("whole", whole).select(
         "source", "source_size", "target", "whole", F.lit(0).cast("long").alias("edge"),
-        (F.round("target").cast("long") - F.col("whole") * F.col("source_size")).alias("left"),
+        (budget - F.col("whole") * F.col("source_size")).alias("left"),
         F.col("source_size").alias("edge_size"))
     for shift in range(HASH_BITS - LEVEL_BITS, -1, -LEVEL_BITS):
         above = shift + LEVEL_BITS

@@ -159,6 +159,15 @@ def test_mixture_meets_its_targets(odd_docs):
     assert +mixed == +taken
 
 
+def test_mixture_of_sources_that_almost_match_their_weights(spark):
+    rows = [(i, " ".join(["w"] * n), s) for i, (n, s) in enumerate([(13, "a"), (13, "a"), (5, "b"), (5, "b")])]
+    # 36 words by 5 to 2 are 25.71 for the first source, which has 26.
+    taken = Counter()
+    for r in mixture(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect():
+        taken[r.source] += r.taken
+    assert taken == {"a": 26, "b": 10}
+
+
 def test_pseudonyms_keep_format_and_links(spark):
     # Values made up for the test.
     texts = ["4111111111111111 or 4111 1111 1111 1111", "card 4111111111111111", "on 1984-02-29 and 31/12/2000",
