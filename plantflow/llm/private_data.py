@@ -22,8 +22,12 @@ PATTERNS = {
     "date": r"(?<![\d/.-])(?:\d{4}-\d{2}-\d{2}|\d{2}/\d{2}/\d{4}|\d{2}\.\d{2}\.\d{4})(?![/-]?\d)",
     "phone": r"\+\d{1,3}[ -]?\(?\d{2,4}\)?(?:[ -]?\d{2,4}){2,3}(?!\d)",
     "identity": r"(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])",
-    "number": r"(?<!\d)\d(?:[ -]?\d){12,18}(?!\d)",
 }
+# A run of digit groups that may hold numbers with a check digit; it ends before a value of another kind.
+PATTERNS["number"] = (r"(?<!\d)(?:\d{13,19}(?!\d)|\d(?:(?![ -](?:%s))[ -]?\d){12,}+)"
+                      % "|".join(PATTERNS[kind] for kind in ("address", "date", "identity")))
+# How cards are written, likeliest first.
+CARD_FORMS = (r"\d{13,19}", r"\d{4}(?:[ -]\d{4}){3}", r"\d{4}[ -]\d{6}[ -]\d{4,5}", r"\d{4}(?:[ -]\d{4}){3}[ -]\d{3}")
 DATE_FORMATS = {"-": "yyyy-MM-dd", "/": "dd/MM/yyyy", ".": "dd.MM.yyyy"}
 FIRST_YEAR, YEARS = 1900, 200
 
@@ -81,6 +85,25 @@ def _permuted_number(digits: Column, key: Column) -> Column:
         new, F.pmod(last + _check_sum(body) - _check_sum(new), F.lit(10)).cast("string")))
 
 
+def _checked_numbers(value: Column) -> Column:
+    """The numbers with a valid check digit in a run of digit groups: those in a
+    card's form, or else the whole run."""
+    def valid(number: Column) -> Column:
+        digits = F.regexp_replace(number, r"\D", "")
+        total = _check_sum(F.substr(digits, F.lit(1), F.length(digits) - 1)) + F.substr(digits, F.lit(-1), F.lit(1)).cast("int")
+        return F.length(digits).between(13, 19) & (total % 10 == 0)
+
+    def take(state: Column, number: Column) -> Column:
+        # Numbers that overlap one taken before are no longer in the rest.
+        free = state["rest"].contains(number)
+        return F.struct(F.when(free, F.replace(state["rest"], number, F.lit("#"))).otherwise(state["rest"]).alias("rest"),
+                        F.when(free, F.concat(state["numbers"], F.array(number))).otherwise(state["numbers"]).alias("numbers"))
+
+    written = [F.regexp_extract_all(value, F.lit(rf"(?<!\d)(?=({form})(?!\d))"), F.lit(1)) for form in CARD_FORMS]
+    start = F.struct(value.alias("rest"), F.expr("CAST(array() AS array<string>)").alias("numbers"))
+    return F.aggregate(F.filter(F.concat(*written, F.array(value)), valid), start, take)["numbers"]
+
+
 def _filled(form: Column, digits: Column) -> Column:
     """``form`` with its digits replaced in order by ``digits``."""
     def character(place: Column) -> Column:
@@ -133,7 +156,8 @@ def _pseudonym(value: Column, key: str) -> Column:
         "date": _date(value, secret["date"]),
         "phone": F.concat(country, _filled(local, _permuted_digits(F.regexp_replace(local, r"\D", ""), secret["phone"]))),
         "identity": _filled(value, _permuted_digits(digits, secret["identity"])),
-        "number": _filled(value, _permuted_number(digits, secret["number"])),
+        "number": F.aggregate(_checked_numbers(value), value, lambda text, number: F.replace(text, number, _filled(
+            number, _permuted_number(F.regexp_replace(number, r"\D", ""), secret["number"])))),
     }
     result = value
     for kind, pattern in reversed(PATTERNS.items()):
@@ -141,13 +165,20 @@ def _pseudonym(value: Column, key: str) -> Column:
     return result
 
 
+def _count(value: Column) -> Column:
+    """Values in one match: a run of digit groups can hold none or several numbers."""
+    others = "|".join(pattern for kind, pattern in PATTERNS.items() if kind != "number")
+    return F.when(value.rlike(f"^(?:{others})$"), 1).otherwise(F.size(_checked_numbers(value)))
+
+
 def pseudonymised(docs: DataFrame, key: str) -> DataFrame:
     """Replace the personal data in ``text`` by pseudonyms under the secret ``key``.
 
     Returns the columns of ``docs`` with the new ``text`` and ``n_private``, the
     number of values found, in place of a column of that name.  Equal values
     have equal pseudonyms in all documents and runs with one key.  Network
-    addresses above 255 and impossible dates stay.  Null texts stay null.
+    addresses above 255 and impossible dates stay, and so do long numbers
+    without a valid check digit, which are not counted.  Null texts stay null.
     """
     pattern = F.lit("|".join(PATTERNS.values()))
     text = F.col("text").cast("string")
@@ -160,7 +191,7 @@ def pseudonymised(docs: DataFrame, key: str) -> DataFrame:
     kept = [c for c in docs.columns if c.lower() != "n_private"]
     return found.select(*(F.when(F.size("__found") > 0, spliced).otherwise(F.col("text")).alias(c) if c == "text"
                           else F.col(c) for c in kept),
-                        F.coalesce(F.size("__found"), F.lit(0)).alias("n_private"))
+                        F.coalesce(F.aggregate("__found", F.lit(0), lambda n, v: n + _count(v)), F.lit(0)).alias("n_private"))
 
 
 def private_documents(spark: SparkSession, root: str, key: str = "change me") -> DataFrame:

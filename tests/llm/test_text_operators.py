@@ -168,6 +168,22 @@ def test_mixture_of_sources_that_almost_match_their_weights(spark):
     assert taken == {"a": 26, "b": 10}
 
 
+def test_pseudonyms_of_numbers_beside_others(spark):
+    # Card numbers made up for the test.
+    card, second = "4111 1111 1111 1111", "5500 0000 0000 0004"
+    texts = [card, f"{card} 12/27", f"{card} 123", f"12 {card}", f"{card} {second}", second, f"{card} 2024-02-03", "2024-02-03",
+             "at 1700000000001 and 4111111111111112", "3782-822463-10005", "4111111111111111 5500000000000004"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    rows = {r.doc_id: r for r in pseudonymised(docs, "key").collect()}
+    new = {i: r.text for i, r in rows.items()}
+    assert new[0] != card and new[5] != second and new[7] != texts[7]
+    assert [new[i] for i in (1, 2, 3, 4, 6)] == [f"{new[0]} 12/27", f"{new[0]} 123", f"12 {new[0]}", f"{new[0]} {new[5]}",
+                                                 f"{new[0]} {new[7]}"]
+    assert new[8] == texts[8] and re.fullmatch(r"\d{4}-\d{6}-\d{5}", new[9]) and new[9] != texts[9]
+    assert new[10] == f"{new[0]} {new[5]}".replace(" ", "")[:16] + " " + new[5].replace(" ", "")
+    assert [rows[i].n_private for i in range(11)] == [1, 1, 1, 1, 2, 1, 2, 1, 0, 1, 2]
+
+
 def test_pseudonyms_keep_format_and_links(spark):
     # Values made up for the test.
     texts = ["4111111111111111 or 4111 1111 1111 1111", "card 4111111111111111", "on 1984-02-29 and 31/12/2000",
