@@ -2,8 +2,9 @@
 
 Passages of 64 words become TF-IDF vectors over the benchmark's words, and a
 randomised SVD gives the latent space in which they are compared.  Passages
-with a cosine of 0.55 or more to a benchmark item are candidates; the longest
-common word sequence, and for paraphrases the item's closing words, decide.
+that hold 0.55 or more of a piece of a benchmark item, whatever else is in them,
+are candidates; the longest common word sequence, and for paraphrases the item's
+closing words, decide.
 Words are runs of letters and digits, so punctuation and case do not matter.
 """
 
@@ -24,7 +25,9 @@ from plantflow.sources.tables import read_table
 
 # Words from one passage start to the next; a passage is two steps long.
 STEP_WORDS = 32
-CANDIDATE_COSINE = 0.55
+CANDIDATE_SHARE = 0.55
+# Least weight of a benchmark word, so that items found in every document still count.
+LEAST_WEIGHT = 0.5
 # Share of an item's words, in order, that proves a leak; a paraphrase keeps
 # fewer but still gives the answer, the item's last words.
 COPIED_SHARE = 0.8
@@ -125,9 +128,9 @@ def fit_space(docs: DataFrame, benchmark: DataFrame) -> Space:
     known[[row.slot for row in marked.collect()]] = True
     total = docs.count()
     counted = docs.select("text").mapInArrow(_document_frequencies(known), "slot long, documents long")
-    weights = np.where(known, np.log(1.0 + total), 0.0).astype(np.float32)
+    weights = np.where(known, max(np.log(1.0 + total), LEAST_WEIGHT), 0.0).astype(np.float32)
     for row in counted.groupBy("slot").agg(F.sum("documents").alias("documents")).collect():
-        weights[row.slot] = np.log((1 + total) / (1 + row.documents))
+        weights[row.slot] = max(np.log((1 + total) / (1 + row.documents)), LEAST_WEIGHT)
     sample = docs.select("text").orderBy(F.xxhash64("doc_id", "text")).limit(FITTED_DOCUMENTS)
     passages = stored(sample.withColumn("weight", F.lit(1.0)).union(
         benchmark.select("text", F.lit(BENCHMARK_WEIGHT))).repartition(FITTING_TASKS), "passages")
@@ -182,7 +185,7 @@ def _latent(slots: np.ndarray, starts: np.ndarray, space: Space) -> np.ndarray:
 
 
 def _passages(hashes: np.ndarray, limits: np.ndarray, space: Space) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Row, first word and unit latent vector of every passage of a slice;
+    """Row, first word and latent vector of every passage of a slice;
     ``limits`` are the rows' first words."""
     counts = np.diff(limits)
     steps = -(-counts // STEP_WORDS)
@@ -195,12 +198,22 @@ def _passages(hashes: np.ndarray, limits: np.ndarray, space: Space) -> tuple[np.
     follows = np.flatnonzero(rows[1:] == rows[:-1])
     both = sums.copy()
     both[follows] += sums[follows + 1]
-    return rows, starts, _unit(both)
+    return rows, starts, both
+
+
+def _pieces(items: list[Item], space: Space) -> tuple[np.ndarray, np.ndarray]:
+    """Item and latent vector of every piece of the items.  A piece has at most
+    ``STEP_WORDS`` words, so wherever a copy stands, one passage holds it whole."""
+    pieces = [np.array_split(item.words, -(-len(item.words) // STEP_WORDS)) for item in items]
+    lengths = [len(piece) for own in pieces for piece in own]
+    words = np.concatenate([item.words for item in items])
+    return (np.repeat(np.arange(len(items)), [len(own) for own in pieces]),
+            _latent(_slots(words), np.cumsum([0, *lengths[:-1]]), space))
 
 
 def _finder(space: Space, items: list[Item]):
-    words = [item.words for item in items]
-    owner, _, targets = _passages(np.concatenate(words), np.cumsum([0, *map(len, words)]), space)
+    owner, targets = _pieces(items, space)
+    sizes = np.linalg.norm(targets, axis=1)
     leak = pa.struct([("item_id", pa.int64()), ("share", pa.float64())])
 
     def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -212,7 +225,10 @@ def _finder(space: Space, items: list[Item]):
                 rows, starts, vectors = _passages(hashes, own.rows, space)
                 leaks: list[dict] = [{} for _ in range(size)]
                 for first in range(0, len(rows), 4096):
-                    near = np.argwhere(vectors[first:first + 4096] @ targets.T >= CANDIDATE_COSINE)
+                    block = vectors[first:first + 4096]
+                    # Against the smaller of both vectors, other words of the passage do not lower the share.
+                    least = np.minimum(np.linalg.norm(block, axis=1)[:, None], sizes) * sizes * CANDIDATE_SHARE
+                    near = np.argwhere((block @ targets.T >= least) & (least > 0))
                     for passage, target in near.tolist():
                         row, item = rows[first + passage], items[owner[target]]
                         reach = len(item.words)

@@ -229,6 +229,26 @@ def test_leaks_of_benchmark_items(spark):
     assert found == {(100 + i, i) for i in range(5)} | {(200, 0)}
 
 
+def test_leaks_of_short_and_widely_copied_items(spark):
+    rng = random.Random(6)
+    # The long item's words fill the documents, so every word of a passage has a weight.
+    long = [f"w{i}" for i in range(2000)]
+    short = [[f"q{i}x{k}" for k in range(10 + i)] for i in range(10)]
+    shared = [f"s{k}" for k in range(20)]
+    rows = []
+    for i in range(150):
+        words = [rng.choice(long) for _ in range(200)]
+        at = rng.randrange(200)
+        item = short[i] if i < 10 else shared if i < 80 else []
+        rows.append((i, " ".join(words[:at] + item + words[at:])))
+    benchmark = spark.createDataFrame([(i, " ".join(x)) for i, x in enumerate([*short, shared, long])], "item_id long, text string")
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = {(r.doc_id, leak.item_id) for r in benchmark_leaks(docs, benchmark).collect() for leak in r.leaks}
+    assert found == {(i, min(i, 10)) for i in range(80)}
+    alone = benchmark_leaks(docs.where("doc_id = 20"), benchmark.where("item_id = 10")).collect()
+    assert [leak.item_id for leak in alone[0].leaks] == [10]
+
+
 def test_page_languages(spark, data_root):
     docs = spark.read.parquet(data_root("sf0.01") + "/documents.parquet")
     model = text_model(docs.where("doc_id % 2 = 0"))
