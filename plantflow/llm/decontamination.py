@@ -18,7 +18,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plantflow.llm.storage import stored
 from plantflow.llm.text_arrays import PUNCTUATION, text_slices, words_of
 from plantflow.runtime import ship_package
 from plantflow.sources.tables import read_table
@@ -33,13 +32,12 @@ LEAST_WEIGHT = 0.5
 COPIED_SHARE = 0.8
 PARAPHRASED_SHARE = 0.6
 ANSWER_WORDS = 4
-# The latent space: hashed features, rank, and the documents it is fitted to
-# beside the benchmark.  Document frequencies and the search cover all rows.
+# The latent space, fitted to all documents and the benchmark: hashed features and rank.
 SLOT_BITS = 22
 FEATURES = 4096
 RANK = 192
-FITTED_DOCUMENTS = 1000
-FITTING_TASKS = 8
+# Features whose sums travel together when the tasks' matrices are added up.
+BLOCK_FEATURES = 16
 # Weight of the benchmark's own passages in the fit, which keeps rare words in the space.
 BENCHMARK_WEIGHT = 5.0
 POWER_STEPS = 2
@@ -91,32 +89,54 @@ def _document_frequencies(known: np.ndarray):
     return counts
 
 
-def _passage_rows(hashes: np.ndarray, weights: np.ndarray) -> np.ndarray:
-    """TF-IDF rows of the passages of one text."""
+def _product(hashes: np.ndarray, limits: np.ndarray, row_weights: np.ndarray, space: Space) -> np.ndarray:
+    """``A'A axes`` for the matrix ``A`` of a slice's passages, each scaled to its row's weight."""
+    total = np.zeros((FEATURES, RANK))
+    rows, starts, vectors = _passages(hashes, limits, space)
+    if not len(rows):
+        return total
     slots = _slots(hashes)
-    steps = np.arange(len(slots)) // STEP_WORDS
-    rows = np.bincount(steps * FEATURES + slots % FEATURES, weights[slots],
-                       (int(steps[-1]) + 1) * FEATURES).reshape(-1, FEATURES) if len(slots) else np.zeros((0, FEATURES))
-    return rows[:-1] + rows[1:] if len(rows) > 1 else rows
-
-
-def _unit(rows: np.ndarray) -> np.ndarray:
-    return rows / np.maximum(np.linalg.norm(rows, axis=1, keepdims=True), 1e-9)
-
-
-def _products(weights: np.ndarray, basis: np.ndarray):
-    """Each task's share of ``A'A basis`` for the passage matrix ``A``."""
+    weights = space.weights[slots]
+    squares = np.add.reduceat(weights.astype(np.float64) ** 2, starts)
+    follows = np.flatnonzero(rows[1:] == rows[:-1])
+    norms = squares.copy()
+    norms[follows] += squares[follows + 1]
+    vectors *= (row_weights[rows] ** 2 / np.maximum(norms, 1e-9)).astype(np.float32)[:, None]
+    # A word counts in the passage that starts at its step and in the one before.
+    steps = vectors.copy()
+    steps[follows + 1] += vectors[follows]
+    step = np.repeat(np.arange(len(starts)), np.diff(np.append(starts, len(slots))))
+    known = np.flatnonzero(weights)
+    for first in range(0, len(known), 1 << 14):
+        words = known[first:first + (1 << 14)]
+        words = words[np.argsort(slots[words] % FEATURES, kind="stable")]
+        features, places = np.unique(slots[words] % FEATURES, return_index=True)
+        total[features] += np.add.reduceat(steps[step[words]] * weights[words][:, None], places, axis=0)
+    return total
+
+
+def _products(space: Space):
+    """Each task's share of the product, in blocks of features."""
     def partial(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(basis.shape)
+        total = np.zeros((FEATURES, RANK))
         for batch in batches:
-            for hashes, weight in zip(_item_words(batch["text"].to_pylist()), batch["weight"].to_pylist()):
-                for first in range(0, len(hashes), 1 << 14):
-                    rows = weight * _unit(_passage_rows(hashes[first:first + (1 << 14)], weights))
-                    total += rows.T @ (rows @ basis)
-        yield pa.RecordBatch.from_arrays([pa.array([total.tobytes()])], ["sums"])
+            row_weights = batch["weight"].to_numpy()
+            for part in text_slices(batch["text"], 1 << 19):
+                words = words_of(part, PUNCTUATION)
+                total += _product(words.hashes(), words.rows, row_weights[part.first:part.last], space)
+        blocks = total.reshape(-1, BLOCK_FEATURES * RANK)
+        yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(blocks))), pa.array([b.tobytes() for b in blocks])],
+                                         ["block", "sums"])
     return partial
 
 
+def _added(group: pa.Table) -> pa.Table:
+    total = np.zeros(BLOCK_FEATURES * RANK)
+    for sums in group["sums"]:
+        total += np.frombuffer(sums.as_py())
+    return pa.table({"block": group["block"][:1], "sums": pa.array([total.tobytes()])})
+
+
 def fit_space(docs: DataFrame, benchmark: DataFrame) -> Space:
     """Weigh the benchmark's words by their rarity in all of ``docs`` and fit the
     latent axes by subspace iteration, each step one distributed product."""
@@ -131,15 +151,14 @@ def fit_space(docs: DataFrame, benchmark: DataFrame) -> Space:
     weights = np.where(known, max(np.log(1.0 + total), LEAST_WEIGHT), 0.0).astype(np.float32)
     for row in counted.groupBy("slot").agg(F.sum("documents").alias("documents")).collect():
         weights[row.slot] = max(np.log((1 + total) / (1 + row.documents)), LEAST_WEIGHT)
-    sample = docs.select("text").orderBy(F.xxhash64("doc_id", "text")).limit(FITTED_DOCUMENTS)
-    passages = stored(sample.withColumn("weight", F.lit(1.0)).union(
-        benchmark.select("text", F.lit(BENCHMARK_WEIGHT))).repartition(FITTING_TASKS), "passages")
+    passages = docs.select("text", F.lit(1.0).alias("weight")).union(benchmark.select("text", F.lit(BENCHMARK_WEIGHT)))
     basis = np.linalg.qr(np.random.Generator(np.random.PCG64(31)).standard_normal((FEATURES, RANK)))[0]
     for _ in range(POWER_STEPS):
-        product = np.zeros((FEATURES, RANK))
-        # One matrix of fixed size from each of a fixed number of tasks.
-        for row in passages.mapInArrow(_products(weights, basis), "sums binary").toLocalIterator():
-            product += np.frombuffer(row.sums).reshape(product.shape)
+        partial = passages.mapInArrow(_products(Space(weights, basis.astype(np.float32))), "block long, sums binary")
+        product = np.zeros((FEATURES // BLOCK_FEATURES, BLOCK_FEATURES * RANK))
+        for row in partial.groupBy("block").applyInArrow(_added, "block long, sums binary").collect():
+            product[row.block] = np.frombuffer(row.sums)
+        product = product.reshape(FEATURES, RANK)
         basis = np.linalg.qr(product)[0]
     return Space(weights, basis.astype(np.float32))
 

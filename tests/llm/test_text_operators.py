@@ -9,9 +9,11 @@ import re
 import zlib
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from plantflow.llm import decontamination
 from plantflow.llm.decontamination import benchmark_leaks
 from plantflow.llm.exact_duplicates import add_delivery, exact_duplicates, open_index, text_digest
 from plantflow.llm.mixture import mixed_documents, mixture
@@ -249,6 +251,23 @@ def test_leaks_of_short_and_widely_copied_items(spark):
     assert [leak.item_id for leak in alone[0].leaks] == [10]
 
 
+def test_latent_product_covers_all_documents(spark):
+    rng = np.random.default_rng(4)
+    texts = [" ".join(f"w{i}" for i in rng.integers(0, 300, n)) for n in (0, 5, 32, 70, 200)] * 300
+    weights = np.ones(1 << decontamination.SLOT_BITS, np.float32)
+    axes = rng.standard_normal((decontamination.FEATURES, decontamination.RANK)).astype(np.float32)
+    docs = spark.createDataFrame([(t, 1.0) for t in texts], "text string, weight double").repartition(3)
+    parts = docs.mapInArrow(decontamination._products(decontamination.Space(weights, axes)), "block long, sums binary")
+    rows = parts.groupBy("block").applyInArrow(decontamination._added, "block long, sums binary").orderBy("block").collect()
+    want = np.zeros(axes.shape)
+    for hashes in decontamination._item_words(texts[:5]):
+        for start in range(0, len(hashes), 32):
+            words = hashes[start:start + 64]
+            row = np.bincount(decontamination._slots(words) % decontamination.FEATURES, minlength=decontamination.FEATURES)
+            want += 300 * np.outer(row, row @ axes) / len(words)
+    assert np.concatenate([np.frombuffer(r.sums) for r in rows]).reshape(want.shape) == pytest.approx(want, abs=0.05)
+
+
 def test_page_languages(spark, data_root):
     docs = spark.read.parquet(data_root("sf0.01") + "/documents.parquet")
     model = text_model(docs.where("doc_id % 2 = 0"))
