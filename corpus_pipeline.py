@@ -41,8 +41,8 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Bring the sources to their target weights; a document taken several times is repeated."""
-    return mixed_documents(docs).withColumn("n_chars", F.char_length("text").cast("long")).select(*docs.columns)
+    """Bring the sources to their target weights; a document taken several times is repeated, and none is cut."""
+    return mixed_documents(docs, whole_documents=True).withColumn("n_chars", F.char_length("text").cast("long")).select(*docs.columns)
 
 
 def shard(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

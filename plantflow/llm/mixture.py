@@ -69,7 +69,7 @@ def _thresholds(sizes: DataFrame, targets: DataFrame) -> DataFrame:
 
 
 def mixture(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, most_repeats: int = MOST_REPEATS,
-            seed: int = 1) -> DataFrame:
+            seed: int = 1, whole_documents: bool = False) -> DataFrame:
     """Decide how many words of each document ``(doc_id, text, source)`` a mix takes.
 
     Sources in code-point order, null last, weigh ``weights`` in turn and share
@@ -79,7 +79,8 @@ def mixture(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, most_repeats: i
     (the document's words in the mix, repeats counted) in place of columns of
     those names.  The document on a source's threshold is taken in part, so the
     budget is met to the word; documents with one hash, such as repeated rows,
-    share that part by size.  Null, empty and blank texts have size 0.
+    share that part by size.  With ``whole_documents`` they are taken whole or
+    not at all, whichever comes nearer to the budget.  Null, empty and blank texts have size 0.
     """
     kept = [c for c in docs.columns if c.lower() not in ("size", "source_size", "target", "taken")]
     size = F.coalesce(F.regexp_count(F.col("text").cast("string"), F.lit(WORD)), F.lit(0)).cast("long")
@@ -89,9 +90,12 @@ def mixture(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, most_repeats: i
     sizes = stored(measured.select("source", "size", "hash"), "sizes")
     limits = _thresholds(sizes, _targets(sizes.groupBy("source").agg(F.sum("size").alias("source_size")),
                                          weights, most_repeats))
+    on_edge = F.floor(F.col("size") * F.col("left") / F.greatest("edge_size", F.lit(1)))
+    if whole_documents:
+        on_edge = F.when(2 * F.col("left") >= F.col("edge_size"), F.col("size")).otherwise(0)
     part = (F.when(F.col("hash") < F.col("edge"), F.col("size"))
             .when(F.col("hash") > F.col("edge"), F.lit(0))
-            .otherwise(F.floor(F.col("size") * F.col("left") / F.greatest("edge_size", F.lit(1)))))
+            .otherwise(on_edge))
     return (measured.alias("d").join(limits.alias("s"), F.col("d.source").eqNullSafe(F.col("s.source")))
             .select("record.*", "size", "source_size", "target",
                     (F.col("whole") * F.col("size") + part).cast("long").alias("taken")))

@@ -161,6 +161,17 @@ def test_mixture_meets_its_targets(odd_docs):
     assert +mixed == +taken
 
 
+def test_mixture_of_whole_documents(spark):
+    rows = [(i, " ".join([f"w{i}"] * (20 + i % 7)), "ab"[i % 2]) for i in range(40)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    target = {r.source: r.target for r in mixture(docs).collect()}
+    mixed, texts = Counter(), {text for _, text, _ in rows}
+    for r in mixed_documents(docs, whole_documents=True).collect():
+        assert r.text in texts
+        mixed[r.source] += len(r.text.split())
+    assert all(abs(mixed[s] - target[s]) <= 14 for s in target)
+
+
 def test_mixture_of_sources_that_almost_match_their_weights(spark):
     rows = [(i, " ".join(["w"] * n), s) for i, (n, s) in enumerate([(13, "a"), (13, "a"), (5, "b"), (5, "b")])]
     # 36 words by 5 to 2 are 25.71 for the first source, which has 26.
