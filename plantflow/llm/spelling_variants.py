@@ -2,9 +2,9 @@
 
 A word's letters, each with its count so far (``e1 e2 t1``), are a binary vector.
 One inserted, deleted or replaced letter changes at most two of its places.  The
-places are dealt into four parts; of any two such vectors at least two parts agree,
-so the six pairs of parts are exact signatures that variants share.  One edit also
-leaves the first three or the last four letters of a word alone, which joins the
+places are dealt into three parts, so at least one part is the same in any two
+variants: its letters are an exact signature.  One edit also lies among the first
+three letters, the last three or between them, and what it leaves alone joins the
 signature.  An equi-join finds the candidates, and the edit distance decides.
 """
 
@@ -14,6 +14,7 @@ from collections import Counter
 from collections.abc import Iterator
 from itertools import combinations
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -25,8 +26,8 @@ LEAST_LETTERS = 7
 LEAST_COUNT = 2
 # How many times more often than a variant its usual form occurs.
 FORM_FACTOR = 10
-PARTS = 4
-FIRST_LETTERS, LAST_LETTERS = 3, 4
+PARTS = 3
+END_LETTERS = 3
 # Letters from the most to the least common, to deal them evenly into the parts.
 COMMON_LETTERS = "etaoinsrhldcumfpgwybvkxjqz"
 # Words that a task counts before it hands them on.
@@ -75,27 +76,44 @@ def signatures(word: str) -> list[str]:
         place = COMMON_LETTERS.find(letter)
         for seen in range(count):
             parts[((place if place >= 0 else ord(letter)) + seen) % PARTS] += letter
-    ends = word[:FIRST_LETTERS], word[-LAST_LETTERS:]
-    return [f"{i}{j}{parts[i]} {parts[j]} {side}{end}" for i, j in combinations(range(PARTS), 2) for side, end in enumerate(ends)]
+    # The longer of two variants has as many letters as the word or one more.
+    intact = [len(word) - END_LETTERS, len(word) + 1 - END_LETTERS]
+    ends = [word[:END_LETTERS] + "." + word[-END_LETTERS:], *(word[:n] + "." for n in intact), *("." + word[-n:] for n in intact)]
+    return [f"{i}{part} {end}" for i, part in enumerate(parts) for end in ends]
+
+
+def _odd_letters(word: str) -> int:
+    """One bit for every letter that occurs an odd number of times; an edit changes at most two."""
+    bits = 0
+    for letter in word:
+        bits ^= 1 << ord(letter) % 63
+    return bits
 
 
 def _signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         words = batch["word"].to_pylist()
         found = [signatures(word) for word in words]
-        rows = pa.array([row for row, of_word in enumerate(found) for _ in of_word], pa.int64())
+        rows = np.repeat(np.arange(len(words)), list(map(len, found)))
         yield pa.RecordBatch.from_arrays(
-            [pa.array([s for of_word in found for s in of_word], pa.string()), batch["word"].take(rows), batch["n"].take(rows)],
-            ["signature", "word", "n"])
+            [pa.array([s for of_word in found for s in of_word], pa.string()), batch["word"].take(pa.array(rows)),
+             batch["n"].take(pa.array(rows)), pa.array(np.array(list(map(_odd_letters, words)), np.int64)[rows])],
+            ["signature", "word", "n", "letters"])
 
 
 def near_words(words: DataFrame) -> DataFrame:
     """``word, other, other_n`` for all words of ``words (word, n)`` that one
     inserted, deleted or replaced letter turns into each other; both directions."""
-    signed = words.mapInArrow(_signed, "signature string, word string, n long").select(F.xxhash64("signature").alias("key"), "word", "n")
-    other = signed.select("key", F.col("word").alias("other"), F.col("n").alias("other_n"))
-    pairs = signed.join(other, "key").where("word < other AND levenshtein(word, other, 1) = 1").drop("key").distinct()
-    return pairs.select("word", "other", "other_n").union(pairs.select("other", "word", "n"))
+    signed = (words.mapInArrow(_signed, "signature string, word string, n long, letters long")
+              .select(F.xxhash64("signature").alias("key"), "word", "n", "letters"))
+    other = signed.select("key", F.col("word").alias("other"), F.col("n").alias("other_n"), F.col("letters").alias("other_letters"))
+    # The planner knows the size of the words, not that of their many signatures.
+    pairs = (signed.hint("merge").join(other, "key")
+             .where("word < other AND bit_count(letters ^ other_letters) <= 2 AND levenshtein(word, other, 1) = 1")
+             .select("word", "n", "other", "other_n").distinct())
+    return pairs.select(F.explode(F.array(F.struct("word", "other", "other_n"),
+                                          F.struct(F.col("other").alias("word"), F.col("word").alias("other"), F.col("n").alias("other_n"))))
+                        .alias("pair")).select("pair.*")
 
 
 def _roots(forms: DataFrame) -> DataFrame:
