@@ -36,8 +36,11 @@ VERY_FREQUENT = 64
 ADDED_ROWS = 64
 _PLACES = random_words(31, 3) | np.uint64(1)
 _LEVELS = random_words(32, 64)
-# Reorders ids, so that the smallest one becomes another.
-_OTHER_ORDER = 0x2A5A5A5A5A5A5A5A
+# Ratio of the set sizes that a band spans, and bands between a set and the largest similar one.
+BAND = 1.04
+BANDS = 6
+# Tokens that two similar sets share at least.
+_COMMON = f"(({SIMILAR_PERCENT} * ({{}} + {{}}) + {SIMILAR_PERCENT + 99}) DIV {SIMILAR_PERCENT + 100})"
 
 
 def _slots(tokens: np.ndarray) -> np.ndarray:
@@ -75,20 +78,24 @@ def token_frequencies(docs: DataFrame) -> np.ndarray:
     return counts.ravel()
 
 
-def signatures(tokens: np.ndarray, counts: np.ndarray, limits: tuple[float, float]) -> np.ndarray:
-    """Signatures of a set of sorted distinct tokens.  Sets of similar size count
-    as one level and use the same groups of frequent tokens."""
+def signatures(tokens: np.ndarray, counts: np.ndarray, limits: tuple[float, float]) -> tuple[np.ndarray, np.ndarray, int]:
+    """Signatures of a set of sorted distinct tokens, the need of each, and the number of rare tokens.
+
+    The need is the number of tokens, plus one, that may be missing from another set
+    before the prefix up to this signature can be without a common one.  Sets
+    of similar size count as one level and use the same groups of frequent tokens.
+    """
     size = len(tokens)
     if not size:
-        return tokens
-    spare = size - -(-SIMILAR_PERCENT * size // 100)
+        return tokens, np.zeros(0, np.int32), 0
+    least = -(-SIMILAR_PERCENT * size // 100)
     slots = counts[_slots(tokens)]
     order = np.lexsort((tokens, slots))
     tokens, slots = tokens[order], slots[order]
     taken = 1 + (slots > limits[0]).astype(np.int64) + (slots > limits[1])
     # Equal sets meet in this one, however few tokens they have.
-    found = [mix(tokens.sum(keepdims=True, dtype=np.uint64) ^ _LEVELS[:1])]
-    for level in {size.bit_length(), (-(-SIMILAR_PERCENT * size // 100)).bit_length()}:
+    found, needs = [mix(tokens.sum(keepdims=True, dtype=np.uint64) ^ _LEVELS[:1])], [np.ones(1, np.int64)]
+    for level in {size.bit_length(), least.bit_length()}:
         groups = tokens % np.uint64(max(1, (1 << level) // 32))
         useful = taken == 1
         for k in (2, 3):
@@ -98,17 +105,25 @@ def signatures(tokens: np.ndarray, counts: np.ndarray, limits: tuple[float, floa
             of_group = groups[by_group]
             rank = np.arange(len(at)) - np.searchsorted(of_group, of_group)
             useful[by_group[rank >= k - 1]] = True
-        end = int(np.searchsorted(np.cumsum(useful), spare + 1)) + 1
-        prefix, kinds = tokens[:end], taken[:end]
-        found.append(mix(prefix[kinds == 1] ^ _LEVELS[level]))
+        need = np.cumsum(useful)
+        end = int(np.searchsorted(need, size - least + 1)) + 1
+        alone = np.flatnonzero(taken[:end] == 1)
+        found.append(mix(tokens[alone] ^ _LEVELS[level]))
+        needs.append(need[alone])
         for k in (2, 3):
+            at = np.flatnonzero(taken[:end] == k)
             members: dict[int, list[int]] = {}
-            for group, token in zip(groups[:end][kinds == k].tolist(), prefix[kinds == k].tolist()):
-                members.setdefault(group, []).append(token)
+            for group, place in zip(groups[at].tolist(), at.tolist()):
+                members.setdefault(group, []).append(place)
             chosen = [c for group in members.values() for c in combinations(group, k)]
             if chosen:
-                found.append(mix((np.array(chosen, np.uint64) * _PLACES[:k]).sum(axis=1, dtype=np.uint64) ^ _LEVELS[level]))
-    return np.unique(np.concatenate(found))
+                places = np.array(chosen)
+                found.append(mix((tokens[places] * _PLACES[:k]).sum(axis=1, dtype=np.uint64) ^ _LEVELS[level]))
+                needs.append(need[places[:, -1]])
+    return np.concatenate(found), np.concatenate(needs), int((taken == 1).sum())
+
+
+_SIGNED = "doc_id long, size long, unusual long, signatures array<struct<signature: long, need: int>>"
 
 
 def _signed(counts):
@@ -119,11 +134,13 @@ def _signed(counts):
         for batch in batches:
             for part in text_slices(batch["text"]):
                 sets = shingle_sets(part)
-                found = [signatures(tokens, slots, limits) for tokens in sets]
+                found, needs, unusual = zip(*(signatures(tokens, slots, limits) for tokens in sets))
                 ends = np.cumsum([0, *map(len, found)]).astype(np.int32)
+                pairs = pa.StructArray.from_arrays([pa.array(np.concatenate(found).view(np.int64)),
+                                                    pa.array(np.concatenate(needs).astype(np.int32))], ["signature", "need"])
                 yield pa.RecordBatch.from_arrays([
                     batch["doc_id"].slice(part.first, len(sets)), pa.array(list(map(len, sets)), pa.int64()),
-                    pa.ListArray.from_arrays(ends, np.concatenate(found).view(np.int64))], ["doc_id", "n_shingles", "signatures"])
+                    pa.array(unusual, pa.int64()), pa.ListArray.from_arrays(ends, pairs)], ["doc_id", "size", "unusual", "signatures"])
     return sign
 
 
@@ -155,6 +172,27 @@ def _compare(docs: DataFrame, pairs: DataFrame) -> DataFrame:
         F.max(F.expr(f"100 * common >= {SIMILAR_PERCENT} * either")).alias("similar")), "compared")
 
 
+def _unlinked_pairs(rows: DataFrame) -> DataFrame:
+    """``a, b`` for the documents of a signature that are in different groups and may be similar.
+
+    Sets of about the same size must share more tokens than a small and a large
+    one, so they need a signature earlier in the prefix.  Rows are joined by the
+    size bands of both documents, and only where the signature is early enough.
+    """
+    rows = rows.withColumn("band", F.floor(F.log("size") / F.log(F.lit(BAND))))
+    enough = f"need <= size + 1 - {_COMMON.format('size', 'CAST(power({}, {}) AS long) - 1')}"
+    smaller = rows.withColumn("larger_band", F.explode(F.expr(f"sequence(band, band + {BANDS})"))).where(enough.format(BAND, "larger_band"))
+    larger = rows.withColumn("smaller_band", F.explode(F.expr(f"sequence(band - {BANDS}, band)"))).where(enough.format(BAND, "smaller_band"))
+    larger = larger.select("signature", F.col("smaller_band").alias("band"), F.col("band").alias("larger_band"),
+                           *(F.col(c).alias(f"other_{c}") for c in ("doc_id", "component", "distance", "size", "need")))
+    common = _COMMON.format("size", "other_size")
+    return (smaller.hint("merge").join(larger, ["signature", "band", "larger_band"])
+            .where(f"component <> other_component AND (doc_id < other_doc_id OR band < larger_band) "
+                   f"AND need <= size + 1 - {common} AND other_need <= other_size + 1 - {common} "
+                   f"AND abs(distance - other_distance) <= {1 - SIMILAR_PERCENT / 100 + 1e-9}")
+            .select(F.least("doc_id", "other_doc_id").alias("a"), F.greatest("doc_id", "other_doc_id").alias("b")).distinct())
+
+
 def similar_documents(docs: DataFrame) -> DataFrame:
     """Group the documents ``(doc_id, text)`` whose sets of five-word shingles have a
     Jaccard similarity of 0.8 or more, directly or through others.
@@ -162,45 +200,42 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     Returns ``doc_id, n_shingles, component_id`` with one row per input row;
     ``component_id`` is the smallest doc_id of the group.  Null, empty and blank
     texts have no shingles and stay alone, and a row without doc_id has no
-    component.  Rows that repeat a doc_id count as one document with several
-    texts.  Other columns are ignored.
+    component.  Repeated rows count once, and a doc_id with several texts is one
+    document.  Other columns are ignored.
 
-    All documents of a signature are compared with three of them first.  Pairs
-    that this leaves in different groups are compared one by one, unless their
-    distances to a common document show that they are too far apart.
+    All documents of a signature are first compared with the one that has the
+    fewest rare tokens and with two others.  Pairs that this leaves in different
+    groups are compared one by one, unless sizes or distances rule them out.
     """
     spark = docs.sparkSession
     ship_package(spark)
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     counts = spark.sparkContext.broadcast(token_frequencies(docs))
-    signed = stored(docs.mapInArrow(_signed(counts), "doc_id long, n_shingles long, signatures array<long>"), "signed_documents")
-    rows = signed.where("doc_id IS NOT NULL").select("doc_id", F.explode("signatures").alias("signature"))
-    shared = (rows.groupBy("signature")
-              .agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"),
-                   F.min(F.col("doc_id").bitwiseXOR(F.lit(_OTHER_ORDER))).alias("third"), F.count("*").alias("size"))
-              .where("first < last").withColumn("third", F.col("third").bitwiseXOR(F.lit(_OTHER_ORDER))))
+    signed = stored(docs.mapInArrow(_signed(counts), _SIGNED), "signed_documents")
+    rows = signed.where("doc_id IS NOT NULL").select("doc_id", "size", "unusual", F.inline("signatures"))
+    shared = (rows.groupBy("signature").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"), F.count("*").alias("members"))
+              .where("first < last"))
     members = stored(rows.join(shared, "signature"), "signature_members")
-    pairs = (members.select("doc_id", F.explode(F.array("first", "last", "third")).alias("other")).where("doc_id <> other")
+    usual = members.groupBy("signature").agg(F.min(F.struct("unusual", "doc_id"))["doc_id"].alias("usual"))
+    members = stored(members.join(usual, "signature"), "signature_members")
+    pairs = (members.select("doc_id", F.explode(F.array("usual", "first", "last")).alias("other")).where("doc_id <> other")
              .select(F.least("doc_id", "other").alias("a"), F.greatest("doc_id", "other").alias("b")).distinct())
     compared = _compare(docs, pairs)
     links = compared.where("similar").select("a", "b")
     groups = stored(connected_components(links), "document_groups")
-    distances = compared.select(F.col("a").alias("first"), F.col("b").alias("doc_id"), "distance")
-    grouped = (members.where("size > 3").join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left")
+    grouped = (members.where("members > 3").join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left")
                .withColumn("component", F.coalesce("component", "doc_id")))
     several = grouped.groupBy("signature").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    unlinked = stored(grouped.join(several, "signature", "left_semi").join(distances, ["first", "doc_id"], "left")
-                      .select("signature", "doc_id", "component", F.coalesce("distance", F.lit(0.0)).alias("distance")), "unlinked")
-    if not unlinked.isEmpty():
-        other = unlinked.select("signature", *(F.col(c).alias(f"other_{c}") for c in ("doc_id", "component", "distance")))
-        most = 1 - SIMILAR_PERCENT / 100 + 1e-9
-        rest = (unlinked.hint("merge").join(other, "signature")
-                .where(f"doc_id < other_doc_id AND component <> other_component AND abs(distance - other_distance) <= {most}")
-                .select(F.col("doc_id").alias("a"), F.col("other_doc_id").alias("b")).distinct()
-                .join(compared, ["a", "b"], "left_anti"))
+    distances = compared.select("a", "b", "distance")
+    unlinked = (grouped.join(several, "signature", "left_semi")
+                .withColumn("a", F.least("doc_id", "usual")).withColumn("b", F.greatest("doc_id", "usual"))
+                .join(distances, ["a", "b"], "left").withColumn("distance", F.coalesce("distance", F.lit(0.0)))
+                .select("signature", "doc_id", "component", "distance", "size", "need"))
+    rest = stored(_unlinked_pairs(stored(unlinked, "unlinked")).join(compared, ["a", "b"], "left_anti"), "unlinked_pairs")
+    if not rest.isEmpty():
         groups = connected_components(links.union(_compare(docs, rest).where("similar").select("a", "b")))
     return (signed.join(groups, signed.doc_id == groups.node, "left")
-            .select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id")))
+            .select("doc_id", F.col("size").alias("n_shingles"), F.coalesce("component", "doc_id").alias("component_id")))
 
 
 def document_classes(spark: SparkSession, root: str) -> DataFrame:
