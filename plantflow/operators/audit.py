@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from plantflow.functions.parsing import coerce_number, parse_day
+from plantflow.functions.parsing import coerce_number, parse_day, strip_blanks
 from plantflow.operators import sheets as S
 
 
@@ -106,3 +106,41 @@ def audit_min_span(rows: DataFrame, threshold: float, by=("plant_id",)) -> DataF
             .agg(F.min("day").alias("first_day"), F.max("day").alias("last_day"))
             .withColumn("months", F.months_between("last_day", "first_day", False))
             .withColumn("enough", F.col("months") >= F.lit(float(threshold))))
+
+
+def lost_values(cells: DataFrame, column_map: DataFrame, rows: DataFrame) -> DataFrame:
+    """Cells of mapped columns, on dated rows, whose text is not a number:
+    file_id, plant_id, sheet, row_ord, target and text.  A cell that two targets
+    read is listed for each.  ``rows`` are the uploads' :func:`~plantflow.operators.sheets.data_rows`."""
+    mapping = S.mapping_by_sheet(column_map).select(F.col("map_sheet").alias("sheet"), F.col("source").alias("name"), "target")
+    dated = rows.where("day IS NOT NULL").select("file_id", "sheet", "row_ord")
+    text = F.col("value")
+    return (S.named_data_cells(cells).where(F.col("position") >= 1)
+            .where((strip_blanks(text) != "") & coerce_number(text).isNull())
+            .join(mapping, ["sheet", "name"]).join(dated, ["file_id", "sheet", "row_ord"], "left_semi")
+            .select("file_id", "plant_id", "sheet", "row_ord", "target", text.alias("text")))
+
+
+def upload_report(cells: DataFrame, column_map: DataFrame, rows: DataFrame, quarantine: DataFrame) -> DataFrame:
+    """One row per uploaded file: what arrived, what other rows replaced and what was lost.
+
+    ``rows`` are the uploads' data rows and ``quarantine`` holds what was set aside
+    (a null target marks a whole row), so the report counts what the quarantine
+    holds.
+    """
+    chosen = S.dedup_first_row(rows).groupBy("file_id").agg(F.count("*").alias("chosen"))
+    catalog = S.column_catalog(cells)
+    counts = {
+        "missing_sources": audit_missing_columns(catalog, column_map),
+        "empty_targets": audit_all_null(cells, column_map),
+        "lost_values": quarantine.where("target IS NOT NULL"),
+        "undated_rows": quarantine.where("target IS NULL"),
+        "data_rows": rows,
+    }
+    report = cells.groupBy("file_id").agg(F.first("plant_id").alias("plant_id")).join(chosen, "file_id", "left")
+    for name, found in counts.items():
+        report = report.join(found.groupBy("file_id").agg(F.count("*").alias(name)), "file_id", "left")
+    report = report.na.fill(0, ["chosen", *counts])
+    return report.select("file_id", "plant_id", "data_rows", "undated_rows",
+                         F.expr("data_rows - undated_rows - chosen").alias("replaced_rows"),
+                         "missing_sources", "empty_targets", "lost_values")

@@ -68,16 +68,18 @@ def model_candidates(candidates: DataFrame, columns: list[str]) -> DataFrame:
     return first
 
 
-def class_labels(rows: DataFrame, targets: list[str], bins: int) -> DataFrame:
+def class_labels(rows: DataFrame, targets: list[str], bins: int, learnt_from: DataFrame | None = None) -> DataFrame:
     """(plant_id, day, target, class) of every target on the rows.
 
     The regime target uses the fixed COD regime rule; any other target uses
-    its equal-width range label per plant.
+    its equal-width range label per plant, with the ranges of ``learnt_from``
+    (by default of the rows themselves).
     """
     measured = [t for t in targets if t != REGIME_TARGET and t in rows.columns]
     parts = []
     if measured:
-        long = PR.discretize(PR.to_long(rows, measured), bins)
+        edges = None if learnt_from is None else PR.bin_edges(PR.to_long(learnt_from, measured), bins)
+        long = PR.discretize(PR.to_long(rows, measured), bins, edges=edges)
         parts.append(long.select("plant_id", "day", F.col("variable").alias("target"),
                                  F.col("label").alias("class")))
     if REGIME_TARGET in targets:

@@ -245,9 +245,10 @@ def bin_of(value: Column, lo: Column, width: Column, bins: int) -> Column:
             .otherwise(F.least(F.greatest(raw, F.lit(1)), F.lit(bins)).cast("int")))
 
 
-def discretize(long: DataFrame, bins: int, by=("plant_id", "variable")) -> DataFrame:
-    """Adds ``bin`` and ``label``: equal-width ranges per plant and variable."""
-    edges = bin_edges(long, bins, by)
+def discretize(long: DataFrame, bins: int, by=("plant_id", "variable"), edges: DataFrame | None = None) -> DataFrame:
+    """Adds ``bin`` and ``label``: equal-width ranges per plant and variable,
+    or the given ``edges`` of :func:`bin_edges`."""
+    edges = bin_edges(long, bins, by) if edges is None else edges
     joined = long.join(edges, list(by), "left")
     b = bin_of(F.col("value"), F.col("lo"), F.col("width"), bins)
     return (joined.withColumn("bin", b)

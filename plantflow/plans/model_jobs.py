@@ -12,10 +12,11 @@ from __future__ import annotations
 
 import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plantflow import defaults
+from plantflow.functions.labels import label_ordinal
 from plantflow.operators import models as M
 from plantflow.operators import profile as PR
 from plantflow.operators import scenarios as SC
@@ -37,10 +38,11 @@ class ModelInputs:
 
     def __init__(self, spark: SparkSession, root: str, period: str = defaults.PERIOD,
                  as_of: datetime.date = defaults.AS_OF, targets=None,
-                 bins: int = defaults.BINS, k: int = defaults.TOP_K):
+                 bins: int = defaults.BINS, k: int = defaults.TOP_K, rows: DataFrame | None = None):
+        """``rows``: part of the period's analysis rows, to learn from these alone."""
         self.spark, self.root, self.bins, self.k = spark, root, bins, k
         self._classes = None
-        self.rows = materialize(D.period_rows(spark, root, period, as_of))
+        self.rows = rows if rows is not None else materialize(D.period_rows(spark, root, period, as_of))
         columns = [c for c in self.rows.columns if c not in ("plant_id", "day", "station_id")]
         self.candidates = candidate_predictors(spark, root)
         registered = [r["target"] for r in self.candidates.select("target").collect()]
@@ -50,12 +52,19 @@ class ModelInputs:
             self.candidates.filter(F.col("target").isin(*self.targets)), columns)
         self.variables = sorted({r["candidate"] for r in self.pairs.select("candidate").collect()})
 
-    def row_values(self) -> DataFrame:
+    def row_values(self, rows: DataFrame | None = None) -> DataFrame:
         """(plant_id, day, x): every candidate's value per row, as a map."""
+        rows = self.rows if rows is None else rows
+        return rows.select("plant_id", "day", self._named(F.col).alias("x"))
+
+    def means(self) -> DataFrame:
+        """(plant_id, means): every candidate's mean over the rows, as a map."""
+        return self.rows.groupBy("plant_id").agg(self._named(F.avg).alias("means"))
+
+    def _named(self, value) -> Column:
         names = self.variables
-        x = F.map_from_arrays(F.array(*[F.lit(n) for n in names]),
-                              F.array(*[F.col(n).cast("double") for n in names]))
-        return self.rows.select("plant_id", "day", x.alias("x"))
+        return F.map_from_arrays(F.array(*[F.lit(n) for n in names]).cast("array<string>"),
+                                 F.array(*[value(n).cast("double") for n in names]).cast("array<double>"))
 
     def classes(self) -> DataFrame:
         """(plant_id, day, target, class) of every row, computed once."""
@@ -137,17 +146,23 @@ def tree_rules(spark: SparkSession, root: str, period: str = defaults.PERIOD,
         "plant_id", "target", "leaf_id", "condition", "prediction", "counts")
 
 
-def score_rows(leaves: DataFrame, inputs: ModelInputs) -> DataFrame:
-    """Actual and predicted class of every period row under its model;
-    NULL features take the model's training means."""
-    models = leaves.select("plant_id", "target", "predictors", "means").distinct()
-    rows = (inputs.row_values().join(models, "plant_id")
-            .join(inputs.classes(), ["plant_id", "day", "target"], "left"))
+def score_rows(leaves: DataFrame, inputs: ModelInputs, rows: DataFrame | None = None,
+               classes: DataFrame | None = None) -> DataFrame:
+    """Actual and predicted class of every analysis row under its model.
+
+    A NULL predictor takes the plant's mean over the rows of ``inputs``, as in
+    :func:`rule_table_scores`.  ``rows`` and their ``classes`` default to those of
+    ``inputs``.
+    """
+    models = leaves.select("plant_id", "target", "predictors").distinct()
+    classes = inputs.classes() if classes is None else classes
+    rows = (inputs.row_values(rows).join(models, "plant_id").join(inputs.means(), "plant_id", "left")
+            .join(classes, ["plant_id", "day", "target"], "left"))
     raw = F.transform("predictors", lambda p: F.try_element_at(F.col("x"), p))
-    imputed = F.zip_with(raw, "means", lambda v, m: F.coalesce(v, m))
-    rows = (rows.withColumn("values", raw)
-            .withColumn("x", F.map_from_arrays("predictors", imputed))
-            .select("plant_id", "target", "day", F.col("class").alias("actual"), "values", "x"))
+    filled = F.transform("predictors", lambda p: F.coalesce(F.try_element_at(F.col("x"), p),
+                                                            F.try_element_at(F.col("means"), p)))
+    rows = rows.select("plant_id", "target", "day", F.col("class").alias("actual"), raw.alias("values"),
+                       F.map_from_arrays("predictors", filled).alias("x"))
     scored = TR.match_leaves(rows, leaves.select("plant_id", "target", "conds", "prediction"))
     return scored.select("plant_id", "target", "day", "actual",
                          F.col("prediction").alias("predicted"),
@@ -162,6 +177,35 @@ def score_history(spark: SparkSession, root: str, period: str = defaults.PERIOD,
     return score_rows(load_leaves(spark, path), inputs)
 
 
+def backtest(leaves: DataFrame, inputs: ModelInputs, later: DataFrame) -> DataFrame:
+    """How well models that learnt from the rows of ``inputs`` predict the ``later`` rows.
+
+    Later values are put into the ranges of the earlier ones, those outside into the
+    nearest.  One row per model with classified later rows: ``n_train``, ``n_test``,
+    ``accuracy``, and ``baseline``, the share that the most common earlier class
+    (ties to the lowest label) would get right.
+    """
+    classes = M.class_labels(later, inputs.targets, inputs.bins, learnt_from=inputs.rows)
+    scored = score_rows(leaves, inputs, later, classes).where("actual IS NOT NULL")
+    earlier = inputs.classes().where("class IS NOT NULL").groupBy("plant_id", "target", "class").agg(F.count("*").alias("n"))
+    usual = earlier.groupBy("plant_id", "target").agg(
+        F.sum("n").alias("n_train"), F.max_by("class", F.struct("n", -label_ordinal(F.col("class")))).alias("usual"))
+    return (scored.join(usual, ["plant_id", "target"]).groupBy("plant_id", "target")
+            .agg(F.first("n_train").alias("n_train"), F.count("*").alias("n_test"),
+                 F.avg((F.col("predicted") == F.col("actual")).cast("double")).alias("accuracy"),
+                 F.avg((F.col("usual") == F.col("actual")).cast("double")).alias("baseline")))
+
+
+def model_backtest(spark: SparkSession, root: str, period: str = defaults.PERIOD,
+                   as_of: datetime.date = defaults.AS_OF, cut: datetime.date = datetime.date(2022, 12, 31),
+                   targets=("quality_cluster", "eff_bod5_conc", "power_kwh")) -> DataFrame:
+    """Train every plant's models on the days up to ``cut`` and predict the days after it."""
+    rows = materialize(D.period_rows(spark, root, period, as_of))
+    inputs = ModelInputs(spark, root, targets=list(targets), rows=rows.where(F.col("day") <= F.lit(cut)))
+    path, _ = fit_models(spark, root, inputs=inputs)
+    return backtest(load_leaves(spark, path), inputs, rows.where(F.col("day") > F.lit(cut)))
+
+
 def daily_error(spark: SparkSession, root: str, period: str = defaults.PERIOD,
                 as_of: datetime.date = defaults.AS_OF, targets=None) -> DataFrame:
     """Per plant day, actual and predicted class ordinals and their distance."""

@@ -1,5 +1,5 @@
 """End-to-end jobs: the water-quality report of a period, training of all
-registered model targets, and model-result documents.
+registered model targets, and the model store.
 
 Each job writes its tables under one folder and returns a listing of what it
 wrote, so a dashboard (or a person) can read the parts it needs.
@@ -13,7 +13,6 @@ import warnings
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from plantflow import defaults
 from plantflow.operators import clustering as C
@@ -205,56 +204,3 @@ def model_store_drop(spark: SparkSession, root: str, period: str = defaults.PERI
     return (trained.join(models, ["plant_id", "target"], "left").join(left, ["plant_id", "target"], "left")
             .select("plant_id", "target", F.coalesce("gone", F.lit(True)).alias("dropped"),
                     F.coalesce("n", F.lit(0)).cast("long").alias("rows_left")))
-
-
-# Schema of the records of each position of a model-result document.
-RESULT_SCHEMAS = {
-    "rules": T.ArrayType(T.StructType([
-        T.StructField("leaf_id", T.IntegerType()),
-        T.StructField("condition", T.StringType()),
-        T.StructField("prediction", T.StringType())])),
-    "weights": T.ArrayType(T.StructType([
-        T.StructField("Attribute", T.StringType()),
-        T.StructField("Weight", T.DoubleType())])),
-}
-
-
-def result_documents(leaves: DataFrame, selected: DataFrame) -> DataFrame:
-    """One JSON document per model: a list of record lists (rules, then
-    predictor weights), the form model results are served in."""
-    rules = (leaves.groupBy("plant_id", "target")
-             .agg(F.array_sort(F.collect_list(F.struct("leaf_id", "condition", "prediction")))
-                  .alias("rules")))
-    weights = (selected.groupBy("plant_id", "target")
-               .agg(F.array_sort(F.collect_list(F.struct(
-                   F.col("rank"), F.col("predictor").alias("Attribute"),
-                   F.col("weight").alias("Weight")))).alias("w"))
-               .select("plant_id", "target",
-                       F.transform("w", lambda s: F.struct(s["Attribute"].alias("Attribute"),
-                                                           s["Weight"].alias("Weight")))
-                       .alias("weights")))
-    docs = rules.join(weights, ["plant_id", "target"], "left")
-    doc = F.concat(F.lit("["), F.to_json("rules"), F.lit(","),
-                   F.coalesce(F.to_json("weights"), F.lit("[]")), F.lit("]"))
-    return docs.select("plant_id", "target", doc.alias("document"))
-
-
-def flatten_results(documents: DataFrame, schemas=RESULT_SCHEMAS,
-                    keys=("plant_id", "target")) -> dict[str, DataFrame]:
-    """Split each document's record lists into one flat typed table per
-    position: ``get_json_object('$[i]')`` -> ``from_json`` -> ``inline``."""
-    out = {}
-    for i, (name, schema) in enumerate(schemas.items()):
-        part = F.from_json(F.get_json_object("document", f"$[{i}]"), schema)
-        out[name] = documents.select(*keys, F.inline(part))
-    return out
-
-
-def flatten_model_results(spark: SparkSession, root: str, period: str = defaults.PERIOD,
-                          as_of: datetime.date = defaults.AS_OF) -> DataFrame:
-    """Rules table recovered from the models' result documents."""
-    path, _ = MJ.fit_models(spark, root, period, as_of)
-    docs = result_documents(MJ.load_leaves(spark, path),
-                            spark.read.parquet(f"{path}/predictors"))
-    return flatten_results(docs)["rules"]
-

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from plantflow.functions.parsing import coerce_number
 from plantflow.operators import audit as A
 from plantflow.operators import sheets as S
-from plantflow.sources.tables import read_table
+from plantflow.sources.tables import fresh_path, materialize, read_table
 
 
 def _cells(spark: SparkSession, root: str) -> DataFrame:
@@ -78,3 +78,19 @@ def audit_all_null(spark: SparkSession, root: str) -> DataFrame:
     """Mapped columns without a single number in an upload."""
     cells = _cells(spark, root)
     return A.audit_all_null(cells, read_table(spark, root, "column_map"))
+
+
+def upload_report(spark: SparkSession, root: str, quarantine: str | None = None) -> DataFrame:
+    """Intake report of every uploaded file.
+
+    The lost values and the rows without a readable day are written to the table
+    ``quarantine`` (a fresh folder when not given), each with its file, sheet, row,
+    target and text, and the report counts them there.
+    """
+    cells, column_map = _cells(spark, root), read_table(spark, root, "column_map")
+    path = quarantine or fresh_path(spark, "upload_quarantine")
+    rows = materialize(S.data_rows(cells))
+    undated = rows.where("day IS NULL").select("file_id", "plant_id", "sheet", "row_ord", F.lit(None).cast("string").alias("target"),
+                                               F.col("date_text").alias("text"))
+    A.lost_values(cells, column_map, rows).unionByName(undated).write.mode("overwrite").parquet(path)
+    return A.upload_report(cells, column_map, rows, spark.read.parquet(path))

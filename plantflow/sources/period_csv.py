@@ -67,3 +67,38 @@ def read_period_csv(spark: SparkSession, path: str) -> tuple[DataFrame, DataFram
              .select(F.explode(pairs).alias("u"))
              .select("u.variable", "u.unit").distinct())
     return rows, units
+
+
+def _csv_options(io):
+    return io.option("header", True).option("encoding", "ISO-8859-1").option("emptyValue", "").option("nullValue", "")
+
+
+def write_range_csv(df: DataFrame, units: DataFrame, path: str) -> None:
+    """Write ``df`` (plant_id, day, measures...) as one CSV per plant,
+    ``plant_id=<id>/`` under ``path``, in place of the files there.
+
+    The second line holds the plant's own units, from ``units`` (plant_id,
+    variable, unit); a measure without a unit has an empty field.
+    """
+    measures = [c for c in df.columns if c not in ("plant_id", "day")]
+    # A plant has at most one unit per measure, so the map is as long as the table is wide.
+    named = units.where("unit IS NOT NULL").groupBy("plant_id").agg(
+        F.map_from_entries(F.collect_list(F.struct("variable", "unit"))).alias("units"))
+    lines = df.select("plant_id").distinct().join(named, "plant_id", "left").select(
+        "plant_id", F.lit("").alias("day"), *[F.try_element_at("units", F.lit(c)).alias(c) for c in measures])
+    data = df.select("plant_id", F.date_format("day", "yyyy-MM-dd").alias("day"), *[F.col(c).cast("string").alias(c) for c in measures])
+    out = lines.unionByName(data).repartition("plant_id").sortWithinPartitions("plant_id", "day")
+    _csv_options(out.write.mode("overwrite").partitionBy("plant_id")).csv(path)
+
+
+def read_range_csv(spark: SparkSession, path: str, measures: list[str]) -> DataFrame:
+    """Files of :func:`write_range_csv` as ``plant_id, day, variable, value, unit``,
+    one row per plant, day and measure, empty values included."""
+    schema = ", ".join(f"`{c}` string" for c in ("day", *measures))
+    raw = _csv_options(spark.read.schema(f"{schema}, plant_id long")).csv(path)
+    pairs = F.explode(F.array(*[F.struct(F.lit(c).alias("variable"), F.col(c).alias("text")) for c in measures]))
+    long = raw.select("plant_id", "day", pairs.alias("p")).select("plant_id", "day", "p.variable", "p.text")
+    units = long.where("coalesce(day, '') = ''").select("plant_id", "variable", F.col("text").alias("unit"))
+    return (long.where("coalesce(day, '') <> ''").join(units, ["plant_id", "variable"], "left")
+            .select("plant_id", F.to_date("day", "yyyy-MM-dd").alias("day"), "variable",
+                    F.col("text").try_cast("double").alias("value"), "unit"))

@@ -110,21 +110,6 @@ def test_quality_report_writes_every_part(spark, root_small, tmp_path):
     assert labels.count() == scores.count()
 
 
-def test_result_documents_round_trip(spark, root_small, tmp_path):
-    from plantflow.plans import report_jobs
-
-    path, _ = MJ.fit_models(spark, root_small, model_path=str(tmp_path / "models"))
-    leaves = MJ.load_leaves(spark, path)
-    selected = spark.read.parquet(f"{path}/predictors")
-    parts = report_jobs.flatten_results(report_jobs.result_documents(leaves, selected))
-    rules = leaves.select("plant_id", "target", "leaf_id", "condition", "prediction")
-    assert parts["rules"].exceptAll(rules).count() == 0
-    assert rules.exceptAll(parts["rules"]).count() == 0
-    weights = selected.selectExpr("plant_id", "target", "predictor AS Attribute", "weight AS Weight")
-    assert parts["weights"].exceptAll(weights).count() == 0
-    assert weights.exceptAll(parts["weights"]).count() == 0
-
-
 def test_rule_table_scores_like_the_stored_model(spark, root_small, tmp_path):
     from pyspark.sql import functions as F
 
@@ -135,8 +120,8 @@ def test_rule_table_scores_like_the_stored_model(spark, root_small, tmp_path):
         inputs.rows, leaves.select("plant_id", "target", "condition", "prediction", "counts"))
     joined = history.join(rules, ["plant_id", "target", "day"])
     assert joined.count() == history.count()
-    complete = joined.filter(F.forall("predictors", lambda v: v.isNotNull()))
-    assert complete.filter(F.col("predicted") != F.col("prediction")).count() == 0
+    assert joined.filter(F.exists("predictors", lambda v: v.isNull())).count() > 0
+    assert joined.filter(F.col("predicted") != F.col("prediction")).count() == 0
     summary = {(r["plant_id"], r["target"]): r for r in TR.tree_summary(leaves).collect()}
     for r in summary.values():
         assert 0 < r["train_accuracy"] <= 1 and r["depth"] <= 4
