@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plantflow.llm.text_arrays import PUNCTUATION, text_slices, words_of
+from plantflow.llm.text_arrays import PUNCTUATION, Words, random_words, text_slices, words_of
 from plantflow.runtime import ship_package
 from plantflow.sources.tables import read_table
 
@@ -41,10 +41,13 @@ BLOCK_FEATURES = 16
 # Weight of the benchmark's own passages in the fit, which keeps rare words in the space.
 BENCHMARK_WEIGHT = 5.0
 POWER_STEPS = 2
+# Bits of a passage's word signature.
+WORD_BITS = 1024
 # Items that one pass over the documents looks for.
 BLOCK_ITEMS = 20_000
 
 
+_PLACES = random_words(41, 2 * ANSWER_WORDS) | np.uint64(1)
 _LEAKS = "array<struct<item_id:bigint,share:double>>"
 
 
@@ -177,7 +180,7 @@ def common_words(text: np.ndarray, item: np.ndarray) -> int:
 
 
 def _is_leak(text: np.ndarray, item: np.ndarray) -> float | None:
-    if np.isin(item, text).sum() < PARAPHRASED_SHARE * len(item):
+    if sum(map(set(text.tolist()).__contains__, item.tolist())) < PARAPHRASED_SHARE * len(item):
         return None
     share = common_words(text, item) / len(item)
     if share >= COPIED_SHARE:
@@ -230,8 +233,53 @@ def _pieces(items: list[Item], space: Space) -> tuple[np.ndarray, np.ndarray]:
             _latent(_slots(words), np.cumsum([0, *lengths[:-1]]), space))
 
 
-def _finder(space: Space, items: list[Item]):
+def _word_bits(hashes: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """For the words from each start to the next, one bit per word hash."""
+    rows = np.repeat(np.arange(len(starts)), np.diff(np.append(starts, len(hashes))))
+    flags = np.zeros((len(starts), WORD_BITS), dtype=np.uint8)
+    flags[rows, (hashes % np.uint64(WORD_BITS)).astype(np.int64)] = 1
+    return np.packbits(flags, axis=1).view(np.uint64)
+
+
+def _surroundings(bits: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    """Bits of each passage (two steps) with a step before and after it, within its text."""
+    near = bits.copy()
+    for shift in (1, 2):
+        same = np.flatnonzero(rows[shift:] == rows[:-shift])
+        near[same] |= bits[same + shift]
+    same = np.flatnonzero(rows[1:] == rows[:-1])
+    near[same + 1] |= bits[same]
+    return near
+
+
+def _short_items(own: Words, hashes: np.ndarray, items: list[Item]) -> Iterator[tuple[int, int]]:
+    """Row and item number of every short item that a text has word for word.
+    One of fewer than ``ANSWER_WORDS`` words counts only as a whole text."""
+    for length in {len(item.words) for item in items} - {0}:
+        numbers = [i for i, item in enumerate(items) if len(item.words) == length]
+        factors = _PLACES[:length]
+        keys = np.array([(items[i].words * factors).sum(dtype=np.uint64) for i in numbers])
+        starts = np.arange(max(0, len(hashes) - length + 1))
+        rows = np.searchsorted(own.rows, starts, side="right") - 1
+        fits = starts + length <= own.rows[rows + 1]
+        if length < ANSWER_WORDS:
+            fits &= np.diff(own.rows)[rows] == length
+        starts, rows = starts[fits], rows[fits]
+        found = np.zeros(len(starts), np.uint64)
+        for place, factor in enumerate(factors):
+            found += hashes[starts + place] * factor
+        for at in np.flatnonzero(np.isin(found, keys)).tolist():
+            yield from ((int(rows[at]), numbers[k]) for k in np.flatnonzero(keys == found[at]).tolist())
+
+
+def _finder(space: Space, every: list[Item]):
+    short = [item for item in every if len(item.words) < 2 * ANSWER_WORDS]
+    # An item without words can be nowhere; short ones are found word for word.
+    items = [item for item in every if len(item.words) >= 2 * ANSWER_WORDS] or [Item(None, np.zeros(1, np.uint64))]
     owner, targets = _pieces(items, space)
+    pieces = [piece for item in items for piece in np.array_split(item.words, -(-len(item.words) // STEP_WORDS))]
+    piece_bits = _word_bits(np.concatenate(pieces), np.cumsum([0, *map(len, pieces[:-1])]))
+    wanted = PARAPHRASED_SHARE * np.bitwise_count(piece_bits).sum(axis=1)
     sizes = np.linalg.norm(targets, axis=1)
     leak = pa.struct([("item_id", pa.int64()), ("share", pa.float64())])
 
@@ -242,13 +290,16 @@ def _finder(space: Space, items: list[Item]):
                 own = words_of(part, PUNCTUATION)
                 hashes = own.hashes()
                 rows, starts, vectors = _passages(hashes, own.rows, space)
+                near_bits = _surroundings(_word_bits(hashes, starts), rows)
                 leaks: list[dict] = [{} for _ in range(size)]
                 for first in range(0, len(rows), 4096):
                     block = vectors[first:first + 4096]
                     # Against the smaller of both vectors, other words of the passage do not lower the share.
                     least = np.minimum(np.linalg.norm(block, axis=1)[:, None], sizes) * sizes * CANDIDATE_SHARE
                     near = np.argwhere((block @ targets.T >= least) & (least > 0))
-                    for passage, target in near.tolist():
+                    # Most candidates share only common words; the bits miss none of a piece's words.
+                    held = np.bitwise_count(near_bits[first + near[:, 0]] & piece_bits[near[:, 1]]).sum(axis=1)
+                    for passage, target in near[held >= wanted[near[:, 1]]].tolist():
                         row, item = rows[first + passage], items[owner[target]]
                         reach = len(item.words)
                         start = starts[first + passage]
@@ -257,9 +308,11 @@ def _finder(space: Space, items: list[Item]):
                         share = _is_leak(text, item.words)
                         if share:
                             leaks[row][owner[target]] = max(share, leaks[row].get(owner[target], 0))
+                for row, item in _short_items(own, hashes, short):
+                    leaks[row][len(items) + item] = 1.0
                 yield pa.RecordBatch.from_arrays([
                     batch["record"].slice(part.first, size),
-                    pa.array([[{"item_id": items[i].item_id, "share": share} for i, share in sorted(row.items())]
+                    pa.array([[{"item_id": (items + short)[i].item_id, "share": share} for i, share in sorted(row.items())]
                               for row in leaks], pa.list_(leak))], ["record", "leaks"])
     return found
 
@@ -270,8 +323,9 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     Returns the columns of ``docs`` with ``leaks``, an array of ``item_id`` and
     ``share`` (of the item's words that the text has in order), in place of a
     column of that name; it is empty for clean documents.  Null and empty texts
-    are clean.  Items under ``2 * ANSWER_WORDS`` words cannot be told from chance
-    and are not searched for.  Repeated items are each reported.
+    are clean.  Items under ``2 * ANSWER_WORDS`` words are leaks only word for word,
+    and those under ``ANSWER_WORDS`` only as a whole text.  Repeated items are each
+    reported.
     """
     spark = docs.sparkSession
     ship_package(spark)
@@ -284,8 +338,7 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     kind = found.schema["record"].dataType.simpleString()
     for block in range(blocks):
         rows = benchmark.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).collect()
-        items = [Item(row.item_id, words) for row, words in zip(rows, _item_words([row.text for row in rows]))
-                 if len(words) >= 2 * ANSWER_WORDS]
+        items = [Item(row.item_id, words) for row, words in zip(rows, _item_words([row.text for row in rows]))]
         if items:
             found = found.mapInArrow(_finder(space, items), f"record {kind}, leaks {_LEAKS}").select(
                 F.struct("record.record", F.concat("record.leaks", "leaks").alias("leaks")).alias("record"),

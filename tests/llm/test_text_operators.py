@@ -262,6 +262,17 @@ def test_leaks_of_short_and_widely_copied_items(spark):
     assert [leak.item_id for leak in alone[0].leaks] == [10]
 
 
+def test_leaks_of_items_of_a_few_words(spark):
+    texts = {0: "so Alpha, beta gamma delta epsilon it is", 1: "alpha beta gamma delta", 2: "epsilon alpha beta gamma", 3: "Yes!", 4: "yes no",
+             5: None, 6: "", 7: "delta alpha beta gamma delta epsilon"}
+    items = {1: "alpha beta gamma delta epsilon", 2: "yes", 3: "", 4: None, 5: "alpha beta gamma delta epsilon"}
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    benchmark = spark.createDataFrame(list(items.items()), "item_id long, text string")
+    found = {r.doc_id: {leak.item_id for leak in r.leaks} for r in benchmark_leaks(docs, benchmark).collect()}
+    assert found == {i: {0: {1, 5}, 7: {1, 5}, 3: {2}}.get(i, set()) for i in texts}
+    assert benchmark_leaks(docs.limit(0), benchmark).count() == 0
+
+
 def test_latent_product_covers_all_documents(spark):
     rng = np.random.default_rng(4)
     texts = [" ".join(f"w{i}" for i in rng.integers(0, 300, n)) for n in (0, 5, 32, 70, 200)] * 300
