@@ -182,18 +182,18 @@ def pseudonymised(docs: DataFrame, key: str) -> DataFrame:
     """
     pattern = F.lit("|".join(PATTERNS.values()))
     text = F.col("text").cast("string")
-    found = docs.withColumn("text", text).withColumn("__found", F.regexp_extract_all("text", pattern, F.lit(0)))
+    kept = [c for c in docs.columns if c.lower() != "n_private"]
+    found = docs.select(F.struct(*kept).alias("record"), text.alias("text"), F.regexp_extract_all(text, pattern, F.lit(0)).alias("found"))
     between = F.split("text", "|".join(PATTERNS.values()), -1)
     spliced = F.concat(F.array_join(F.zip_with(
-        F.slice(between, F.lit(1), F.size("__found")), F.transform("__found", lambda v: _pseudonym(v, key)),
+        F.slice(between, F.lit(1), F.size("found")), F.transform("found", lambda v: _pseudonym(v, key)),
         lambda plain, changed: F.concat(plain, changed)), ""),
         F.element_at(between, -1))
-    kept = [c for c in docs.columns if c.lower() != "n_private"]
-    return found.select(*(F.when(F.size("__found") > 0, spliced).otherwise(F.col("text")).alias(c) if c == "text"
-                          else F.col(c) for c in kept),
-                        F.coalesce(F.aggregate("__found", F.lit(0), lambda n, v: n + _count(v)), F.lit(0)).alias("n_private"))
+    new = F.when(F.size("found") > 0, spliced).otherwise(F.col("text"))
+    return found.select(*(new.alias(c) if c.lower() == "text" else F.col("record")[c].alias(c) for c in kept),
+                        F.coalesce(F.aggregate("found", F.lit(0), lambda n, v: n + _count(v)), F.lit(0)).alias("n_private"))
 
 
-def private_documents(spark: SparkSession, root: str, key: str = "change me") -> DataFrame:
-    """Every row of ``documents`` with its personal data replaced."""
+def private_documents(spark: SparkSession, root: str, key: str) -> DataFrame:
+    """Every row of ``documents`` with its personal data replaced under the secret ``key``."""
     return pseudonymised(read_table(spark, root, "documents").select("doc_id", "text"), key)

@@ -105,6 +105,9 @@ def _fit_group(prior: float):
     def fitted(group: pa.Table) -> pa.Table:
         group = group.combine_chunks()
         toxic = group["toxic"].to_numpy()
+        if toxic.all():
+            # Without other texts, everything would look toxic.
+            return pa.table({"feature": pa.array([], pa.int64()), "weight": pa.array([], pa.float64())})
         found = []
         for part in text_slices(group["text"].chunk(0)):
             rows, columns = _present(*_features(part))
@@ -128,8 +131,8 @@ def train(docs: DataFrame, labels: DataFrame, prior: float | None = None) -> lis
     ``prior`` of toxic ones.  Training takes at most ``MOST_TOXIC`` confirmed texts and
     ``MODELS * MOST_UNLABELLED`` unlabelled ones, chosen by a hash of their ids.
     ``prior`` defaults to the toxic share of the labelled rows.  Returns
-    ``(features, weights, intercept)`` for each classifier, or nothing when no
-    text is confirmed.
+    ``(features, weights, intercept)`` for each classifier that has unlabelled
+    texts, or nothing when no text is confirmed.
     """
     ship_package(docs.sparkSession)
     if prior is None:
