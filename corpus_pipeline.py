@@ -21,28 +21,46 @@ from plantflow.sources.tables import read_table
 SHARDS = 8
 
 
+# Columns that the stages read; others travel under neutral names, so that no
+# operator takes one for its own.
+READ = ("doc_id", "text", "source")
+
+
+def _neutral(docs: DataFrame) -> DataFrame:
+    return docs.select(*[F.col(f"`{c}`").alias(c if c in READ else f"column_{i}") for i, c in enumerate(docs.columns)])
+
+
+def _like(kept: DataFrame, docs: DataFrame) -> DataFrame:
+    """``kept`` with the columns and names of ``docs``."""
+    return kept.select(*[F.col(c if c in READ else f"column_{i}").alias(c) for i, c in enumerate(docs.columns)])
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents that the toxicity classifiers do not reject."""
     models = train(docs, read_table(spark, sf_dir, "labels"))
-    return toxicity_scores(docs, models).where("predicted = 0").select(*docs.columns)
+    return _like(toxicity_scores(_neutral(docs), models).where("predicted = 0"), docs)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group of near-duplicates: the one with the
-    smallest doc_id.  Documents without an id stay."""
+    smallest doc_id, and one row of it.  Documents without an id stay."""
     dropped = near_duplicates(docs).where("NOT kept").select("doc_id").distinct()
-    return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
+    repeated = stored(docs.where("doc_id IS NOT NULL").groupBy("doc_id").agg(F.count("*").alias("rows")).where("rows > 1").select("doc_id"),
+                      "repeated_ids")
+    kept = docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
+    once = kept.join(repeated, "doc_id", "left_anti").select(*docs.columns)
+    return once.union(kept.join(repeated, "doc_id", "left_semi").select(*docs.columns).dropDuplicates(["doc_id"]))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents without passages of the benchmark."""
-    leaks = benchmark_leaks(docs, read_table(spark, sf_dir, "benchmark"))
-    return leaks.where(F.size("leaks") == 0).select(*docs.columns)
+    leaks = benchmark_leaks(_neutral(docs), read_table(spark, sf_dir, "benchmark"))
+    return _like(leaks.where(F.size("leaks") == 0), docs)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Bring the sources to their target weights; a document taken several times is repeated, and none is cut."""
-    return mixed_documents(docs, whole_documents=True).withColumn("n_chars", F.char_length("text").cast("long")).select(*docs.columns)
+    return _like(mixed_documents(_neutral(docs), whole_documents=True), docs)
 
 
 def shard(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
