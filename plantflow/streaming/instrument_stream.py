@@ -58,10 +58,11 @@ def run_instrument_stream(spark: SparkSession, source: str, plants: DataFrame, b
 
     ``daily`` holds the emitted (closed) plant-day tag statistics plus the
     days still open at the end of the input (see :func:`open_days`);
-    ``late`` is the number of late readings dropped per plant.
+    ``late`` is the number of late readings dropped per plant, without bad rows
+    and with repeated deliveries counted once.
     """
     checkpoint = checkpoint or f"{base}/_checkpoint"
-    known = F.broadcast(plants.select("plant_id").distinct())
+    known = plants.select("plant_id").distinct()
     stream = (spark.readStream.schema(READING_SCHEMA).option("maxFilesPerTrigger", files_per_batch)
               .parquet(source)
               .withColumn("tag", normal_tag(F.col("tag"))))
@@ -84,11 +85,10 @@ def run_instrument_stream(spark: SparkSession, source: str, plants: DataFrame, b
     q1 = (daily.writeStream.outputMode("append").foreachBatch(write_daily)
           .option("checkpointLocation", f"{checkpoint}/daily")
           .trigger(availableNow=True).start())
-    late = stream.filter(~on_time(F.col("read_at"), F.col("received_at")))
+    late = clean.filter(~on_time(F.col("read_at"), F.col("received_at")))
 
     def write_late(batch: DataFrame, batch_id: int) -> None:
-        (batch.groupBy("plant_id").agg(F.count(F.lit(1)).alias("late"))
-         .write.mode("overwrite").parquet(f"{base}/late/batch={batch_id}"))
+        batch.select("plant_id", "reading_id").write.mode("overwrite").parquet(f"{base}/late/batch={batch_id}")
 
     q2 = (late.writeStream.foreachBatch(write_late)
           .option("checkpointLocation", f"{checkpoint}/late")
@@ -98,7 +98,7 @@ def run_instrument_stream(spark: SparkSession, source: str, plants: DataFrame, b
     closed = _read(spark, f"{base}/daily")
     late_rows = _read(spark, f"{base}/late")
     if late_rows is not None:
-        late_rows = late_rows.groupBy("plant_id").agg(F.sum("late").alias("late"))
+        late_rows = late_rows.groupBy("plant_id").agg(F.count_distinct("reading_id").alias("late"))
     still_open = open_days(spark, source, plants)
     if closed is None:
         return still_open, late_rows
@@ -111,7 +111,7 @@ def open_days(spark: SparkSession, source: str, plants: DataFrame) -> DataFrame:
     """Statistics of the days the stream has not closed yet, computed in batch
     from the files read so far with the same rules (clean, on time, each
     reading once).  Closed days computed this way equal the emitted ones."""
-    known = F.broadcast(plants.select("plant_id").distinct())
+    known = plants.select("plant_id").distinct()
     rows = (spark.read.schema(READING_SCHEMA).parquet(source)
             .withColumn("tag", normal_tag(F.col("tag")))
             .join(known, "plant_id", "left_semi")

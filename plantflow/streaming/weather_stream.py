@@ -7,11 +7,13 @@ Files of live observations are read with ``readStream``; each micro-batch
    a batch re-run after a failure lands the same rows once);
 2. orders its rows by arrival (received_at, observed_at, station_id) and
    appends a complete row of day d when d is before ``as_of`` and later than
-   every day already stored for its station, that is the history's last day
-   and every valid day that arrived before it (a running maximum over the
-   batch, per station);
+   every day already stored for its station, that is the station's last day
+   after the earlier batches and every valid day that arrived before it (a
+   running maximum over the batch, per station);
 3. stores the appended rows under ``appended/batch=<id>`` and rewrites the
-   years they touch in the year-partitioned history table.
+   years they touch in the year-partitioned history table;
+4. stores the new last day of the stations under ``last_days/batch=<id>``, so
+   no batch reads more of the history than the years it changes.
 
 Progress lives in the query's checkpoint, and every write is keyed by the
 batch id, so stopping and restarting neither loses nor repeats rows.
@@ -82,24 +84,24 @@ def run_weather_stream(spark: SparkSession, source: str, history: DataFrame, bas
     if _read(spark, f"{base}/history") is None:
         # Batches replace only the years they touch, so the others must be there.
         write_history(history, f"{base}/history", mode="rebuild")
+    if _read(spark, f"{base}/last_days") is None:
+        history.groupBy("station_id").agg(F.max("day").alias("last_day")).write.parquet(f"{base}/last_days/batch=-1")
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{base}/landing/batch={batch_id}")
-        done = _read(spark, f"{base}/appended")
-        stored = history.select("station_id", "day")
-        if done is not None:
-            stored = stored.unionByName(done.filter(F.col("batch") < batch_id)
-                                        .select("station_id", "day"))
-        marks = stored.groupBy("station_id").agg(F.max("day").alias("last_day"))
+        # Days only move on, so the largest of the earlier batches' days is the last one.
+        marks = (spark.read.parquet(f"{base}/last_days").filter(F.col("batch") < batch_id)
+                 .groupBy("station_id").agg(F.max("last_day").alias("last_day")))
         new = materialize(sequential_appends(batch, marks, as_of))
         new.write.mode("overwrite").parquet(f"{base}/appended/batch={batch_id}")
-        years = new.select(F.year("day").alias("y")).distinct()
-        everything = history.unionByName(
-            spark.read.parquet(f"{base}/appended").filter(F.col("batch") <= batch_id)
-            .select("station_id", "day", *W.MEASURES))
-        touched = materialize(everything.join(years, F.year("day") == F.col("y"), "left_semi"))
-        if not touched.isEmpty():
-            write_history(touched, f"{base}/history", mode="refresh")
+        years = [r.y for r in new.select(F.year("day").alias("y")).distinct().collect()]
+        if years:
+            # A replayed batch finds its own rows in the table already.
+            stored = spark.read.parquet(f"{base}/history").filter(F.col("year").isin(years)).select(*new.columns)
+            write_history(materialize(stored.unionByName(new).dropDuplicates(["station_id", "day"])), f"{base}/history", mode="refresh")
+        # Last, so that a batch counts as done only with everything written.
+        (new.groupBy("station_id").agg(F.max("day").alias("last_day"))
+         .write.mode("overwrite").parquet(f"{base}/last_days/batch={batch_id}"))
 
     query = (spark.readStream.schema(LIVE_SCHEMA).option("maxFilesPerTrigger", files_per_batch)
              .parquet(source)
