@@ -4,6 +4,8 @@ confusion matrices and label helpers."""
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -91,21 +93,26 @@ def class_labels(rows: DataFrame, targets: list[str], bins: int, learnt_from: Da
     return out
 
 
-def information_gain(classes: DataFrame, binned: DataFrame, pairs: DataFrame) -> DataFrame:
+def information_gain(days: DataFrame, targets: list[str], candidates: list[str],
+                     pairs: list[tuple[str, str]]) -> DataFrame:
     """Gain in bits of each candidate's bin about the target's class.
 
-    ``classes`` (plant_id, day, target, class), ``binned`` (plant_id, day,
-    variable, bin) and ``pairs`` (target, candidate).  Over rows where class
+    ``days`` has one row per plant and day: plant_id, ``classes`` (in the order
+    of ``targets``) and ``bins`` (in the order of ``candidates``).  ``pairs`` are
+    the (target, candidate) pairs to weigh.  Over rows where class
     and bin are both known, H(class) - H(class | bin), computed as the mutual
     information sum over the (bin, class) counts n:
-    sum n/N * log2(n * N / (n_bin * n_class)).  The counts table holds at most
+    sum n/N * log2(n * N / (n_bin * n_class)).  Each day's pairs are counted
+    where the day lies; only counts are shuffled.  The counts table holds at most
     bins x classes rows per (plant, target, candidate), so the marginals are
     windows over it and one aggregate finishes the sum.
     """
-    c = classes.filter(F.col("class").isNotNull()).join(F.broadcast(pairs), "target")
-    b = binned.filter(F.col("bin").isNotNull()).withColumnRenamed("variable", "candidate")
-    key = ["plant_id", "target", "candidate"]
-    cells = (c.join(b, ["plant_id", "day", "candidate"])
+    places = json.dumps([{"t": targets.index(t), "c": candidates.index(c)} for t, c in pairs])
+    key = ["plant_id", "t", "c"]
+    cells = (days.select("plant_id", "classes", "bins",
+                         F.inline(F.from_json(F.lit(places), "array<struct<t:int,c:int>>")))
+             .select(*key, F.get("classes", F.col("t")).alias("class"), F.get("bins", F.col("c")).alias("bin"))
+             .filter(F.col("class").isNotNull() & F.col("bin").isNotNull())
              .groupBy(*key, "bin", "class")
              .agg(F.count(F.lit(1)).cast("double").alias("n")))
     group = Window.partitionBy(*key)
@@ -116,7 +123,13 @@ def information_gain(classes: DataFrame, binned: DataFrame, pairs: DataFrame) ->
         F.col("n") * F.col("n_all") / (F.col("n_bin") * F.col("n_class")))
     return (cells.select(*key, "n", n_all.alias("n_all"), n_bin.alias("n_bin"),
                          n_class.alias("n_class"))
-            .groupBy(*key).agg(F.sum(term).alias("gain")))
+            .groupBy(*key).agg(F.sum(term).alias("gain"))
+            .select("plant_id", _name_at(targets, "t").alias("target"),
+                    _name_at(candidates, "c").alias("candidate"), "gain"))
+
+
+def _name_at(names: list[str], place: str) -> Column:
+    return F.get(F.array(*[F.lit(n) for n in names]).cast("array<string>"), F.col(place))
 
 
 def top_predictors(gains: DataFrame, k: int) -> DataFrame:

@@ -257,6 +257,22 @@ def discretize(long: DataFrame, bins: int, by=("plant_id", "variable"), edges: D
             .drop("lo", "hi", "width", "labels"))
 
 
+def range_numbers(rows: DataFrame, variables: list[str], bins: int) -> DataFrame:
+    """Adds ``ranges``: per row, the number of the plant's equal-width range of each
+    of ``variables``, in their order.  Equals ``bin`` of :func:`discretize`, but
+    the rows stay wide."""
+    values = [F.col(v).cast("double") for v in variables]
+    ends = rows.groupBy("plant_id").agg(F.array(*[F.min(v) for v in values]).alias("lowest"),
+                                        F.array(*[F.max(v) for v in values]).alias("highest"))
+
+    def number(value, i):
+        lo, hi = F.get("lowest", i), F.get("highest", i)
+        return bin_of(value, lo, (hi - lo) / F.lit(float(bins)), bins)
+
+    return (rows.join(ends, "plant_id")
+            .withColumn("ranges", F.transform(F.array(*values), number)).drop("lowest", "highest"))
+
+
 def range_table(long: DataFrame, bins: int, by=("plant_id", "variable")) -> DataFrame:
     """Per group, the labels of all bins in order joined by ``, ``."""
     return bin_edges(long, bins, by).select(*by, F.array_join("labels", ", ").alias("values"))

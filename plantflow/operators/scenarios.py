@@ -1,10 +1,7 @@
 """What-if scoring and set-point search against stored rule tables.
 
-Both work on tables of requests, not one request at a time.  The search
-enumerates, per model, every combination of one range per predictor (at most
-``bins ** k`` = 625 for 5 ranges and 4 predictors: a bound fixed by the model
-parameters, not by the data), scores each combination once, and then serves
-every distinct request pattern from those scores.
+Both work on tables of requests, not one request at a time, and hold each
+model as one array of leaves (at most 2^depth).
 """
 
 from __future__ import annotations
@@ -55,24 +52,21 @@ def score_scenarios(requests: DataFrame, leaves: DataFrame, bounds: DataFrame) -
     return sims.select("request_id").join(scored, "request_id", "left")
 
 
-def candidate_grid(models: DataFrame, edges: DataFrame, bins: int) -> DataFrame:
-    """Every combination of one range per predictor of each model, as
-    ``bins`` (ranks in predictor order) and ``x`` (range midpoints)."""
-    e = edges.select("plant_id", F.col("variable").alias("name"), "lo", "width")
-    named = (models.select("plant_id", "target", F.posexplode("predictors").alias("pos", "name"))
-             .join(e, ["plant_id", "name"], "left")
-             .groupBy("plant_id", "target")
-             .agg(F.array_sort(F.collect_list(F.struct("pos", "name", "lo", "width"))).alias("p")))
-    n = F.size("p")
-    total = F.pow(F.lit(bins), n).cast("int")
-    combos = named.select("plant_id", "target", "p",
-                          F.explode(F.sequence(F.lit(0), total - 1)).alias("combo"))
-    digits = F.transform(F.sequence(F.lit(0), n - 1), lambda i: (
-        F.floor(F.col("combo") / F.pow(F.lit(bins), n - 1 - i)) % bins + 1).cast("int"))
-    combos = combos.withColumn("bins", F.when(n > 0, digits).otherwise(F.array().cast("array<int>")))
-    mids = F.zip_with("p", "bins", lambda s, b: s["lo"] + (b - F.lit(0.5)) * s["width"])
-    return combos.select("plant_id", "target", "bins",
-                         F.map_from_arrays(F.transform("p", lambda s: s["name"]), mids).alias("x"))
+def leaf_boxes(leaves: DataFrame, edges: DataFrame, bins: int) -> DataFrame:
+    """Adds ``box``: per model predictor, in rank order, the numbers of the ranges
+    whose midpoint passes all of the leaf's conditions on that predictor."""
+    ranges = (edges.groupBy("plant_id")
+              .agg(F.map_from_entries(F.collect_list(F.struct("variable", F.struct("lo", "width"))))
+                   .alias("ranges")))
+
+    def passing(p):
+        tests = F.filter("conds", lambda c: c["attribute"] == p)
+        edge = F.try_element_at(F.col("ranges"), p)
+        return F.filter(F.sequence(F.lit(1), F.lit(bins)), lambda b: F.forall(
+            tests, lambda c: TR.condition_holds(edge["lo"] + (b - F.lit(0.5)) * edge["width"], c)))
+
+    return (leaves.join(ranges, "plant_id", "left")
+            .withColumn("box", F.transform("predictors", passing)).drop("ranges"))
 
 
 def best_settings(requests: DataFrame, leaves: DataFrame, edges: DataFrame,
@@ -82,9 +76,15 @@ def best_settings(requests: DataFrame, leaves: DataFrame, edges: DataFrame,
 
     Ties go to the smallest ranges compared in predictor order.  Reports the
     predicted class of that leaf (which may differ from the wanted one) and
-    its share x 100 rounded to 3 decimals.
+    its share x 100 rounded to 3 decimals.  A request whose pins name a range
+    that does not exist has no result.
+
+    All range combinations that reach one leaf score alike and form a box, so
+    the best combination is the smallest corner of one of the model's boxes.
     """
-    models = model_predictors(leaves)
+    models = (leaf_boxes(leaves, edges, bins).groupBy("plant_id", "target")
+              .agg(F.first("predictors").alias("predictors"),
+                   F.collect_list(F.struct("box", "prediction", "counts")).alias("leaves")))
     opt = (requests.filter((F.col("kind") == "optimise") & F.col("wanted_class").isNotNull())
            .join(models, ["plant_id", "target"]))
 
@@ -94,22 +94,16 @@ def best_settings(requests: DataFrame, leaves: DataFrame, edges: DataFrame,
         label = F.try_element_at(hits, F.lit(-1))["bin"]
         return F.regexp_extract(label, r"^range([0-9]+)", 1).try_cast("int")
 
-    opt = opt.withColumn("pins", F.transform("predictors", pin))
-    opt = opt.withColumn("pin_key", F.concat_ws(",", F.transform(
-        "pins", lambda p: F.coalesce(p.cast("string"), F.lit("*")))))
-    patterns = opt.select("plant_id", "target", "wanted_class", "pin_key", "pins").distinct()
-    grid = candidate_grid(models, edges, bins)
-    rules = leaves.select("plant_id", "target", "conds", "prediction", "counts")
-    scored = (TR.match_leaves(grid, rules)
-              .select("plant_id", "target", "bins", "prediction", "counts"))
-    allowed = F.forall(F.arrays_zip("bins", "pins"),
-                       lambda z: z["pins"].isNull() | (z["bins"] == z["pins"]))
-    matched = (patterns.join(scored, ["plant_id", "target"]).filter(allowed)
-               .withColumn("score", TR.leaf_confidence(F.col("counts"), F.col("wanted_class"))))
-    best = (matched.groupBy("plant_id", "target", "wanted_class", "pin_key")
-            .agg(F.min_by(F.struct("bins", "prediction", "counts"),
-                          F.struct(-F.col("score"), F.col("bins"))).alias("b")))
-    conf = F.round(TR.leaf_confidence(F.col("b.counts"), F.col("b.prediction")) * 100, 3)
-    return (opt.join(best, ["plant_id", "target", "wanted_class", "pin_key"])
-            .select("request_id", F.col("b.bins").alias("bins"),
-                    F.col("b.prediction").alias("predicted"), conf.alias("confidence")))
+    def corner(leaf):
+        # The smallest allowed range of each predictor; NULL where none is left.
+        return F.zip_with(leaf["box"], F.col("pins"), lambda allowed, p: F.when(
+            p.isNull(), F.array_min(allowed)).when(F.array_contains(allowed, p), p))
+
+    scored = F.transform("leaves", lambda leaf: F.struct(
+        (-TR.leaf_confidence(leaf["counts"], F.col("wanted_class"))).alias("rank"),
+        corner(leaf).alias("bins"), leaf["prediction"].alias("predicted"),
+        F.round(TR.leaf_confidence(leaf["counts"], leaf["prediction"]) * 100, 3).alias("confidence")))
+    reachable = F.filter(scored, lambda s: F.forall(s["bins"], lambda b: b.isNotNull()))
+    return (opt.withColumn("pins", F.transform("predictors", pin))
+            .select("request_id", F.inline(F.slice(F.array_sort(reachable), 1, 1)))
+            .select("request_id", "bins", "predicted", "confidence"))

@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plantflow.functions.labels import clean_label
@@ -166,14 +166,23 @@ def leaf_confidence(counts, label) -> F.Column:
     return F.try_divide(hit.cast("double"), total.cast("double"))
 
 
+def condition_holds(value: Column, condition: Column) -> Column:
+    """Whether ``value`` passes a leaf's ``condition``; NULL for a NULL value."""
+    return F.when(condition["op"] == "<=", value <= condition["threshold"]).otherwise(
+        value > condition["threshold"])
+
+
 def match_leaves(rows: DataFrame, leaves: DataFrame, keys=("plant_id", "target")) -> DataFrame:
-    """Rows joined to the one leaf of their model whose conditions all hold.
+    """Rows with the columns of the one leaf of their model whose conditions all hold.
 
     ``rows`` carry the model keys and ``x``, a map from attribute name to the
-    value used for scoring.  The join fans each row out to at most
-    2^depth leaves of its own model before the filter keeps one.
+    value used for scoring.  A model's leaves (at most 2^depth) travel as one
+    array, from which each row picks its own; a row that reaches no leaf is left out.
     """
-    holds = F.forall("conds", lambda c: F.when(
-        c["op"] == "<=", F.try_element_at(F.col("x"), c["attribute"]) <= c["threshold"])
-        .otherwise(F.try_element_at(F.col("x"), c["attribute"]) > c["threshold"]))
-    return rows.join(leaves, list(keys)).filter(holds)
+    model = ["plant_id", "target"]
+    models = leaves.groupBy(*model).agg(
+        F.collect_list(F.struct(*[c for c in leaves.columns if c not in model])).alias("leaves"))
+    reached = F.filter("leaves", lambda leaf: F.forall(leaf["conds"], lambda c: condition_holds(
+        F.try_element_at(F.col("x"), c["attribute"]), c)))
+    return rows.join(models, list(keys)).select(*model, *[c for c in rows.columns if c not in model],
+                                                F.inline(reached))

@@ -42,15 +42,16 @@ class ModelInputs:
         """``rows``: part of the period's analysis rows, to learn from these alone."""
         self.spark, self.root, self.bins, self.k = spark, root, bins, k
         self._classes = None
+        self._trained = None
         self.rows = rows if rows is not None else materialize(D.period_rows(spark, root, period, as_of))
         columns = [c for c in self.rows.columns if c not in ("plant_id", "day", "station_id")]
         self.candidates = candidate_predictors(spark, root)
         registered = [r["target"] for r in self.candidates.select("target").collect()]
         modelable = [t for t in registered if t in columns or t == M.REGIME_TARGET]
         self.targets = sorted(targets if targets is not None else modelable)
-        self.pairs = M.model_candidates(
-            self.candidates.filter(F.col("target").isin(*self.targets)), columns)
-        self.variables = sorted({r["candidate"] for r in self.pairs.select("candidate").collect()})
+        pairs = M.model_candidates(self.candidates.filter(F.col("target").isin(*self.targets)), columns)
+        self.pairs = sorted((r["target"], r["candidate"]) for r in pairs.collect())
+        self.variables = sorted({candidate for _, candidate in self.pairs})
 
     def row_values(self, rows: DataFrame | None = None) -> DataFrame:
         """(plant_id, day, x): every candidate's value per row, as a map."""
@@ -74,14 +75,27 @@ class ModelInputs:
 
     def leave_out(self, trained: DataFrame) -> None:
         """Forget the (plant_id, target) pairs in ``trained``: they have a model."""
+        self._trained = trained.groupBy("plant_id").agg(F.collect_set("target").alias("trained"))
         self._classes = materialize(self.classes().join(trained, ["plant_id", "target"], "left_anti"))
 
-    def binned(self) -> DataFrame:
-        long = PR.to_long(self.rows, self.variables)
-        return PR.discretize(long, self.bins)
+    def day_ranges(self) -> DataFrame:
+        """(plant_id, classes, bins) of every row: the class of each target without a
+        model and the range number of each candidate, as arrays in list order."""
+        measures = [t for t in self.targets if t in self.rows.columns]
+        rows = PR.range_numbers(self.rows, self.variables + measures, self.bins)
+        n = len(self.variables)
+        classes = {t: F.get("ranges", F.lit(n + i)).cast("string") for i, t in enumerate(measures)}
+        if M.REGIME_TARGET in self.targets:
+            classes[M.REGIME_TARGET] = PR.regime_label(rows)
+        if self._trained is not None:
+            rows = rows.join(self._trained, "plant_id", "left")
+            classes = {t: F.when(~F.coalesce(F.array_contains("trained", t), F.lit(False)), c)
+                       for t, c in classes.items()}
+        return rows.select("plant_id", F.array(*[classes.get(t, F.lit(None)) for t in self.targets]).alias("classes"),
+                           F.slice("ranges", 1, n).alias("bins"))
 
     def selected(self) -> DataFrame:
-        gains = M.information_gain(self.classes(), self.binned(), self.pairs)
+        gains = M.information_gain(self.day_ranges(), self.targets, self.variables, self.pairs)
         return M.top_predictors(gains, self.k)
 
     def training(self, selected: DataFrame) -> DataFrame:

@@ -1,4 +1,5 @@
 import datetime
+import itertools
 
 import numpy as np
 import pandas as pd
@@ -143,18 +144,68 @@ def test_best_settings_find_a_range_by_its_bare_name(spark):
     assert best["bins"] == [4] and best["predicted"] == "range2 [5.00 - 10.00]"
 
 
+def test_best_settings_equal_the_search_over_all_combinations(spark):
+    names, bins = ["x", "y", "z"], 5
+    # Leaves of a tree over x and y; z is never tested.
+    tree = [([("x", "<=", 4.0), ("y", "<=", 3.0)], "a", {"a": 5, "b": 5}),
+            ([("x", "<=", 4.0), ("y", ">", 3.0), ("x", "<=", 0.5)], "b", {"a": 0, "b": 9}),
+            ([("x", "<=", 4.0), ("y", ">", 3.0), ("x", ">", 0.5)], "b", {"a": 1, "b": 4}),
+            ([("x", ">", 4.0), ("y", "<=", 7.0)], "a", {"a": 4, "b": 1}),
+            ([("x", ">", 4.0), ("y", ">", 7.0)], "b", {"a": 1, "b": 4})]
+    leaves = spark.createDataFrame(
+        [(1, "t", [(0, *c) for c in conds], label, list(counts.items()), names) for conds, label, counts in tree],
+        "plant_id bigint, target string, "
+        "conds array<struct<feature:int,attribute:string,op:string,threshold:double>>, "
+        "prediction string, counts array<struct<label:string,n:bigint>>, predictors array<string>")
+    edges = spark.createDataFrame([(1, n, 0.0, 2.0) for n in names],
+                                  "plant_id bigint, variable string, lo double, width double")
+    pins = [[], [("x", "range1")], [("Y", "range5")], [("z", "range3"), ("other", "range1")],
+            [("x", "range2"), ("y", "range4"), ("z", "range5")], [("x", "range9")]]
+    asked = [(wanted, pinned) for wanted in ("a", "b", "unknown") for pinned in pins]
+    requests = spark.createDataFrame(
+        [(i, 1, "optimise", "t", wanted, pinned) for i, (wanted, pinned) in enumerate(asked)],
+        "request_id bigint, plant_id bigint, kind string, target string, wanted_class string, "
+        "pinned array<struct<name:string,bin:string>>")
+
+    def search(wanted, pinned):
+        fixed = {n.lower(): int(b[-1]) for n, b in pinned}
+        found = []
+        for combo in itertools.product(range(1, bins + 1), repeat=len(names)):
+            if any(fixed.get(n, b) != b for n, b in zip(names, combo)):
+                continue
+            mid = {n: (b - 0.5) * 2.0 for n, b in zip(names, combo)}
+            label, counts = next((label, counts) for conds, label, counts in tree if all(
+                mid[a] <= t if op == "<=" else mid[a] > t for a, op, t in conds))
+            total = sum(counts.values())
+            found.append((-counts.get(wanted, 0) / total, list(combo), label, round(100 * counts[label] / total, 3)))
+        return min(found)[1:] if found else None
+
+    got = {r["request_id"]: (r["bins"], r["predicted"], r["confidence"])
+           for r in SC.best_settings(requests, leaves, edges, bins).collect()}
+    assert got == {i: best for i, (w, p) in enumerate(asked) if (best := search(w, p))}
+
+
+def test_range_numbers_equal_the_long_form(spark):
+    rows = spark.createDataFrame(
+        [(p, datetime.date(2020, 1, d), float(d * p % 7) if d % 4 else None, 2.0, None) for p in (1, 2) for d in range(1, 15)],
+        "plant_id bigint, day date, x double, constant double, empty double")
+    names = ["x", "constant", "empty"]
+    long = {(r["plant_id"], r["day"], r["variable"]): r["bin"]
+            for r in PR.discretize(PR.to_long(rows, names), 5).collect()}
+    wide = {(r["plant_id"], r["day"], n): b for r in PR.range_numbers(rows, names, 5).collect()
+            for n, b in zip(names, r["ranges"])}
+    assert wide == long and len(wide) == 84
+
+
 def test_information_gain_prefers_informative_bin(spark):
-    classes = spark.createDataFrame(
-        [(1, datetime.date(2020, 1, d), "t", "a" if d % 2 else "b") for d in range(1, 21)],
-        "plant_id bigint, day date, target string, class string")
-    binned = spark.createDataFrame(
-        [(1, datetime.date(2020, 1, d), v, b) for d in range(1, 21)
-         for v, b in (("good", 1 if d % 2 else 2), ("noise", 1))],
-        "plant_id bigint, day date, variable string, bin int")
-    pairs = spark.createDataFrame([("t", "good"), ("t", "noise")], "target string, candidate string")
-    gains = {r["candidate"]: r["gain"] for r in M.information_gain(classes, binned, pairs).collect()}
+    days = spark.createDataFrame(
+        [(1, ["a" if d % 2 else "b"], [1 if d % 2 else 2, 1]) for d in range(1, 21)]
+        + [(1, [None], [1, 1]), (1, ["a"], [None, None])],
+        "plant_id bigint, classes array<string>, bins array<int>")
+    weighed = M.information_gain(days, ["t"], ["good", "noise"], [("t", "good"), ("t", "noise")])
+    gains = {r["candidate"]: r["gain"] for r in weighed.collect()}
     assert abs(gains["good"] - 1.0) < 1e-9 and abs(gains["noise"]) < 1e-9
-    top = M.top_predictors(M.information_gain(classes, binned, pairs), 1).first()
+    top = M.top_predictors(weighed, 1).first()
     assert top["predictor"] == "good" and top["rank"] == 1
 
 
