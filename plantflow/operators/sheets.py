@@ -13,6 +13,7 @@ sheet's size however large the fleet grows.
 
 from __future__ import annotations
 
+import json
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -205,6 +206,47 @@ def named_data_cells(cells: DataFrame) -> DataFrame:
     return named.filter("is_data")
 
 
+def mapped_targets_of(column_map: DataFrame) -> Column:
+    """Map from ``<sheet>: <source>`` to the targets that read the column.  The column
+    map is configuration of a few dozen rows, so it becomes a constant."""
+    found = {}
+    mapping = mapping_by_sheet(column_map).filter(F.col("source").isNotNull())
+    for r in mapping.select("map_sheet", "source", "target").distinct().collect():
+        found.setdefault(f"{r['map_sheet']}: {r['source']}", []).append(r["target"])
+    return F.from_json(F.lit(json.dumps(found)), "map<string,array<string>>")
+
+
+def mapped_data_cells(cells: DataFrame, column_map: DataFrame) -> DataFrame:
+    """Date cells (position 0) and mapped data cells, with the ``targets`` that read them.
+
+    An index of each sheet's columns is built from the header rows alone; the data
+    cells look their column up there, so no cell is sorted and the shuffle by file
+    and sheet also serves later steps per sheet row.  The index holds one row per
+    uploaded sheet, a small part of the sheet's cells, and is hashed per partition.
+    """
+    targets = mapped_targets_of(column_map)
+
+    def reading(name):
+        return F.try_element_at(targets, F.concat(F.col("sheet"), F.lit(": "), name))
+
+    p = positioned(cells).filter(F.col("position") >= 0)
+    header_rows = sorted({layout.header for layout in LAYOUTS.values()})
+    headers = (p.filter(F.col("row_ord").isin(*header_rows) & F.col("is_header"))
+               .repartition("file_id", "sheet")
+               .groupBy("file_id", "sheet", "position")
+               .agg(F.max("value").alias("raw"), F.max("col_ord").alias("col_ord")))
+    none = F.array().cast("array<string>")
+    index = (_unique_names(headers)
+             .select("file_id", "sheet", F.struct("position", F.coalesce(reading(F.col("name")), none)).alias("column"))
+             .groupBy("file_id", "sheet").agg(F.map_from_entries(F.collect_list("column")).alias("columns")))
+    # A column without a header cell goes by its place.
+    unnamed = reading(F.concat(F.lit("Unnamed: "), F.col("col_ord").cast("string")))
+    return (p.filter("is_data").join(index.hint("shuffle_hash"), ["file_id", "sheet"], "left")
+            .withColumn("targets", F.coalesce(F.try_element_at("columns", F.col("position")), unnamed))
+            .drop("columns")
+            .filter((F.col("position") == 0) | (F.size("targets") > 0)))
+
+
 def select_mapped(cells: DataFrame, column_map: DataFrame) -> DataFrame:
     """Each mapping section's target values, as cell text, for every data row.
 

@@ -3,8 +3,8 @@
 Built from the uploaded workbooks (three sheets per plant-month), the column
 mapping, the weather history and the live weather feed:
 
-1. cells are named by their sheet's header (per file, one shuffle on file_id)
-   and mapped to analysis columns;
+1. cells are mapped to analysis columns by an index of their sheet's header row
+   (one shuffle on file and sheet);
 2. each sheet row becomes one row of mapped numbers with its parsed day;
 3. per (plant_id, day) the chosen row of each sheet is picked in one
    aggregate, and days missing from any sheet are dropped;
@@ -70,14 +70,12 @@ def sheet_row_values(cells: DataFrame, column_map: DataFrame,
                      targets: list[tuple[str, str]]) -> DataFrame:
     """One row per sheet data row: plant, file, upload time, day and the
     coerced number of every mapped target of that sheet."""
-    named = S.named_data_cells(cells)
-    mapping = (S.mapping_by_sheet(column_map).select(
-        "map_sheet", F.col("source").alias("name"), "target"))
-    mapped = named.join(mapping, (named["sheet"] == mapping["map_sheet"])
-                        & (named["name"] == mapping["name"]), "left")
+    mapped = S.mapped_data_cells(cells, column_map).select(
+        "file_id", "sheet", "row_ord", "plant_id", "uploaded_at", "position", "value",
+        F.explode_outer("targets").alias("target"))
     # Parse and coerce once per cell, before the aggregate, so every aggregate
     # input is fixed-width and the aggregate stays hash-based.
-    cells_typed = mapped.filter((F.col("position") == 0) | F.col("target").isNotNull()).select(
+    cells_typed = mapped.select(
         "file_id", "sheet", "row_ord", "plant_id", "uploaded_at", "target",
         F.when(F.col("position") == 0, parse_day(F.col("value"))).alias("cell_day"),
         F.when(F.col("target").isNotNull(), coerce_number(F.col("value"))).alias("number"))

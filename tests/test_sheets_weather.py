@@ -211,3 +211,25 @@ def test_absent_mapped_column_is_reported_by_both_audits(spark):
     assert sorted(r["source"] for r in missing) == ["pH"]
     empty = {r["target"]: r["reason"] for r in A.audit_all_null(cells, column_map).collect()}
     assert empty == {"inf_flow": "empty", "inf_ph": "missing", "inf_spare": "missing"}
+
+
+def test_mapped_cells_equal_names_worked_out_from_all_cells(spark):
+    """The index of header rows names columns as a pass over all cells does."""
+    at = datetime.datetime(2020, 1, 1)
+    headers = {1: ["day", "flow", "flow", " ", None, "other"], 2: ["day", "other", "flow"], 3: []}
+    cells = spark.createDataFrame(
+        [(f, 1, "ops", 3, c, h, at) for f, names in headers.items() for c, h in enumerate(names) if h is not None]
+        + [(f, 1, "ops", r, c, f"{f}{r}{c}", at) for f in headers for r in (6, 7) for c in range(7)],
+        "file_id bigint, plant_id bigint, sheet string, row_ord int, col_ord int, value string, uploaded_at timestamp")
+    column_map = spark.createDataFrame(
+        [("influent", i, source, target) for i, (source, target) in enumerate(
+            [("flow", "a"), ("flow", "again"), ("flow.1", "b"), ("Unnamed: 3", "c"), ("Unnamed: 4", "d"), (None, "e")])],
+        "section string, ord int, source string, target string")
+    mapping = S.mapping_by_sheet(column_map).select(F.col("source").alias("name"), "target")
+    key = ("file_id", "row_ord", "position", "value", "target")
+    expected = S.named_data_cells(cells).join(mapping, "name").select(*key).collect()
+    got = S.mapped_data_cells(cells, column_map)
+    assert got.where("position = 0").count() == 6
+    got = got.select(*key[:4], F.explode("targets").alias("target")).collect()
+    # Two rows each of 5, 4 and 2 mapped columns.
+    assert sorted(map(tuple, got)) == sorted(map(tuple, expected)) and len(got) == 22
