@@ -1,16 +1,21 @@
 """Monthly weather feed files: ``<year>/<month>/<feed>_<station>.csv``.
 
 Each file is ``;``-separated ISO-8859-1 text with a header: year, month and
-day numbers, then the feed's measures.  One globbed CSV read per feed (Spark
+day numbers, then the feed's measures.  One CSV read per feed (Spark
 splits the files over tasks); station and source file come from the file's
 path (``_metadata.file_path``); measures that do not parse are NULL.  The
 result has the columns of the ``weather_archive`` table.
+
+Only the month folders are given to Spark as paths, since it looks up every
+path by itself, with a task for each once there are many.  The column names come
+from the header of one file, as all files of a feed have the same columns.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from plantflow.operators.weather import FEEDS
 
@@ -22,9 +27,15 @@ def read_weather_files(spark: SparkSession, root: str, feeds=tuple(FEEDS)) -> Da
     """Archive lines of every feed file under ``root``."""
     out = None
     for feed in feeds:
+        months, files = f"{root.rstrip('/')}/*/*", f"{feed.lower()}_*.csv"
+        header = spark.read.option("pathGlobFilter", files).text(months).filter("trim(value) <> ''").first()
+        if header is None:
+            raise FileNotFoundError(f"no {files} in {months}")
+        names = [name.strip('"') for name in header["value"].split(";")]
         raw = (spark.read.option("header", True).option("sep", ";")
-               .option("encoding", "ISO-8859-1").option("inferSchema", False)
-               .csv(f"{root.rstrip('/')}/*/*/{feed.lower()}_*.csv")
+               .option("encoding", "ISO-8859-1").option("pathGlobFilter", files)
+               .schema(T.StructType([T.StructField(name, T.StringType()) for name in names]))
+               .csv(months)
                .select("*", F.col("_metadata.file_path").alias("path")))
         measures = {src for src, _ in FEEDS[feed]}
         source = F.regexp_extract("path", r"([0-9]{4}/[^/]+/[^/]+\.csv)$", 1)

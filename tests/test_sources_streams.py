@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from plantflow.operators import weather as W
 from plantflow.sources.history import write_history
 from plantflow.sources.period_csv import read_period_csv, write_period_csv
+from plantflow.sources.weather_files import read_weather_files
 from plantflow.sources.workbooks import decode_workbook, read_workbooks
 from plantflow.streaming.weather_stream import LIVE_SCHEMA, run_weather_stream
 
@@ -63,6 +64,25 @@ def test_history_rebuild_and_refresh(spark):
     assert got == [(datetime.date(2022, 1, 1), 2022), (datetime.date(2023, 6, 1), 2023)]
 
 
+def test_many_weather_files_are_not_looked_up_one_by_one(spark, tmp_path):
+    month = tmp_path / "2024" / "05"
+    month.mkdir(parents=True)
+    for station in range(40):
+        (month / f"p24_{station}.csv").write_text(f"yr;mon;dy;p24\n2024;5;1;{station}.5\n2024;5;x;\n")
+    (month / "tmed_1.csv").write_text("yr;mon;dy;tmed\n2024;5;1;7\n")
+    context = spark.sparkContext
+    context.setJobGroup("weather-files", "look up and read")
+    try:
+        lines = read_weather_files(spark, str(tmp_path), ["P24"])
+        jobs = context.statusTracker().getJobIdsForGroup("weather-files")
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    stages = [s for j in jobs for s in context.statusTracker().getJobInfo(j).stageIds]
+    assert sum(context.statusTracker().getStageInfo(s).numTasks for s in stages) < 40
+    got = sorted((r.station_id, r.source_file, r.yr, r.dy or 0, r.p24) for r in lines.collect())
+    assert got == sorted((s, f"2024/05/p24_{s}.csv", 2024, *v) for s in range(40) for v in ((1, s + 0.5), (0, None)))
+
+
 def _xlsx(cells, from_1904=0):
     # A minimal workbook made up for the test: one sheet with shared and inline strings.
     buf = io.BytesIO()
