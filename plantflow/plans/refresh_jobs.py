@@ -1,11 +1,13 @@
 """Incremental nightly refresh of the stored analysis table.
 
-The stored table is partitioned by plant and month.  A refresh finds the
+The stored table is partitioned by month, so the number of its files follows the
+calendar and not the number of plants.  A refresh finds the
 (plant, month) pairs touched by uploads newer than the last run, those whose
 stored weather no longer matches the weather table (live days appended since)
 and those with days that the moved run date lets into an open period.  It
-recomputes only these plant-months, from the files that hold them, and replaces
-their partitions.  Rerunning with the same ``since`` changes nothing.
+recomputes only these plant-months, from the files that hold them, and writes
+their months anew with the stored rows of the other plants.  Rerunning with the
+same ``since`` changes nothing.
 """
 
 from __future__ import annotations
@@ -25,22 +27,42 @@ from plantflow.operators import weather as W
 from plantflow.plans import daily_table as D
 from plantflow.sources.tables import fresh_path, materialize, read_table
 
-PARTITIONS = ("plant_id", "month")
+PLANT_MONTH = ("plant_id", "month")
+# How the stored tables are laid out; one laid out otherwise is built anew.
+LAYOUT = "month"
 
 
 def _stored(spark: SparkSession, path: str) -> DataFrame | None:
     try:
-        return spark.read.parquet(path)
+        table = spark.read.parquet(path)
     except AnalysisException:
         return None
+    # Spark may take the months in the folders' names for dates.
+    return table.withColumn("month", F.date_format("month", "yyyy-MM")) if "month" in table.columns else table
 
 
-def _write(df: DataFrame, path: str, whole: bool = False) -> None:
-    """Replace the plant-months in ``df``, or with ``whole`` the whole table."""
-    (df.withColumn("month", F.date_format("day", "yyyy-MM"))
-     .repartition(*PARTITIONS)
+def _write(df: DataFrame, path: str, partitions: tuple[str, ...] = ("month",), whole: bool = False) -> None:
+    """Replace the partitions in ``df``, or with ``whole`` the whole table.  Rows of
+    a partition come together in few files; a large one is written by several tasks."""
+    (df.hint("rebalance", *[F.col(c) for c in partitions])
      .write.mode("overwrite").option("partitionOverwriteMode", "static" if whole else "dynamic")
-     .partitionBy(*PARTITIONS).parquet(path))
+     .partitionBy(*partitions).parquet(path))
+
+
+def _replace(fresh: DataFrame, path: str, touched: DataFrame) -> None:
+    """Put ``fresh`` in the place of the stored rows of the ``touched`` plant-months."""
+    stored = _stored(fresh.sparkSession, path)
+    if stored is not None:
+        months = [r["month"] for r in touched.select("month").distinct().collect()]
+        kept = (stored.filter(F.col("month").isin(months))
+                .join(touched, [*PLANT_MONTH], "left_anti"))
+        fresh = fresh.unionByName(kept)
+    # Spark moves the new partitions in place when all are written, so they may read the old ones.
+    _write(fresh, path)
+
+
+def _with_month(df: DataFrame) -> DataFrame:
+    return df.withColumn("month", F.date_format("day", "yyyy-MM"))
 
 
 def _days_of_files(cells: DataFrame) -> DataFrame:
@@ -62,18 +84,12 @@ def _write_audits(cells: DataFrame, column_map: DataFrame, since: datetime.datet
         "file_id", "plant_id", "section", "target", F.lit("missing_column").alias("audit"), F.col("source").alias("detail"))
     empty = A.audit_all_null(cells, column_map).select(
         "file_id", "plant_id", "section", "target", F.lit("all_null").alias("audit"), F.col("reason").alias("detail"))
-    (missing.unionByName(empty).join(files, "file_id")
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("audit", "uploaded").parquet(path))
+    _write(missing.unionByName(empty).join(files, "file_id"), path, ("audit", "uploaded"))
 
 
-def _write_repeats(cells: DataFrame, path: str, touched: DataFrame | None = None) -> None:
-    """Sheet days that occur on several rows, by plant and month (those ``touched`` only)."""
-    repeats = A.audit_duplicate_keys(S.data_rows(cells)).withColumn("month", F.date_format("day", "yyyy-MM"))
-    if touched is not None:
-        repeats = repeats.join(touched, [*PARTITIONS], "left_semi")
-    (repeats.repartition(*PARTITIONS).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(*PARTITIONS).parquet(path))
+def _repeats(cells: DataFrame) -> DataFrame:
+    """Sheet days that occur on several rows."""
+    return _with_month(A.audit_duplicate_keys(S.data_rows(cells)))
 
 
 def build_table(cells: DataFrame, spark: SparkSession, root: str,
@@ -89,14 +105,14 @@ def build_table(cells: DataFrame, spark: SparkSession, root: str,
 
 def store_whole(cells: DataFrame, spark: SparkSession, root: str, store: str, as_of: datetime.date) -> None:
     """Store the table and audits of all ``cells``, and the run date they hold for."""
-    _write(build_table(cells, spark, root, as_of), store, whole=True)
+    _write(_with_month(build_table(cells, spark, root, as_of)), store, whole=True)
     _write_audits(cells, read_table(spark, root, "column_map"), None, f"{store}_audits")
-    _write_repeats(cells, f"{store}_repeated_days")
+    _write(_repeats(cells), f"{store}_repeated_days", whole=True)
     _write_run_date(spark, store, as_of)
 
 
 def _write_run_date(spark: SparkSession, store: str, as_of: datetime.date) -> None:
-    spark.range(1).select(F.lit(as_of).alias("as_of")).write.mode("overwrite").parquet(f"{store}_run")
+    spark.range(1).select(F.lit(as_of).alias("as_of"), F.lit(LAYOUT).alias("layout")).write.mode("overwrite").parquet(f"{store}_run")
 
 
 def refresh(spark: SparkSession, root: str, store: str, since: datetime.datetime,
@@ -104,12 +120,13 @@ def refresh(spark: SparkSession, root: str, store: str, since: datetime.datetime
     """Bring the table stored at ``store`` to the run date ``as_of``.
 
     Findings on uploads go to ``<store>_audits``, repeated sheet days to
-    ``<store>_repeated_days``.  A missing table, one without a stored run date
-    and an earlier ``as_of`` than the last lead to a full build.
+    ``<store>_repeated_days``.  A missing table, one without a stored run date or
+    laid out otherwise and an earlier ``as_of`` than the last lead to a full build.
     """
     cells = read_table(spark, root, "sheet_cells")
     stored, last_run = _stored(spark, store), _stored(spark, f"{store}_run")
-    last = last_run.first()["as_of"] if last_run is not None else None
+    run = last_run.first().asDict() if last_run is not None else {}
+    last = run.get("as_of") if run.get("layout") == LAYOUT else None
     if stored is None or last is None or as_of < last:
         store_whole(cells, spark, root, store, as_of)
         return spark.read.parquet(store)
@@ -131,13 +148,10 @@ def refresh(spark: SparkSession, root: str, store: str, since: datetime.datetime
     touched = materialize(new_rows.unionByName(weather_months).distinct())
     files = days.join(touched, ["plant_id", "month"], "left_semi").select("file_id").distinct()
     held = cells.join(files, "file_id", "left_semi")
-    fresh = (build_table(held, spark, root, as_of)
-             .withColumn("month", F.date_format("day", "yyyy-MM"))
-             .join(touched, ["plant_id", "month"], "left_semi")
-             .drop("month"))
-    _write(fresh, store)
+    fresh = _with_month(build_table(held, spark, root, as_of)).join(touched, [*PLANT_MONTH], "left_semi")
+    _replace(fresh, store, touched)
     _write_audits(cells, read_table(spark, root, "column_map"), since, f"{store}_audits")
-    _write_repeats(held, f"{store}_repeated_days", touched)
+    _replace(_repeats(held).join(touched, [*PLANT_MONTH], "left_semi"), f"{store}_repeated_days", touched)
     _write_run_date(spark, store, as_of)
     return spark.read.parquet(store)
 

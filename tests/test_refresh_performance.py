@@ -18,6 +18,20 @@ def test_refresh_follows_the_run_date(spark, root_small, tmp_path):
         assert audits.count() == audits.distinct().count() > 0
 
 
+def test_stored_months_hold_all_plants(spark, tmp_path):
+    store, day = tmp_path / "table", datetime.date(2024, 2, 1)
+    schema = "plant_id bigint, day date, month string, flow double"
+    rows = [(plant, d, d.isoformat()[:7], 1.0) for plant in range(60) for d in (day, day.replace(month=3))]
+    refresh_jobs._write(spark.createDataFrame(rows, schema), str(store), whole=True)
+    assert len(list(store.rglob("part-*.parquet"))) < 10
+    fresh = spark.createDataFrame([(7, day.replace(day=2), "2024-02", 2.0)], schema)
+    for _ in range(2):
+        refresh_jobs._replace(fresh, str(store), fresh.select("plant_id", "month"))
+        got = {(r.plant_id, r.day): r.flow for r in spark.read.parquet(str(store)).collect()}
+        want = {(plant, d): flow for plant, d, _, flow in rows if (plant, d) != (7, day)}
+        assert got == want | {(7, day.replace(day=2)): 2.0}
+
+
 def test_compliance_counts_breaches_on_the_right_side(spark):
     limits = spark.createDataFrame(
         [("efficiency", "removal", 0.8), ("concentration", "cod", 100.0)],
