@@ -17,6 +17,8 @@ folder, so a replayed batch overwrites its own output.
 
 from __future__ import annotations
 
+import datetime
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -99,21 +101,37 @@ def run_instrument_stream(spark: SparkSession, source: str, plants: DataFrame, b
     late_rows = _read(spark, f"{base}/late")
     if late_rows is not None:
         late_rows = late_rows.groupBy("plant_id").agg(F.count_distinct("reading_id").alias("late"))
-    still_open = open_days(spark, source, plants)
     if closed is None:
-        return still_open, late_rows
+        return open_days(spark, source, plants), late_rows
     closed = closed.select(*OUTPUT_COLUMNS)
+    since = first_open_day(spark, source, closed)
+    still_open = open_days(spark, source, plants, since)
+    again = closed if since is None else closed.where(F.col("day") >= F.lit(since))
     keys = ["plant_id", "day", "tag"]
-    return closed.unionByName(still_open.join(closed.select(*keys), keys, "left_anti")), late_rows
+    return closed.unionByName(still_open.join(again.select(*keys), keys, "left_anti")), late_rows
+
+
+def first_open_day(spark: SparkSession, source: str, closed: DataFrame) -> datetime.date | None:
+    """First day that may have readings outside ``closed``; None if any may.
+
+    That is the day after the last closed one.  A reading dated after its own
+    reception closes days too early, so all days that were open then count as well.
+    """
+    last = closed.agg(F.date_add(F.max("day"), 1)).first()[0]
+    early = (spark.read.schema(READING_SCHEMA).parquet(source).where("read_at > received_at")
+             .agg(F.date_sub(F.to_date(F.min("received_at")), 3)).first()[0])
+    return last if last is None or early is None else min(last, early)
 
 
-def open_days(spark: SparkSession, source: str, plants: DataFrame) -> DataFrame:
-    """Statistics of the days the stream has not closed yet, computed in batch
-    from the files read so far with the same rules (clean, on time, each
-    reading once).  Closed days computed this way equal the emitted ones."""
+def open_days(spark: SparkSession, source: str, plants: DataFrame, since: datetime.date | None = None) -> DataFrame:
+    """Statistics of the days from ``since`` on, computed in batch from the files
+    read so far with the stream's rules (clean, on time, each reading once).
+    Closed days computed this way equal the emitted ones."""
     known = plants.select("plant_id").distinct()
-    rows = (spark.read.schema(READING_SCHEMA).parquet(source)
-            .withColumn("tag", normal_tag(F.col("tag")))
+    readings = spark.read.schema(READING_SCHEMA).parquet(source)
+    if since is not None:
+        readings = readings.where(F.col("read_at") >= F.lit(since).cast("timestamp_ntz"))
+    rows = (readings.withColumn("tag", normal_tag(F.col("tag")))
             .join(known, "plant_id", "left_semi")
             .filter(F.col("value").isNotNull() & (F.col("value") != F.lit(SENTINEL))
                     & (F.coalesce(F.col("quality"), F.lit("")) != "bad"))

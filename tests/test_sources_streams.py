@@ -216,3 +216,20 @@ def test_instrument_stream_closes_days_and_drops_late(spark):
     assert late.first()["late"] == 1
     closed = spark.read.parquet(os.path.join(base, "out", "daily"))
     assert sorted(r["day"].day for r in closed.collect()) == [1, 2]
+
+
+def test_open_days_are_read_alone_and_no_day_is_lost(spark):
+    from plantflow.streaming.instrument_stream import first_open_day, run_instrument_stream
+
+    plants = spark.createDataFrame([(1,)], "plant_id bigint")
+    # Made-up readings; number 3 is dated eight days after its reception, which closes days too early.
+    files = [[_reading(1, 1, 8, 1.0, 1)], [_reading(2, 9, 8, 2.0, 9)], [_reading(3, 18, 8, 3.0, 10)],
+             [_reading(4, 10, 8, 4.0, 11)], [_reading(5, 12, 8, 5.0, 12)]]
+    for given, since, days in ((files[:2], 2, [1, 9]), (files, 7, [1, 9, 10, 12, 18])):
+        base = _scratch()
+        source = os.path.join(base, "in")
+        _reading_files(source, given)
+        daily, _ = run_instrument_stream(spark, source, plants, os.path.join(base, "out"))
+        closed = spark.read.parquet(os.path.join(base, "out", "daily"))
+        assert first_open_day(spark, source, closed).day == since
+        assert sorted(r["day"].day for r in daily.collect()) == days
