@@ -41,6 +41,9 @@ BLOCK_FEATURES = 16
 # Weight of the benchmark's own passages in the fit, which keeps rare words in the space.
 BENCHMARK_WEIGHT = 5.0
 POWER_STEPS = 2
+# A feature found more than once in so many steps is common; most cells of a table of common features.
+COMMON_STEPS = 256
+TABLE_CELLS = 1 << 23
 # Bits of a passage's word signature.
 WORD_BITS = 1024
 # Items that one pass over the documents looks for.
@@ -95,12 +98,13 @@ def _document_frequencies(known: np.ndarray):
 def _product(hashes: np.ndarray, limits: np.ndarray, row_weights: np.ndarray, space: Space) -> np.ndarray:
     """``A'A axes`` for the matrix ``A`` of a slice's passages, each scaled to its row's weight."""
     total = np.zeros((FEATURES, RANK))
-    rows, starts, vectors = _passages(hashes, limits, space)
+    rows, starts = _steps(limits)
     if not len(rows):
         return total
     slots = _slots(hashes)
-    weights = space.weights[slots]
-    squares = np.add.reduceat(weights.astype(np.float64) ** 2, starts)
+    words = _step_words(slots, starts, space.weights)
+    vectors = _with_next(_latent(words, len(starts), space.axes), rows)
+    squares = np.add.reduceat(space.weights[slots].astype(np.float64) ** 2, starts)
     follows = np.flatnonzero(rows[1:] == rows[:-1])
     norms = squares.copy()
     norms[follows] += squares[follows + 1]
@@ -108,13 +112,8 @@ def _product(hashes: np.ndarray, limits: np.ndarray, row_weights: np.ndarray, sp
     # A word counts in the passage that starts at its step and in the one before.
     steps = vectors.copy()
     steps[follows + 1] += vectors[follows]
-    step = np.repeat(np.arange(len(starts)), np.diff(np.append(starts, len(slots))))
-    known = np.flatnonzero(weights)
-    for first in range(0, len(known), 1 << 14):
-        words = known[first:first + (1 << 14)]
-        words = words[np.argsort(slots[words] % FEATURES, kind="stable")]
-        features, places = np.unique(slots[words] % FEATURES, return_index=True)
-        total[features] += np.add.reduceat(steps[step[words]] * weights[words][:, None], places, axis=0)
+    total[words.common] = words.table.T @ steps
+    _add_rows(total, words.feature, steps, words.step, words.weight)
     return total
 
 
@@ -192,35 +191,76 @@ def _is_leak(text: np.ndarray, item: np.ndarray) -> float | None:
     return None
 
 
-def _latent(slots: np.ndarray, starts: np.ndarray, space: Space) -> np.ndarray:
-    """Latent sums of the words from each start to the next."""
-    known = np.flatnonzero(space.weights[slots])
-    slots, limits = slots[known], np.searchsorted(known, np.append(starts, len(slots)))
-    sums = np.zeros((len(starts), RANK), dtype=np.float32)
-    filled = np.flatnonzero(np.diff(limits))
-    for first in range(0, len(filled), 512):
-        steps = filled[first:first + 512]
-        words = slots[limits[steps[0]]:limits[steps[-1] + 1]]
-        rows = space.axes[words % FEATURES] * space.weights[words][:, None]
-        sums[steps] = np.add.reduceat(rows, limits[steps] - limits[steps[0]], axis=0)
+class StepWords(NamedTuple):
+    """Weighted words of a slice's steps: a table of steps by ``common`` features,
+    and the step, feature and weight of every other word."""
+
+    common: np.ndarray
+    table: np.ndarray
+    step: np.ndarray
+    feature: np.ndarray
+    weight: np.ndarray
+
+
+def _step_words(slots: np.ndarray, starts: np.ndarray, weights: np.ndarray) -> StepWords:
+    """The benchmark's words from each start to the next.  A few features make up most
+    of a text; as a table they are multiplied much faster than word by word."""
+    known = np.flatnonzero(weights[slots])
+    step = np.repeat(np.arange(len(starts)), np.diff(np.append(starts, len(slots))))[known]
+    feature, weight = slots[known] % FEATURES, weights[slots[known]]
+    counts = np.bincount(feature, minlength=FEATURES)
+    common = np.argsort(-counts, kind="stable")[:TABLE_CELLS // max(1, len(starts))]
+    common = common[counts[common] > len(starts) // COMMON_STEPS]
+    place = np.full(FEATURES, -1)
+    place[common] = np.arange(len(common))
+    place = place[feature]
+    often, rest = np.flatnonzero(place >= 0), np.flatnonzero(place < 0)
+    table = np.bincount(step[often] * len(common) + place[often], weight[often], len(starts) * len(common))
+    return StepWords(common, table.astype(np.float32).reshape(len(starts), len(common)), step[rest], feature[rest], weight[rest])
+
+
+def _add_rows(total: np.ndarray, to: np.ndarray, rows: np.ndarray, at: np.ndarray, weights: np.ndarray) -> None:
+    """Add ``rows[at]``, weighted, to the rows ``to`` of ``total``."""
+    for first in range(0, len(to), 1 << 12):
+        part = slice(first, first + (1 << 12))
+        order = np.argsort(to[part], kind="stable") + first
+        targets, places = np.unique(to[order], return_index=True)
+        total[targets] += np.add.reduceat(rows[at[order]] * weights[order][:, None], places, axis=0)
+
+
+def _latent(words: StepWords, steps: int, axes: np.ndarray) -> np.ndarray:
+    """Latent sums of the words of each step."""
+    sums = np.zeros((steps, RANK), dtype=np.float32)
+    sums += words.table @ axes[words.common]
+    _add_rows(sums, words.step, axes, words.feature, words.weight)
     return sums
 
 
-def _passages(hashes: np.ndarray, limits: np.ndarray, space: Space) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Row, first word and latent vector of every passage of a slice;
-    ``limits`` are the rows' first words."""
+def _steps(limits: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Row and first word of every step of a slice; ``limits`` are the rows' first words."""
     counts = np.diff(limits)
     steps = -(-counts // STEP_WORDS)
     rows = np.repeat(np.arange(len(counts)), steps)
     place = np.arange(len(rows)) - np.repeat(np.cumsum(steps) - steps, steps)
-    starts = limits[rows] + place * STEP_WORDS
-    if not len(starts):
-        return rows, starts, np.zeros((0, RANK), np.float32)
-    sums = _latent(_slots(hashes), starts, space)
+    return rows, limits[rows] + place * STEP_WORDS
+
+
+def _with_next(sums: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    """Sums of each step and the next one of its row."""
     follows = np.flatnonzero(rows[1:] == rows[:-1])
     both = sums.copy()
     both[follows] += sums[follows + 1]
-    return rows, starts, both
+    return both
+
+
+def _passages(hashes: np.ndarray, limits: np.ndarray, space: Space) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Row, first word and latent vector of every passage of a slice;
+    ``limits`` are the rows' first words."""
+    rows, starts = _steps(limits)
+    if not len(starts):
+        return rows, starts, np.zeros((0, RANK), np.float32)
+    words = _step_words(_slots(hashes), starts, space.weights)
+    return rows, starts, _with_next(_latent(words, len(starts), space.axes), rows)
 
 
 def _pieces(items: list[Item], space: Space) -> tuple[np.ndarray, np.ndarray]:
@@ -230,7 +270,7 @@ def _pieces(items: list[Item], space: Space) -> tuple[np.ndarray, np.ndarray]:
     lengths = [len(piece) for own in pieces for piece in own]
     words = np.concatenate([item.words for item in items])
     return (np.repeat(np.arange(len(items)), [len(own) for own in pieces]),
-            _latent(_slots(words), np.cumsum([0, *lengths[:-1]]), space))
+            _latent(_step_words(_slots(words), np.cumsum([0, *lengths[:-1]]), space.weights), len(lengths), space.axes))
 
 
 def _word_bits(hashes: np.ndarray, starts: np.ndarray) -> np.ndarray:

@@ -290,6 +290,19 @@ def test_latent_product_covers_all_documents(spark):
     assert np.concatenate([np.frombuffer(r.sums) for r in rows]).reshape(want.shape) == pytest.approx(want, abs=0.05)
 
 
+def test_frequent_words_are_multiplied_as_a_table():
+    rng = np.random.default_rng(8)
+    axes = rng.standard_normal((decontamination.FEATURES, decontamination.RANK)).astype(np.float32)
+    weights = rng.random(1 << decontamination.SLOT_BITS).astype(np.float32)
+    weights[::3] = 0
+    slots = np.where(rng.random(64_000) < 0.8, rng.integers(0, 50, 64_000), rng.integers(0, len(weights), 64_000))
+    starts = np.arange(0, len(slots), 32)
+    words = decontamination._step_words(slots, starts, weights)
+    assert len(words.step) < 0.3 * np.count_nonzero(weights[slots]) and 0 < len(words.common) < decontamination.FEATURES
+    want = np.add.reduceat(axes[slots % decontamination.FEATURES] * weights[slots][:, None], starts, axis=0)
+    assert decontamination._latent(words, len(starts), axes) == pytest.approx(want, abs=1e-3)
+
+
 def test_page_languages(spark, data_root):
     docs = spark.read.parquet(data_root("sf0.01") + "/documents.parquet")
     model = text_model(docs.where("doc_id % 2 = 0"))
