@@ -10,6 +10,7 @@ Documents that share a signature are compared on their full sets.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 from itertools import combinations
 
 import numpy as np
@@ -36,6 +37,8 @@ VERY_FREQUENT = 64
 ADDED_ROWS = 64
 _PLACES = random_words(31, 3) | np.uint64(1)
 _LEVELS = random_words(32, 64)
+# Signatures are joined in so many parts, one after the other, so that their rows take less disk at once.
+SIGNATURE_PARTS = 3
 # Ratio of the set sizes that a band spans, and bands between a set and the largest similar one.
 BAND = 1.04
 BANDS = 6
@@ -193,6 +196,16 @@ def _unlinked_pairs(rows: DataFrame) -> DataFrame:
             .select(F.least("doc_id", "other_doc_id").alias("a"), F.greatest("doc_id", "other_doc_id").alias("b")).distinct())
 
 
+def _members(rows: DataFrame) -> DataFrame:
+    """The rows of signatures that several documents have, with the ``first``, ``last`` and
+    ``usual`` document of the signature; the usual one has the fewest rare tokens."""
+    shared = (rows.groupBy("signature").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"), F.count("*").alias("members"))
+              .where("first < last"))
+    members = stored(rows.join(shared, "signature"), "signature_members")
+    usual = members.groupBy("signature").agg(F.min(F.struct("unusual", "doc_id"))["doc_id"].alias("usual"))
+    return stored(members.join(usual, "signature"), "signature_members")
+
+
 def similar_documents(docs: DataFrame) -> DataFrame:
     """Group the documents ``(doc_id, text)`` whose sets of five-word shingles have a
     Jaccard similarity of 0.8 or more, directly or through others.
@@ -213,11 +226,8 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     counts = spark.sparkContext.broadcast(token_frequencies(docs))
     signed = stored(docs.mapInArrow(_signed(counts), _SIGNED), "signed_documents")
     rows = signed.where("doc_id IS NOT NULL").select("doc_id", "size", "unusual", F.inline("signatures"))
-    shared = (rows.groupBy("signature").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"), F.count("*").alias("members"))
-              .where("first < last"))
-    members = stored(rows.join(shared, "signature"), "signature_members")
-    usual = members.groupBy("signature").agg(F.min(F.struct("unusual", "doc_id"))["doc_id"].alias("usual"))
-    members = stored(members.join(usual, "signature"), "signature_members")
+    members = reduce(DataFrame.union, (_members(rows.where(F.pmod("signature", F.lit(SIGNATURE_PARTS)) == part))
+                                       for part in range(SIGNATURE_PARTS)))
     pairs = (members.select("doc_id", F.explode(F.array("usual", "first", "last")).alias("other")).where("doc_id <> other")
              .select(F.least("doc_id", "other").alias("a"), F.greatest("doc_id", "other").alias("b")).distinct())
     compared = _compare(docs, pairs)

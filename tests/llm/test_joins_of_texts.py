@@ -9,8 +9,10 @@ from collections import Counter, defaultdict
 
 import pytest
 
+from plantflow.llm import similar_documents as similar_module
 from plantflow.llm.similar_documents import similar_documents
 from plantflow.llm.spelling_variants import spelling_variants
+from plantflow.llm.storage import stored
 from plantflow.llm.token_alignment import FIGURES, load_tokenizers, token_alignment, _piece_bytes
 
 
@@ -146,3 +148,19 @@ def test_empty_tables(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     paths = [os.path.join(os.environ["TOKENIZER_DIR"], name) for name in ("byte_bpe_50k.json", "piece_bpe_32k.model")]
     assert similar_documents(docs).count() == spelling_variants(docs).count() == token_alignment(docs, *paths).count() == 0
+
+
+def test_signatures_are_joined_in_parts(spark, monkeypatch):
+    sizes = []
+
+    def counted(df, name):
+        table = stored(df, name)
+        if name == "signature_members":
+            sizes.append(table.count())
+        return table
+
+    monkeypatch.setattr(similar_module, "stored", counted)
+    docs = spark.range(200).selectExpr("id AS doc_id", "concat_ws(' ', transform(sequence(1, 40), i -> concat('w', i * (id DIV 2 + 1)))) AS text")
+    groups = {r.doc_id: r.component_id for r in similar_documents(docs).collect()}
+    assert groups == {i: i - i % 2 for i in range(200)}
+    assert 0 < max(sizes) < sum(sizes) / 4
