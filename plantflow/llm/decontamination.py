@@ -83,24 +83,25 @@ def _document_frequencies(known: np.ndarray):
     def counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(1 << SLOT_BITS, dtype=np.int64)
         for batch in batches:
-            for part in text_slices(batch["text"]):
+            for part in text_slices(batch["text"], 1 << 19):
                 words = words_of(part, PUNCTUATION)
                 slots = _slots(words.hashes())
-                rows = np.repeat(np.arange(part.last - part.first), np.diff(words.rows))
                 wanted = known[slots]
-                cells = np.unique((rows[wanted] << SLOT_BITS) | slots[wanted])
-                total += np.bincount(cells & ((1 << SLOT_BITS) - 1), minlength=1 << SLOT_BITS)
+                limits = np.append(0, np.cumsum(wanted))[words.rows].tolist()
+                slots = slots[wanted]
+                for first, last in zip(limits[:-1], limits[1:]):
+                    # Counts a slot once, however often the document has it.
+                    total[slots[first:last]] += 1
         slots = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(slots), pa.array(total[slots])], ["slot", "documents"])
     return counts
 
 
-def _product(hashes: np.ndarray, limits: np.ndarray, row_weights: np.ndarray, space: Space) -> np.ndarray:
-    """``A'A axes`` for the matrix ``A`` of a slice's passages, each scaled to its row's weight."""
-    total = np.zeros((FEATURES, RANK))
+def _add_product(total: np.ndarray, hashes: np.ndarray, limits: np.ndarray, row_weights: np.ndarray, space: Space) -> None:
+    """Add ``A'A axes`` for the matrix ``A`` of a slice's passages, each scaled to its row's weight."""
     rows, starts = _steps(limits)
     if not len(rows):
-        return total
+        return
     slots = _slots(hashes)
     words = _step_words(slots, starts, space.weights)
     vectors = _with_next(_latent(words, len(starts), space.axes), rows)
@@ -112,9 +113,8 @@ def _product(hashes: np.ndarray, limits: np.ndarray, row_weights: np.ndarray, sp
     # A word counts in the passage that starts at its step and in the one before.
     steps = vectors.copy()
     steps[follows + 1] += vectors[follows]
-    total[words.common] = words.table.T @ steps
+    total[words.common] += words.table.T @ steps
     _add_rows(total, words.feature, steps, words.step, words.weight)
-    return total
 
 
 def _products(space: Space):
@@ -125,7 +125,7 @@ def _products(space: Space):
             row_weights = batch["weight"].to_numpy()
             for part in text_slices(batch["text"], 1 << 19):
                 words = words_of(part, PUNCTUATION)
-                total += _product(words.hashes(), words.rows, row_weights[part.first:part.last], space)
+                _add_product(total, words.hashes(), words.rows, row_weights[part.first:part.last], space)
         blocks = total.reshape(-1, BLOCK_FEATURES * RANK)
         yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(blocks))), pa.array([b.tobytes() for b in blocks])],
                                          ["block", "sums"])
@@ -207,7 +207,8 @@ def _step_words(slots: np.ndarray, starts: np.ndarray, weights: np.ndarray) -> S
     of a text; as a table they are multiplied much faster than word by word."""
     known = np.flatnonzero(weights[slots])
     step = np.repeat(np.arange(len(starts)), np.diff(np.append(starts, len(slots))))[known]
-    feature, weight = slots[known] % FEATURES, weights[slots[known]]
+    # With the type object of an unpickled array, np.add.at is four times slower; astype renews it.
+    feature, weight = slots[known] % FEATURES, weights[slots[known]].astype(np.float32)
     counts = np.bincount(feature, minlength=FEATURES)
     common = np.argsort(-counts, kind="stable")[:TABLE_CELLS // max(1, len(starts))]
     common = common[counts[common] > len(starts) // COMMON_STEPS]
@@ -215,17 +216,20 @@ def _step_words(slots: np.ndarray, starts: np.ndarray, weights: np.ndarray) -> S
     place[common] = np.arange(len(common))
     place = place[feature]
     often, rest = np.flatnonzero(place >= 0), np.flatnonzero(place < 0)
-    table = np.bincount(step[often] * len(common) + place[often], weight[often], len(starts) * len(common))
-    return StepWords(common, table.astype(np.float32).reshape(len(starts), len(common)), step[rest], feature[rest], weight[rest])
+    table = np.zeros(len(starts) * len(common), dtype=np.float32)
+    np.add.at(table, step[often] * len(common) + place[often], weight[often])
+    return StepWords(common, table.reshape(len(starts), len(common)), step[rest], feature[rest], weight[rest])
 
 
 def _add_rows(total: np.ndarray, to: np.ndarray, rows: np.ndarray, at: np.ndarray, weights: np.ndarray) -> None:
     """Add ``rows[at]``, weighted, to the rows ``to`` of ``total``."""
     for first in range(0, len(to), 1 << 12):
-        part = slice(first, first + (1 << 12))
-        order = np.argsort(to[part], kind="stable") + first
-        targets, places = np.unique(to[order], return_index=True)
-        total[targets] += np.add.reduceat(rows[at[order]] * weights[order][:, None], places, axis=0)
+        left = np.argsort(to[first:first + (1 << 12)], kind="stable") + first
+        while len(left):
+            # One row for each target at a time, so that no sum is overwritten.
+            new = np.diff(to[left], prepend=-1) != 0
+            once, left = left[new], left[~new]
+            total[to[once]] += rows[at[once]] * weights[once][:, None]
 
 
 def _latent(words: StepWords, steps: int, axes: np.ndarray) -> np.ndarray:
@@ -273,11 +277,12 @@ def _pieces(items: list[Item], space: Space) -> tuple[np.ndarray, np.ndarray]:
             _latent(_step_words(_slots(words), np.cumsum([0, *lengths[:-1]]), space.weights), len(lengths), space.axes))
 
 
-def _word_bits(hashes: np.ndarray, starts: np.ndarray) -> np.ndarray:
-    """For the words from each start to the next, one bit per word hash."""
-    rows = np.repeat(np.arange(len(starts)), np.diff(np.append(starts, len(hashes))))
+def _word_bits(hashes: np.ndarray, starts: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """For the benchmark's words from each start to the next, one bit per word hash."""
+    known = np.flatnonzero(weights[_slots(hashes)])
+    rows = np.repeat(np.arange(len(starts)), np.diff(np.append(starts, len(hashes))))[known]
     flags = np.zeros((len(starts), WORD_BITS), dtype=np.uint8)
-    flags[rows, (hashes % np.uint64(WORD_BITS)).astype(np.int64)] = 1
+    flags[rows, (hashes[known] % np.uint64(WORD_BITS)).astype(np.int64)] = 1
     return np.packbits(flags, axis=1).view(np.uint64)
 
 
@@ -318,9 +323,11 @@ def _finder(space: Space, every: list[Item]):
     items = [item for item in every if len(item.words) >= 2 * ANSWER_WORDS] or [Item(None, np.zeros(1, np.uint64))]
     owner, targets = _pieces(items, space)
     pieces = [piece for item in items for piece in np.array_split(item.words, -(-len(item.words) // STEP_WORDS))]
-    piece_bits = _word_bits(np.concatenate(pieces), np.cumsum([0, *map(len, pieces[:-1])]))
+    piece_bits = _word_bits(np.concatenate(pieces), np.cumsum([0, *map(len, pieces[:-1])]), space.weights)
     wanted = PARAPHRASED_SHARE * np.bitwise_count(piece_bits).sum(axis=1)
     sizes = np.linalg.norm(targets, axis=1)
+    sizes[sizes == 0] = np.inf
+    shares = (targets / (sizes * CANDIDATE_SHARE)[:, None]).T
     leak = pa.struct([("item_id", pa.int64()), ("share", pa.float64())])
 
     def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -330,13 +337,14 @@ def _finder(space: Space, every: list[Item]):
                 own = words_of(part, PUNCTUATION)
                 hashes = own.hashes()
                 rows, starts, vectors = _passages(hashes, own.rows, space)
-                near_bits = _surroundings(_word_bits(hashes, starts), rows)
+                near_bits = _surroundings(_word_bits(hashes, starts, space.weights), rows)
                 leaks: list[dict] = [{} for _ in range(size)]
-                for first in range(0, len(rows), 4096):
-                    block = vectors[first:first + 4096]
+                lengths = np.linalg.norm(vectors, axis=1)
+                lengths[lengths == 0] = np.inf
+                for first in range(0, len(rows), 512):
                     # Against the smaller of both vectors, other words of the passage do not lower the share.
-                    least = np.minimum(np.linalg.norm(block, axis=1)[:, None], sizes) * sizes * CANDIDATE_SHARE
-                    near = np.argwhere((block @ targets.T >= least) & (least > 0))
+                    close = vectors[first:first + 512] @ shares >= np.minimum(lengths[first:first + 512, None], sizes)
+                    near = np.stack(np.divmod(np.flatnonzero(close), len(sizes)), axis=1)
                     # Most candidates share only common words; the bits miss none of a piece's words.
                     held = np.bitwise_count(near_bits[first + near[:, 0]] & piece_bits[near[:, 1]]).sum(axis=1)
                     for passage, target in near[held >= wanted[near[:, 1]]].tolist():

@@ -10,6 +10,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -303,6 +304,34 @@ def test_frequent_words_are_multiplied_as_a_table():
     assert decontamination._latent(words, len(starts), axes) == pytest.approx(want, abs=1e-3)
 
 
+def test_other_words_of_a_text_make_no_candidates(monkeypatch):
+    rng = random.Random(9)
+    items = [[f"q{i}x{k}" for k in range(20)] for i in range(200)]
+    # Each text has 11 of an item's 20 words, one too few, and 100 words that no item has.
+    texts = [" ".join(item[:11] + [f"w{rng.randrange(10**6)}" for _ in range(100)]) for item in items]
+    hashes = decontamination._item_words([" ".join(item) for item in items])
+    weights = np.zeros(1 << decontamination.SLOT_BITS, np.float32)
+    weights[decontamination._slots(np.concatenate(hashes))] = 1
+    axes = np.linalg.qr(np.random.default_rng(9).standard_normal((decontamination.FEATURES, decontamination.RANK)))[0]
+    compared = []
+    monkeypatch.setattr(decontamination, "_is_leak", lambda text, item: compared.append(item))
+    find = decontamination._finder(decontamination.Space(weights, axes.astype(np.float32)),
+                                   [decontamination.Item(i, words) for i, words in enumerate(hashes)])
+    batch = pa.RecordBatch.from_arrays([pa.array(range(200)), pa.array(texts)], ["record", "text"])
+    assert [leaks for found in find(iter([batch])) for leaks in found["leaks"].to_pylist()] == [[]] * 200
+    assert len(compared) < 20
+
+
+def test_document_frequencies_count_a_word_once_a_document():
+    texts = ["a b a b a", None, "", "b c", "B, b!"]
+    slots = {word: int(decontamination._slots(decontamination._item_words([word])[0])[0]) for word in "abc"}
+    known = np.zeros(1 << decontamination.SLOT_BITS, bool)
+    known[[slots["a"], slots["b"]]] = True
+    batch = pa.RecordBatch.from_arrays([pa.array(texts)], ["text"])
+    counts, = decontamination._document_frequencies(known)(iter([batch]))
+    assert dict(zip(counts["slot"].to_pylist(), counts["documents"].to_pylist())) == {slots["a"]: 1, slots["b"]: 3}
+
+
 def test_page_languages(spark, data_root):
     docs = spark.read.parquet(data_root("sf0.01") + "/documents.parquet")
     model = text_model(docs.where("doc_id % 2 = 0"))
